@@ -28,39 +28,38 @@ def is_header(line: Column | str = "line") -> Column:
     return c.startswith(MATCH_HEADER_PREFIX)
 
 
+# A number as Spark's string-to-double cast reads it, and a data line: two integer ids,
+# nine scores that are numbers or '?', and a TRUE/FALSE label in any case.
+_NUMBER = r"\s*(?:[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?|NaN|[+-]?Infinity)\s*"
+_ID = r"\s*[+-]?\d{1,18}\s*"
+DATA_LINE = rf"^{_ID},{_ID},(?:\?,|{_NUMBER},){{{len(MATCH_SCORE_NAMES)}}}(?i:true|false)$"
+
+
 def with_parsed_fields(lines: DataFrame, line: str = "line") -> DataFrame:
     """Add ``is_header, id_1, id_2, scores, matched``; a malformed data line fails the job.
 
-    A data line must have twelve comma-separated fields, integer ids, scores that are
-    numbers or ``'?'`` and a TRUE/FALSE label (any case).  Header lines get NULL fields.
-    The check is one filter over every line, so it holds whichever columns a caller
-    keeps and wherever the optimizer moves it; the fields are cast once in an earlier
-    projection and reused, which keeps the generated code small.
+    A data line must match :data:`DATA_LINE`.  Header lines get NULL fields.  The check
+    is one filter on the raw line, so it holds whichever columns a caller keeps and
+    wherever the optimizer moves it, and the fields are split once and cast from that.
     """
     keep = list(lines.columns)
     hdr = is_header(line)
-    split = lines.select(*keep, hdr.alias("is_header"),
-                         F.split(F.when(~hdr, F.col(line)), ",", -1).alias("_p"))
+    bad = ~hdr & ~F.col(line).rlike(DATA_LINE)
+    checked = lines.where(F.when(bad, F.raise_error(F.concat(F.lit("malformed comparison line: "), F.col(line))))
+                          .otherwise(F.lit(True)))
+    split = checked.select(*keep, hdr.alias("is_header"),
+                           F.split(F.when(~hdr, F.col(line)), ",", -1).alias("_p"))
     raw = [F.get(F.col("_p"), i) for i in range(_FIELDS)]
     typed = split.select(
-        *keep, "is_header", "_p",
-        *[r.alias(f"_f{i}") for i, r in enumerate(raw)],
+        *keep, "is_header",
         raw[0].try_cast("bigint").alias("id_1"),
         raw[1].try_cast("bigint").alias("id_2"),
         *[F.nullif(raw[i], F.lit("?")).try_cast("double").alias(f"_s{i}") for i in range(2, _FIELDS - 1)],
-        F.upper(raw[_FIELDS - 1]).alias("_m"))
-    bad = F.col("_p").isNotNull() & (
-        (F.size("_p") != _FIELDS)
-        | F.col("id_1").isNull() | F.col("id_2").isNull()
-        | ~F.col("_m").isin("TRUE", "FALSE")
-        | F.exists(F.array(*[F.col(f"_f{i}").isNotNull() & (F.col(f"_f{i}") != "?") & F.col(f"_s{i}").isNull()
-                             for i in range(2, _FIELDS - 1)]), lambda x: x))
-    checked = typed.where(F.when(bad, F.raise_error(F.concat(F.lit("malformed comparison line: "), F.col(line))))
-                          .otherwise(F.lit(True)))
-    return checked.select(
+        (F.upper(raw[_FIELDS - 1]) == "TRUE").alias("matched"))
+    return typed.select(
         *keep, "is_header", "id_1", "id_2",
         F.when(~F.col("is_header"), F.array(*[nan_to_null(f"_s{i}") for i in range(2, _FIELDS - 1)])).alias("scores"),
-        (F.col("_m") == "TRUE").alias("matched"))
+        "matched")
 
 
 def parse_match_lines(lines: DataFrame, keep: tuple[str, ...] = ("source_file", "line_no")) -> DataFrame:
