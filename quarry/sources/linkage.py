@@ -40,7 +40,10 @@ def with_parsed_fields(lines: DataFrame, line: str = "line") -> DataFrame:
 
     A data line must match :data:`DATA_LINE`.  Header lines get NULL fields.  The check
     is one filter on the raw line, so it holds whichever columns a caller keeps and
-    wherever the optimizer moves it, and the fields are split once and cast from that.
+    wherever the optimizer moves it.  The line is split once and the typed fields leave
+    through a one-row generator: the optimizer cannot push a caller's filter on them
+    (say ``score >= 4``) below it, which would copy the split into the filter once per
+    field reference.
     """
     keep = list(lines.columns)
     hdr = is_header(line)
@@ -52,14 +55,15 @@ def with_parsed_fields(lines: DataFrame, line: str = "line") -> DataFrame:
     raw = [F.get(F.col("_p"), i) for i in range(_FIELDS)]
     typed = split.select(
         *keep, "is_header",
-        raw[0].try_cast("bigint").alias("id_1"),
-        raw[1].try_cast("bigint").alias("id_2"),
+        raw[0].try_cast("bigint").alias("_id1"),
+        raw[1].try_cast("bigint").alias("_id2"),
         *[F.nullif(raw[i], F.lit("?")).try_cast("double").alias(f"_s{i}") for i in range(2, _FIELDS - 1)],
-        (F.upper(raw[_FIELDS - 1]) == "TRUE").alias("matched"))
-    return typed.select(
-        *keep, "is_header", "id_1", "id_2",
+        (F.upper(raw[_FIELDS - 1]) == "TRUE").alias("_m"))
+    fields = F.struct(
+        F.col("_id1").alias("id_1"), F.col("_id2").alias("id_2"),
         F.when(~F.col("is_header"), F.array(*[nan_to_null(f"_s{i}") for i in range(2, _FIELDS - 1)])).alias("scores"),
-        "matched")
+        F.col("_m").alias("matched"))
+    return typed.select(*keep, "is_header", F.inline(F.array(fields)))
 
 
 def parse_match_lines(lines: DataFrame, keep: tuple[str, ...] = ("source_file", "line_no")) -> DataFrame:
