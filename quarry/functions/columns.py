@@ -73,4 +73,4 @@ def lookup(values: Iterable[str], c: Column | str) -> Column:
 
 def truncated_half_sum(a: Column, b: Column) -> Column:
     """(a + b) / 2 for whole numbers, truncated toward zero (so -3 and 0 give -1)."""
-    return ((a.cast("long") + b.cast("long")) / 2).cast("long")
+    return ((a.cast("decimal(20,0)") + b.cast("decimal(20,0)")) / 2).cast("long")

@@ -1,4 +1,12 @@
-"""Exact order statistics computed from histograms, so equal values travel once."""
+"""Exact order statistics per group, computed without gathering any group in one task.
+
+The median of integer values is found by radix selection: each round counts the values
+of every group in up to ``BUCKETS`` equal-width buckets of the range still in play,
+keeps the bucket holding the wanted rank, and narrows the range to the smallest and
+largest value in that bucket.  Every round is one distributed aggregation whose output
+is at most ``BUCKETS`` rows per group, and the range shrinks by a factor of ``BUCKETS``
+per round, so 64-bit values settle in at most seven rounds whatever the group sizes.
+"""
 
 from __future__ import annotations
 
@@ -7,9 +15,18 @@ from typing import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import ensure_checkpoint_dir
+
+BUCKETS = 1024
+
+# State tables with more rows than this are joined with a shuffle instead of broadcast.
+BROADCAST_STATE_ROWS = 1_000_000
+
+MAX_ROUNDS = 16
+
 
 def value_histogram(df: DataFrame, keys: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
-    """``(keys..., value, weight)`` with one row per distinct value in each group.
+    """``(keys..., value, _w)`` with one row per distinct value in each group.
 
     The count is aggregated map-side first, so a hot group ships one row per distinct
     value from each task rather than one row per input row.
@@ -18,27 +35,68 @@ def value_histogram(df: DataFrame, keys: Sequence[str], value: str, weight: str
     return df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(w.alias("_w"))
 
 
+def _bounded(df: DataFrame, max_rows: int = BROADCAST_STATE_ROWS) -> DataFrame:
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
+def exact_ranks(df: DataFrame, keys: Sequence[str], value: str, targets: DataFrame,
+                weight: str | None = None) -> DataFrame:
+    """The value at each 1-based ``rank`` of ``targets (keys..., t, rank)`` within its group
+    of ``df``'s integer ``value`` column.  Returns ``(keys..., t, value)``."""
+    keys = list(keys)
+    return _select(_checkpointed_histogram(df, keys, value, weight), keys, value, targets)
+
+
+def _checkpointed_histogram(df: DataFrame, keys: list, value: str, weight: str | None) -> DataFrame:
+    ensure_checkpoint_dir(df.sparkSession)
+    hist = value_histogram(df, keys, value, weight).select(*keys, F.col(value).cast("long").alias("_v"), "_w")
+    return hist.checkpoint()
+
+
+def _select(hist: DataFrame, keys: list, value: str, targets: DataFrame) -> DataFrame:
+    bounds = hist.groupBy(*keys).agg(F.min("_v").alias("lo"), F.max("_v").alias("hi"))
+    state = targets.join(bounds, keys).select(*keys, "t", "rank", "lo", "hi", F.lit(0).cast("long").alias("below"))
+    state = state.checkpoint()
+    for _ in range(MAX_ROUNDS):
+        if state.where(F.col("lo") < F.col("hi")).limit(1).count() == 0:
+            break
+        open_ = _bounded(state.where(F.col("lo") < F.col("hi")))
+        width = F.col("hi").cast("double") - F.col("lo").cast("double") + 1.0
+        bucket = F.least(F.floor((F.col("_v").cast("double") - F.col("lo").cast("double")) / width * BUCKETS),
+                         F.lit(BUCKETS - 1))
+        counts = (hist.join(open_, keys)
+                  .where((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
+                  .groupBy(*keys, "t", "rank", "below", bucket.alias("b"))
+                  .agg(F.sum("_w").alias("n"), F.min("_v").alias("blo"), F.max("_v").alias("bhi")))
+        w = Window.partitionBy(*keys, "t").orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        cum = counts.withColumn("_cum", F.col("below") + F.sum("n").over(w))
+        chosen = cum.where((F.col("_cum") - F.col("n") < F.col("rank")) & (F.col("_cum") >= F.col("rank"))).select(
+            *keys, "t", "rank", F.col("blo").alias("lo"), F.col("bhi").alias("hi"),
+            (F.col("_cum") - F.col("n")).alias("below"))
+        done = state.where(F.col("lo") >= F.col("hi"))
+        state = done.unionByName(chosen).checkpoint()
+    else:
+        raise RuntimeError("exact rank selection did not settle")
+    return state.select(*keys, "t", F.col("lo").alias(value))
+
+
 def exact_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "median",
                  weight: str | None = None) -> DataFrame:
-    """Exact median per group: the middle value, or for an even count the two middle
-    values summed and halved, truncated toward zero.  Returns ``(keys..., out)``.
+    """Exact median per group of an integer column: the middle value, or for an even count
+    the two middle values summed and halved, truncated toward zero.
 
-    Works on the group's value histogram: a running count over the sorted distinct
-    values finds the one or two middle ranks, so memory per group grows with its number
-    of distinct values, and the window spills to disk when that is large.
+    Returns ``(keys..., out)`` for every group with at least one non-null value.
     """
-    hist = value_histogram(df, keys, value, weight)
-    ordered = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*keys)
-    h = (hist.withColumn("_cum", F.sum("_w").over(ordered))
-             .withColumn("_n", F.sum("_w").over(whole)))
-    lo_rank = F.floor((F.col("_n") + 1) / 2)
-    hi_rank = F.floor(F.col("_n") / 2) + 1
-    start = F.col("_cum") - F.col("_w")
-    h = h.select(*keys, value,
-                 ((start < lo_rank) & (F.col("_cum") >= lo_rank)).alias("_lo"),
-                 ((start < hi_rank) & (F.col("_cum") >= hi_rank)).alias("_hi"))
-    agg = h.groupBy(*keys).agg(
-        F.max(F.when(F.col("_lo"), F.col(value))).cast("long").alias("_a"),
-        F.max(F.when(F.col("_hi"), F.col(value))).cast("long").alias("_b"))
-    return agg.select(*keys, ((F.col("_a") + F.col("_b")) / 2).cast("long").alias(out))
+    keys = list(keys)
+    hist = _checkpointed_histogram(df, keys, value, weight)
+    n = hist.groupBy(*keys).agg(F.sum("_w").alias("_n"))
+    targets = n.select(*keys, F.explode(F.array(
+        F.struct(F.lit(1).alias("t"), F.floor((F.col("_n") + 1) / 2).cast("long").alias("rank")),
+        F.struct(F.lit(2).alias("t"), (F.floor(F.col("_n") / 2) + 1).cast("long").alias("rank")))).alias("_r")
+    ).select(*keys, "_r.t", "_r.rank")
+    picked = _select(hist, keys, value, targets)
+    agg = picked.groupBy(*keys).agg(
+        F.max(F.when(F.col("t") == 1, F.col(value))).alias("_a"),
+        F.max(F.when(F.col("t") == 2, F.col(value))).alias("_b"))
+    half = (F.col("_a").cast("decimal(20,0)") + F.col("_b").cast("decimal(20,0)")) / 2
+    return agg.select(*keys, half.cast("long").alias(out))
