@@ -204,3 +204,99 @@ def assign_1d(points: DataFrame, centroids: dict) -> DataFrame:
         f"array_min(transform(element_at({table}, CAST(key AS BIGINT)), "
         f"(c, i) -> struct((CAST(y AS BIGINT) - c) * (CAST(y AS BIGINT) - c) AS d, i AS i))).i")
     return points.withColumn("cluster", near)
+
+
+# java.util.Random's generator: seed' = (seed * MULTIPLIER + INCREMENT) mod 2^48, and
+# nextInt() returns bits 47..16 of the new seed as a signed 32-bit integer.
+LCG_MULTIPLIER = 0x5DEECE66D
+LCG_INCREMENT = 0xB
+LCG_BITS = 48
+
+
+def java_next_ints(seed: int, k):
+    """The ``k``-th value (1-based, one per array element) of ``nextInt()`` of
+    ``java.util.Random(seed)``, found by jumping ahead ``k`` steps with modular affine
+    powers, so any position is computed in 48 vectorised steps."""
+    import numpy as np
+    mask = np.uint64((1 << LCG_BITS) - 1)
+    k = np.asarray(k, dtype=np.uint64)
+    ra, rc = np.ones_like(k), np.zeros_like(k)
+    ba = np.full_like(k, LCG_MULTIPLIER)
+    bc = np.full_like(k, LCG_INCREMENT)
+    with np.errstate(over="ignore"):
+        for bit in range(LCG_BITS):
+            take = ((k >> np.uint64(bit)) & np.uint64(1)).astype(bool)
+            ra, rc = np.where(take, (ba * ra) & mask, ra), np.where(take, (ba * rc + bc) & mask, rc)
+            bc = (ba * bc + bc) & mask
+            ba = (ba * ba) & mask
+        s0 = np.uint64((seed ^ LCG_MULTIPLIER) & ((1 << LCG_BITS) - 1))
+        state = (ra * s0 + rc) & mask
+    return (state >> np.uint64(16)).astype(np.uint32).view(np.int32)
+
+
+def positions_within_key(df: DataFrame, key: str, order: str) -> DataFrame:
+    """Add ``pos``, the 0-based place of each row within its ``key`` when ordered by
+    ``order`` (unique within a key), without gathering a key in one task.
+
+    Rows are range-partitioned on ``(key, order)``, so a large key spreads over many
+    partitions; each partition counts its rows per key, and a key's offset in a
+    partition is the count in the partitions before it.  The offsets table has at most
+    partitions x keys rows.
+    """
+    ensure = df.sparkSession
+    from quarry.session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(ensure)
+    placed = (df.repartitionByRange(key, order).sortWithinPartitions(key, order)
+              .withColumn("_pid", F.spark_partition_id())
+              .withColumn("_mid", F.monotonically_increasing_id())
+              .checkpoint())
+    per = placed.groupBy("_pid", key).agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    before = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per.select("_pid", key, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    return (placed.join(F.broadcast(offsets), ["_pid", key])
+            .withColumn("pos", F.col("_before") + F.col("_mid") - F.col("_first"))
+            .drop("_pid", "_mid", "_first", "_before"))
+
+
+def reservoir_seed_draw(vectors: DataFrame, per_key: int = SEEDS_PER_LANGUAGE, seed: int = SEED,
+                        key: str = "x") -> DataFrame:
+    """Replay the original per-language reservoir draw over each language's vectors in
+    ascending question id order.
+
+    The first ``per_key`` vectors fill slots 0, 1, ...; the vector at 0-based place
+    p >= per_key then draws i = |nextInt| mod p from a generator seeded with ``seed``
+    afresh for every language, and replaces slot i when i < per_key.  Place p uses the
+    (p - per_key + 1)-th draw, so each vector's draw is computed on its own and a slot's
+    final vector is the one with the largest place that drew it.  Returns
+    ``(x, rank, question_id, y)`` with ``rank`` the slot.  A language with fewer than
+    ``per_key`` vectors fails, as does a draw of |nextInt| that stays negative (which
+    the original also cannot handle).
+    """
+    import numpy as np
+    import pandas as pd
+
+    def draw_slot(pos):
+        p = pos.to_numpy(dtype=np.int64)
+        out = p.copy()
+        late = p >= per_key
+        if late.any():
+            v = java_next_ints(seed, (p[late] - per_key + 1).astype(np.uint64)).astype(np.int64)
+            a = np.where(v == np.iinfo(np.int32).min, v, np.abs(v))
+            out[late] = np.fmod(a, p[late])
+        return pd.Series(out)
+
+    draw_slot.__annotations__ = {"pos": pd.Series, "return": pd.Series}
+    slot = F.pandas_udf(draw_slot, "long")
+
+    placed = positions_within_key(vectors.select(key, "question_id", "y"), key, "question_id")
+    drawn = placed.withColumn("_slot", slot("pos"))
+    drawn = drawn.withColumn("_slot", F.when(F.col("_slot") < 0, F.raise_error(
+        F.lit("the reservoir draw produced a negative slot"))).otherwise(F.col("_slot")))
+    kept = drawn.where(F.col("_slot") < per_key)
+    picked = kept.groupBy(key, F.col("_slot").alias("rank")).agg(
+        F.max_by(F.struct("question_id", "y"), "pos").alias("_v"), F.max("pos").alias("_p"))
+    sizes = placed.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    checked = picked.join(sizes, key).withColumn("rank", F.when(F.col("_n") < per_key, F.raise_error(
+        F.concat(F.lit(f"fewer than {per_key} vectors for {key} = "), F.col(key).cast("string"))
+    )).otherwise(F.col("rank")))
+    return checked.select(key, F.col("rank").cast("int").alias("rank"), "_v.question_id", "_v.y")

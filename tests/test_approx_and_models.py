@@ -199,3 +199,58 @@ def test_kmeans_per_language_shape(spark, sf0001):
         assert (r["size"] == 0) == (r["median_score"] is None)
         assert 1 <= r["rounds"] <= 122
     assert {t: s for t, s in sizes.items()} == {LANGUAGES[x // 50000]: n for x, n in per.items()}
+
+
+class _JavaRandom:
+    """java.util.Random, step by step, for checking the vectorised jump-ahead."""
+
+    def __init__(self, seed):
+        self.s = (seed ^ 0x5DEECE66D) & ((1 << 48) - 1)
+
+    def next_int(self):
+        self.s = (self.s * 0x5DEECE66D + 0xB) & ((1 << 48) - 1)
+        v = self.s >> 16
+        return v - (1 << 32) if v >= 1 << 31 else v
+
+
+def test_java_random_jump_ahead():
+    from quarry.operators.clustering import java_next_ints
+    r = _JavaRandom(50000)
+    seq = [r.next_int() for _ in range(300)]
+    assert list(java_next_ints(50000, list(range(1, 301)))) == seq
+    # java.util.Random(42).nextInt() is -1170105035, a widely quoted value
+    assert int(java_next_ints(42, [1])[0]) == -1170105035
+
+
+def _reservoir(items, size=3, seed=50000):
+    res = list(items[:size])
+    r = _JavaRandom(seed)
+    sz = size
+    for nxt in items[size:]:
+        i = abs(r.next_int())
+        i = i % sz
+        if i < size:
+            res[i] = nxt
+        sz += 1
+    return res
+
+
+def test_reference_seed_draw_brute_force(spark):
+    from quarry.operators.clustering import reservoir_seed_draw
+    rnd = random.Random(5)
+    rows = []
+    for x in (0, 50000, 100000):
+        n = {0: 3, 50000: 40, 100000: 700}[x]
+        ids = rnd.sample(range(10 ** 6), n)
+        rows += [(q, x, rnd.randrange(-5, 50)) for q in ids]
+    df = spark.createDataFrame(rows, "question_id long, x long, y long").repartition(7)
+    got = sorted(tuple(r) for r in reservoir_seed_draw(df).collect())
+    expected = []
+    for x in (0, 50000, 100000):
+        items = sorted((q, y) for q, xx, y in rows if xx == x)
+        for slot, (q, y) in enumerate(_reservoir(items)):
+            expected.append((x, slot, q, y))
+    assert got == sorted(expected)
+    short = spark.createDataFrame([(1, 0, 1), (2, 0, 2)], "question_id long, x long, y long")
+    with pytest.raises(Exception):
+        reservoir_seed_draw(short).collect()
