@@ -206,32 +206,37 @@ def assign_1d(points: DataFrame, centroids: dict) -> DataFrame:
     return points.withColumn("cluster", near)
 
 
-# java.util.Random's generator: seed' = (seed * MULTIPLIER + INCREMENT) mod 2^48, and
+# java.util.Random's generator: seed' = (seed * 0x5DEECE66D + 0xB) mod 2^48, and
 # nextInt() returns bits 47..16 of the new seed as a signed 32-bit integer.
-LCG_MULTIPLIER = 0x5DEECE66D
-LCG_INCREMENT = 0xB
-LCG_BITS = 48
 
 
-def java_next_ints(seed: int, k):
-    """The ``k``-th value (1-based, one per array element) of ``nextInt()`` of
-    ``java.util.Random(seed)``, found by jumping ahead ``k`` steps with modular affine
-    powers, so any position is computed in 48 vectorised steps."""
-    import numpy as np
-    mask = np.uint64((1 << LCG_BITS) - 1)
-    k = np.asarray(k, dtype=np.uint64)
-    ra, rc = np.ones_like(k), np.zeros_like(k)
-    ba = np.full_like(k, LCG_MULTIPLIER)
-    bc = np.full_like(k, LCG_INCREMENT)
-    with np.errstate(over="ignore"):
-        for bit in range(LCG_BITS):
-            take = ((k >> np.uint64(bit)) & np.uint64(1)).astype(bool)
-            ra, rc = np.where(take, (ba * ra) & mask, ra), np.where(take, (ba * rc + bc) & mask, rc)
-            bc = (ba * bc + bc) & mask
-            ba = (ba * ba) & mask
-        s0 = np.uint64((seed ^ LCG_MULTIPLIER) & ((1 << LCG_BITS) - 1))
-        state = (ra * s0 + rc) & mask
-    return (state >> np.uint64(16)).astype(np.uint32).view(np.int32)
+def _make_java_next_ints():
+    # Built inside a function so that the UDF below ships it to the Python workers by
+    # value; the workers need not have this package installed.
+    def java_next_ints(seed: int, k):
+        """The ``k``-th value (1-based, one per array element) of ``nextInt()`` of
+        ``java.util.Random(seed)``, found by jumping ahead ``k`` steps with modular affine
+        powers, so any position is computed in 48 vectorised steps."""
+        import numpy as np
+        bits = 48
+        mask = np.uint64((1 << bits) - 1)
+        k = np.asarray(k, dtype=np.uint64)
+        ra, rc = np.ones_like(k), np.zeros_like(k)
+        ba = np.full_like(k, 0x5DEECE66D)
+        bc = np.full_like(k, 0xB)
+        with np.errstate(over="ignore"):
+            for bit in range(bits):
+                take = ((k >> np.uint64(bit)) & np.uint64(1)).astype(bool)
+                ra, rc = np.where(take, (ba * ra) & mask, ra), np.where(take, (ba * rc + bc) & mask, rc)
+                bc = (ba * bc + bc) & mask
+                ba = (ba * ba) & mask
+            s0 = np.uint64((seed ^ 0x5DEECE66D) & ((1 << bits) - 1))
+            state = (ra * s0 + rc) & mask
+        return (state >> np.uint64(16)).astype(np.uint32).view(np.int32)
+    return java_next_ints
+
+
+java_next_ints = _make_java_next_ints()
 
 
 def positions_within_key(df: DataFrame, key: str, order: str) -> DataFrame:
@@ -275,12 +280,14 @@ def reservoir_seed_draw(vectors: DataFrame, per_key: int = SEEDS_PER_LANGUAGE, s
     import numpy as np
     import pandas as pd
 
+    jump = _make_java_next_ints()
+
     def draw_slot(pos):
         p = pos.to_numpy(dtype=np.int64)
         out = p.copy()
         late = p >= per_key
         if late.any():
-            v = java_next_ints(seed, (p[late] - per_key + 1).astype(np.uint64)).astype(np.int64)
+            v = jump(seed, (p[late] - per_key + 1).astype(np.uint64)).astype(np.int64)
             a = np.where(v == np.iinfo(np.int32).min, v, np.abs(v))
             out[late] = np.fmod(a, p[late])
         return pd.Series(out)
