@@ -145,3 +145,10 @@ def reference_seed_draw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seed vectors drawn as the original reservoir draw does (a generator seeded with
     50,000 for every language), over each language's vectors in question-id order."""
     return km.reservoir_seed_draw(_vectors(spark, data_dir))
+
+
+def cluster_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector with its final cluster and squared distance to that centroid, for
+    looking at the questions behind a cluster."""
+    vectors, _, final = _final(spark, data_dir)
+    return km.assign(vectors, final).select("question_id", "x", "y", F.col("cluster").cast("int"), "distance")

@@ -99,3 +99,18 @@ SELECT CAST(tudiaryday AS INTEGER) AS day, count(*) AS respondents, avg("primary
        avg(working) AS working, avg(other) AS other
 FROM summary GROUP BY 1
 """
+
+
+def time_usage_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population-weighted mean hours per (status, age, sex) over labour-force respondents."""
+    return ops.time_usage_weighted(ops.time_usage_summary(_survey(spark, data_dir), extra=("tufnwgtp",)))
+
+
+TIME_USAGE_WEIGHTED_SQL = SURVEY_SQL_PREFIX.replace("SELECT tucaseid, telfs, tudiaryday,",
+                                                    "SELECT tucaseid, telfs, tudiaryday, tufnwgtp,") + """
+SELECT status, age, sex, count(*) AS respondents, sum(tufnwgtp) AS weight,
+       sum("primary" * tufnwgtp) / sum(tufnwgtp) AS "primary",
+       sum(working * tufnwgtp) / sum(tufnwgtp) AS working,
+       sum(other * tufnwgtp) / sum(tufnwgtp) AS other
+FROM summary GROUP BY status, age, sex
+"""

@@ -141,3 +141,11 @@ ARTICLE_LANGUAGE_PAIRS_SQL = _term_sql(LANGUAGES).replace(
     "SELECT a.term AS language_a, b.term AS language_b, count(*) AS articles FROM hits a JOIN hits b "
     "ON a.aid = b.aid AND list_position([" + ", ".join(f"'{v}'" for v in LANGUAGES) + "], a.term) < "
     "list_position([" + ", ".join(f"'{v}'" for v in LANGUAGES) + "], b.term) GROUP BY 1, 2")
+
+
+def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of every word on each page: the full counts behind the top words."""
+    return ops.page_word_counts(_texts(spark, data_dir)).select("page_id", "word", F.col("count").cast("long"))
+
+
+WORD_COUNTS_SQL = PAGES_SQL_PREFIX + "SELECT page_id, word, count FROM counts"

@@ -54,6 +54,8 @@ CASES = {
     "article_term_counts": (text.article_term_counts, text.ARTICLE_TERM_COUNTS_SQL),
     "article_language_ranking": (text.article_language_ranking, text.ARTICLE_LANGUAGE_RANKING_SQL),
     "article_language_pairs": (text.article_language_pairs, text.ARTICLE_LANGUAGE_PAIRS_SQL),
+    "word_counts": (text.word_counts, text.WORD_COUNTS_SQL),
+    "time_usage_weighted": (survey.time_usage_weighted, survey.TIME_USAGE_WEIGHTED_SQL),
     "posts_stream_dedup": (streams.posts_stream_dedup, streams.POSTS_STREAM_DEDUP_SQL),
     "stream_tag_question_counts": (streams.stream_tag_question_counts, streams.STREAM_TAG_QUESTION_COUNTS_SQL),
     "stream_best_answer_score": (streams.stream_best_answer_score, streams.STREAM_BEST_ANSWER_SCORE_SQL),

@@ -254,3 +254,11 @@ def test_reference_seed_draw_brute_force(spark):
     short = spark.createDataFrame([(1, 0, 1), (2, 0, 2)], "question_id long, x long, y long")
     with pytest.raises(Exception):
         reservoir_seed_draw(short).collect()
+
+
+def test_cluster_assignments_agree_with_report(spark, sf0001):
+    a = clustering.cluster_assignments(spark, sf0001).collect()
+    rep = {r["cluster"]: r["size"] for r in clustering.qa_score_clusters(spark, sf0001).collect()}
+    assert Counter(r["cluster"] for r in a) == Counter(rep)
+    assert len({r["question_id"] for r in a}) == len(a)
+    assert all(r["distance"] >= 0 for r in a)
