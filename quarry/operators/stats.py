@@ -24,6 +24,10 @@ BROADCAST_STATE_ROWS = 1_000_000
 
 MAX_ROUNDS = 16
 
+# Histograms with at most this many rows in total are resolved in one pass with a
+# window over each group's sorted values: no group can then exceed this many rows.
+SMALL_HISTOGRAM_ROWS = 2_000_000
+
 
 def value_histogram(df: DataFrame, keys: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
     """``(keys..., value, _w)`` with one row per distinct value in each group.
@@ -89,6 +93,8 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "med
     """
     keys = list(keys)
     hist = _checkpointed_histogram(df, keys, value, weight)
+    if hist.limit(SMALL_HISTOGRAM_ROWS + 1).count() <= SMALL_HISTOGRAM_ROWS:
+        return _median_by_window(hist, keys, out)
     n = hist.groupBy(*keys).agg(F.sum("_w").alias("_n"))
     targets = n.select(*keys, F.explode(F.array(
         F.struct(F.lit(1).alias("t"), F.floor((F.col("_n") + 1) / 2).cast("long").alias("rank")),
@@ -100,3 +106,19 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "med
         F.max(F.when(F.col("t") == 2, F.col(value))).alias("_b"))
     half = (F.col("_a").cast("decimal(20,0)") + F.col("_b").cast("decimal(20,0)")) / 2
     return agg.select(*keys, half.cast("long").alias(out))
+
+
+def _median_by_window(hist: DataFrame, keys: list, out: str) -> DataFrame:
+    """Median from a histogram whose total size is known to be small: a running count
+    over each group's sorted distinct values finds the one or two middle ranks."""
+    ordered = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(*keys)
+    h = hist.withColumn("_cum", F.sum("_w").over(ordered)).withColumn("_n", F.sum("_w").over(whole))
+    start = F.col("_cum") - F.col("_w")
+    lo_rank = F.floor((F.col("_n") + 1) / 2)
+    hi_rank = F.floor(F.col("_n") / 2) + 1
+    agg = h.groupBy(*keys).agg(
+        F.max(F.when((start < lo_rank) & (F.col("_cum") >= lo_rank), F.col("_v"))).alias("_a"),
+        F.max(F.when((start < hi_rank) & (F.col("_cum") >= hi_rank), F.col("_v"))).alias("_b"))
+    half = (F.col("_a").cast("decimal(20,0)") + F.col("_b").cast("decimal(20,0)")) / 2
+    return agg.select(*keys, half.cast("long").alias(out))

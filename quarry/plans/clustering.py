@@ -19,9 +19,16 @@ from quarry.plans.qa import POSTS_SQL_PREFIX, _vectors
 from quarry.session import ensure_checkpoint_dir, new_output_dir
 
 
-def _prepared(spark: SparkSession, data_dir: str):
+def _checkpointed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vectors, written once to the checkpoint folder: the seed draw, the weighted
+    points and the final assignment all read them, and recomputing the post dedup and
+    joins for each would cost more than writing three columns once."""
     ensure_checkpoint_dir(spark)
-    vectors = _vectors(spark, data_dir)
+    return _vectors(spark, data_dir).checkpoint()
+
+
+def _prepared(spark: SparkSession, data_dir: str):
+    vectors = _checkpointed_vectors(spark, data_dir)
     points = km.weighted_points(vectors).checkpoint()
     seeds = km.seed_centroids(km.sample_per_key(vectors))
     return vectors, points, seeds
@@ -122,8 +129,7 @@ def approx_cluster_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_per_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each language's best scores clustered on their own into three groups."""
-    ensure_checkpoint_dir(spark)
-    vectors = _vectors(spark, data_dir)
+    vectors = _checkpointed_vectors(spark, data_dir)
     points = vectors.groupBy(F.col("x").alias("key"), "y").agg(F.count(F.lit(1)).alias("w")).checkpoint()
     seed_rows = km.sample_per_key(vectors).select("x", "rank", "y").collect()
     seeds: dict = {}

@@ -36,3 +36,14 @@ def test_exact_median_weighted(spark):
                                "k string, v long, w long")
     got = {r["k"]: r["m"] for r in exact_median(df, ["k"], "v", "m", weight="w").collect()}
     assert got == {"a": -1, "b": 5, "c": -1}
+
+
+def test_both_median_paths_agree(spark, monkeypatch):
+    import quarry.operators.stats as st
+    rnd = random.Random(2)
+    rows = [(g, rnd.randrange(-10 ** 9, 10 ** 9)) for g in range(5) for _ in range(rnd.randrange(1, 300))]
+    df = spark.createDataFrame(rows, "g int, v long")
+    small = {r["g"]: r["median"] for r in st.exact_median(df, ["g"], "v").collect()}
+    monkeypatch.setattr(st, "SMALL_HISTOGRAM_ROWS", 0)
+    large = {r["g"]: r["median"] for r in st.exact_median(df, ["g"], "v").collect()}
+    assert small == large
