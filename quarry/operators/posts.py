@@ -26,7 +26,10 @@ def latest_posts(posts: DataFrame, columns: Sequence[str] = POST_COLUMNS) -> Dat
     """
     rest = [c for c in columns if c != "id"]
     picked = F.max_by(F.struct(*rest), "exported_at").alias("_v")
-    return posts.groupBy("id").agg(picked).select(*[("id" if c == "id" else f"_v.{c}") for c in columns])
+    # Post ids are never null.  Saying so here keeps every branch built on this frame
+    # identical below the shuffle (a join would otherwise add the filter to one side
+    # only), so Spark reuses one shuffle of the postings for questions and answers.
+    return posts.where(F.col("id").isNotNull()).groupBy("id").agg(picked).select(*[("id" if c == "id" else f"_v.{c}") for c in columns])
 
 
 def questions(latest: DataFrame) -> DataFrame:

@@ -62,3 +62,18 @@ def test_kmeans_independent_of_partitioning(spark, sf0001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert a == b
+
+
+@pytest.mark.parametrize("fn", [qa.best_answer_score, qa.orphan_answers, qa.unanswered_questions_per_tag])
+def test_posts_are_shuffled_once(spark, sf0001, fn):
+    """Questions and answers come from one current-state frame; its shuffle is reused."""
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        p = _final_plan(fn(spark, sf0001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    final = p.split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in final
+    shuffles = [ln for ln in final.splitlines() if "Exchange hashpartitioning(id" in ln and "ReusedExchange" not in ln]
+    assert len(shuffles) == 1
