@@ -304,11 +304,11 @@ def language_popularity_compare(spark: SparkSession, data_dir: str) -> DataFrame
 def posts_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the postings into an initially empty current-state table one export at a
     time, in export order; the final table equals :func:`posts_load`."""
-    from quarry.operators.merge import merge_into
+    from quarry.operators.merge import merge_into, read_current
     posts = read_posts(spark, table_path(data_dir, "posts"))
     table = new_output_dir(spark, "posts_current_merged")
     exports = [r[0] for r in posts.select("exported_at").distinct().orderBy("exported_at").collect()]
-    result = None
     for e in exports:
-        result = merge_into(spark, table, posts.where(F.col("exported_at") == e), ["id"], "exported_at")
+        merge_into(spark, table, posts.where(F.col("exported_at") == e), ["id"], "exported_at")
+    result = read_current(spark, table, ["id"], "exported_at")
     return result if result is not None else posts.limit(0)
