@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
 from typing import Iterable, Sequence
 
 from pyspark.sql import Column
@@ -70,7 +69,3 @@ def lookup(values: Iterable[str], c: Column | str) -> Column:
     pos = F.array_position(arr, _col(c))
     return F.when(pos > 0, pos - 1)
 
-
-def truncated_half_sum(a: Column, b: Column) -> Column:
-    """(a + b) / 2 for whole numbers, truncated toward zero (so -3 and 0 give -1)."""
-    return ((a.cast("decimal(20,0)") + b.cast("decimal(20,0)")) / 2).cast("long")

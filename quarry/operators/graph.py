@@ -19,7 +19,7 @@ def _large_star(e: DataFrame) -> DataFrame:
     neighbourhood."""
     both = e.select(F.col("u").alias("a"), F.col("v").alias("b")).unionByName(
         e.select(F.col("v").alias("a"), F.col("u").alias("b")))
-    m = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
+    m = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
     return _canonical(both.where(F.col("b") > F.col("a")).join(m, "a").select(
         F.col("b").alias("src"), F.col("m").alias("dst")))
 

@@ -147,7 +147,7 @@ def kmeans_per_language(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("median_score").cast("long").alias("median_score"), "rounds"))
 
 
-def reference_seed_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+def classic_seed_draw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seed vectors drawn as the original reservoir draw does (a generator seeded with
     50,000 for every language), over each language's vectors in question-id order."""
     return km.reservoir_seed_draw(_vectors(spark, data_dir))

@@ -235,7 +235,7 @@ def _reservoir(items, size=3, seed=50000):
     return res
 
 
-def test_reference_seed_draw_brute_force(spark):
+def test_classic_seed_draw_brute_force(spark):
     from quarry.operators.clustering import reservoir_seed_draw
     rnd = random.Random(5)
     rows = []

@@ -4,7 +4,6 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from quarry.functions.constants import LANGUAGES
 from quarry.operators import clustering as km

@@ -10,7 +10,7 @@ from quarry.streaming import jobs
 from tests.helpers import assert_same, duck
 
 
-def _split(spark, src, folder, parts, order_col=None):
+def _split(spark, src, folder, parts):
     """Write ``src`` as ``parts`` files, each a slice of the rows, plus a re-delivered copy
     of the first slice at the end."""
     df = spark.read.parquet(src)
@@ -27,11 +27,6 @@ def _split(spark, src, folder, parts, order_col=None):
     return files
 
 
-def _deliver(files, folder, upto, start=0):
-    for i in range(start, upto):
-        files[i].coalesce(1).write.parquet(os.path.join(folder, f"in_{i:03d}"))
-
-
 @pytest.fixture(scope="module")
 def con(sf0001):
     return duck(sf0001)
