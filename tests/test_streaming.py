@@ -133,3 +133,23 @@ def test_malformed_line_fails_stream(spark, scratch):
          .coalesce(1).write.parquet(src)
     with pytest.raises(Exception):
         jobs.run_linkage_label_counts(spark, src, os.path.join(scratch, "out"))
+
+
+@pytest.fixture()
+def rocksdb(spark):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    yield
+    spark.conf.set(key, old)
+
+
+def test_best_answer_score_with_state_store(spark, sf0001, scratch, con, rocksdb):
+    out = _feed(spark, scratch, os.path.join(sf0001, "posts.parquet"),
+                lambda i, o: jobs.run_best_answer_score(spark, i, o, max_files=1))
+    from quarry.plans.streams import STREAM_BEST_ANSWER_SCORE_SQL
+    assert_same(jobs.read_best_answer_score(spark, out), con, STREAM_BEST_ANSWER_SCORE_SQL)
+
+
+def test_rescore_can_lower_best_with_state_store(spark, scratch, rocksdb):
+    test_rescore_can_lower_best(spark, scratch)
