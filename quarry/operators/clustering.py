@@ -239,6 +239,10 @@ def _make_java_next_ints():
 java_next_ints = _make_java_next_ints()
 
 
+# Offset tables (partitions x keys rows) larger than this are shuffle-joined.
+MAX_BROADCAST_OFFSETS = 1_000_000
+
+
 def positions_within_key(df: DataFrame, key: str, order: str) -> DataFrame:
     """Add ``pos``, the 0-based place of each row within its ``key`` when ordered by
     ``order`` (unique within a key), without gathering a key in one task.
@@ -248,9 +252,8 @@ def positions_within_key(df: DataFrame, key: str, order: str) -> DataFrame:
     partition is the count in the partitions before it.  The offsets table has at most
     partitions x keys rows.
     """
-    ensure = df.sparkSession
     from quarry.session import ensure_checkpoint_dir
-    ensure_checkpoint_dir(ensure)
+    ensure_checkpoint_dir(df.sparkSession)
     placed = (df.repartitionByRange(key, order).sortWithinPartitions(key, order)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id())
@@ -258,7 +261,9 @@ def positions_within_key(df: DataFrame, key: str, order: str) -> DataFrame:
     per = placed.groupBy("_pid", key).agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     before = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per.select("_pid", key, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    return (placed.join(F.broadcast(offsets), ["_pid", key])
+    if offsets.limit(MAX_BROADCAST_OFFSETS + 1).count() <= MAX_BROADCAST_OFFSETS:
+        offsets = F.broadcast(offsets)
+    return (placed.join(offsets, ["_pid", key])
             .withColumn("pos", F.col("_before") + F.col("_mid") - F.col("_first"))
             .drop("_pid", "_mid", "_first", "_before"))
 
