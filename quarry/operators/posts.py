@@ -32,18 +32,24 @@ def latest_posts(posts: DataFrame, columns: Sequence[str] = POST_COLUMNS) -> Dat
     return posts.where(F.col("id").isNotNull()).groupBy("id").agg(picked).select(*[("id" if c == "id" else f"_v.{c}") for c in columns])
 
 
+def _present(df: DataFrame, cols: dict[str, str]) -> list:
+    return [F.col(src).alias(dst) for src, dst in cols.items() if src in df.columns]
+
+
 def questions(latest: DataFrame) -> DataFrame:
-    """Questions (post type 1): ``question_id, tag, accepted_answer, question_created_at``."""
+    """Questions (post type 1): ``question_id`` plus whichever of ``tag, accepted_answer,
+    question_created_at`` the current-state frame carries."""
     return latest.where(F.col("post_type") == 1).select(
-        F.col("id").alias("question_id"), "tag", "accepted_answer",
-        F.col("created_at").alias("question_created_at"))
+        F.col("id").alias("question_id"),
+        *_present(latest, {"tag": "tag", "accepted_answer": "accepted_answer", "created_at": "question_created_at"}))
 
 
 def answers(latest: DataFrame) -> DataFrame:
-    """Answers (post type 2 with a parent): ``answer_id, parent_id, answer_score, answer_created_at``."""
+    """Answers (post type 2 with a parent): ``answer_id, parent_id`` plus whichever of
+    ``answer_score, answer_created_at`` the current-state frame carries."""
     return latest.where((F.col("post_type") == 2) & F.col("parent_id").isNotNull()).select(
-        F.col("id").alias("answer_id"), "parent_id", F.col("score").alias("answer_score"),
-        F.col("created_at").alias("answer_created_at"))
+        F.col("id").alias("answer_id"), "parent_id",
+        *_present(latest, {"score": "answer_score", "created_at": "answer_created_at"}))
 
 
 def split_posts(latest: DataFrame) -> DataFrame:
@@ -62,9 +68,10 @@ def question_answer_join(qs: DataFrame, ans: DataFrame) -> DataFrame:
     A shuffle join on the question id.  A question with a huge number of answers makes
     one skewed partition on the answer side, which adaptive execution splits.
     """
-    return qs.join(ans, F.col("question_id") == F.col("parent_id"), "inner").select(
-        "question_id", "tag", "answer_id", "answer_score", "question_created_at", "answer_created_at",
-        "accepted_answer")
+    joined = qs.join(ans, F.col("question_id") == F.col("parent_id"), "inner")
+    wanted = ("question_id", "tag", "answer_id", "answer_score", "question_created_at", "answer_created_at",
+              "accepted_answer")
+    return joined.select(*[c for c in wanted if c in joined.columns])
 
 
 def question_answer_groups(pairs: DataFrame) -> DataFrame:
@@ -84,17 +91,20 @@ def answer_stats(ans: DataFrame) -> DataFrame:
     Aggregated before any join, so a question with millions of answers reduces to one
     row in the map-side partial aggregate.
     """
-    return ans.groupBy("parent_id").agg(
-        F.max("answer_score").alias("best_score"),
-        F.count(F.lit(1)).alias("answers"),
-        F.min("answer_created_at").alias("first_answer_at"))
+    aggs = [F.count(F.lit(1)).alias("answers")]
+    if "answer_score" in ans.columns:
+        aggs.insert(0, F.max("answer_score").alias("best_score"))
+    if "answer_created_at" in ans.columns:
+        aggs.append(F.min("answer_created_at").alias("first_answer_at"))
+    return ans.groupBy("parent_id").agg(*aggs)
 
 
 def best_answer_score(qs: DataFrame, ans: DataFrame) -> DataFrame:
     """Per answered question: ``question_id, tag, best_score, answers``."""
     st = answer_stats(ans)
-    return qs.join(st, F.col("question_id") == F.col("parent_id"), "inner").select(
-        "question_id", "tag", "best_score", "answers", "question_created_at", "first_answer_at")
+    joined = qs.join(st, F.col("question_id") == F.col("parent_id"), "inner")
+    wanted = ("question_id", "tag", "best_score", "answers", "question_created_at", "first_answer_at")
+    return joined.select(*[c for c in wanted if c in joined.columns])
 
 
 def category_vectors(best: DataFrame, languages: Sequence[str] = LANGUAGES,

@@ -38,11 +38,15 @@ def latest(spark: SparkSession, data_dir: str, columns=POST_COLUMNS) -> DataFram
     return ops.latest_posts(read_posts(spark, table_path(data_dir, "posts")), columns)
 
 
+# Columns each kind of job carries through the dedup shuffle: only what it reads.
 _QA_COLUMNS = ("id", "post_type", "parent_id", "tag", "score", "accepted_answer", "created_at")
+_SCORE_COLUMNS = ("id", "post_type", "parent_id", "tag", "score")
+_TAG_COLUMNS = ("id", "post_type", "parent_id", "tag")
+_TIME_COLUMNS = ("id", "post_type", "parent_id", "tag", "created_at")
 
 
-def _qa(spark: SparkSession, data_dir: str):
-    cur = latest(spark, data_dir, _QA_COLUMNS)
+def _qa(spark: SparkSession, data_dir: str, columns=_QA_COLUMNS):
+    cur = latest(spark, data_dir, columns)
     return cur, ops.questions(cur), ops.answers(cur)
 
 
@@ -73,7 +77,7 @@ FROM latest WHERE post_type = 1 OR (post_type = 2 AND parent_id IS NOT NULL)
 
 def question_answer_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every question paired with each of its answers."""
-    _, q, a = _qa(spark, data_dir)
+    _, q, a = _qa(spark, data_dir, _SCORE_COLUMNS)
     return ops.question_answer_join(q, a).select("question_id", "tag", "answer_id", "answer_score")
 
 
@@ -84,13 +88,13 @@ SELECT question_id, tag, answer_id, answer_score FROM pairs
 
 def question_answer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each answered question with all of its answers, by answer id."""
-    _, q, a = _qa(spark, data_dir)
+    _, q, a = _qa(spark, data_dir, _SCORE_COLUMNS)
     return ops.question_answer_groups(ops.question_answer_join(q, a))
 
 
 def best_answer_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Highest answer score and number of answers per answered question."""
-    _, q, a = _qa(spark, data_dir)
+    _, q, a = _qa(spark, data_dir, _SCORE_COLUMNS)
     return ops.best_answer_score(q, a).select("question_id", "tag", "best_score", "answers")
 
 
@@ -100,7 +104,7 @@ SELECT question_id, tag, best_score, answers FROM best
 
 
 def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, q, a = _qa(spark, data_dir)
+    _, q, a = _qa(spark, data_dir, _SCORE_COLUMNS)
     return ops.category_vectors(ops.best_answer_score(q, a))
 
 
@@ -126,7 +130,7 @@ SELECT count(*) AS vectors FROM vectors
 
 def questions_per_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tagged questions per stored tag, answered or not."""
-    _, q, _ = _qa(spark, data_dir)
+    _, q, _ = _qa(spark, data_dir, _TAG_COLUMNS)
     return ops.questions_per_tag(q)
 
 
@@ -137,7 +141,7 @@ SELECT tag, count(*) AS questions FROM q WHERE tag IS NOT NULL GROUP BY tag
 
 def unanswered_questions_per_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Questions that no answer points to, per stored tag."""
-    cur, q, _ = _qa(spark, data_dir)
+    cur, q, _ = _qa(spark, data_dir, _TAG_COLUMNS)
     return ops.unanswered_questions_per_tag(q, cur)
 
 
@@ -164,7 +168,7 @@ WHERE post_type = 2 AND (parent_id IS NULL OR NOT EXISTS (
 
 def answer_time_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data check: answers created before their question, with the lead in seconds."""
-    _, q, a = _qa(spark, data_dir)
+    _, q, a = _qa(spark, data_dir, _TIME_COLUMNS)
     return ops.answer_time_anomalies(ops.question_answer_join(q, a))
 
 
@@ -177,7 +181,7 @@ FROM pairs WHERE a_at < q_at
 
 def accepted_answer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per language: how often the accepted answer also has the best score."""
-    _, q, a = _qa(spark, data_dir)
+    _, q, a = _qa(spark, data_dir, _SCORE_COLUMNS + ("accepted_answer",))
     return ops.accepted_answer_agreement(ops.question_answer_join(q, a))
 
 
@@ -195,7 +199,7 @@ FROM per_q WHERE has_acc = 1 GROUP BY tag
 
 def most_answered_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten questions with the most answers."""
-    _, q, a = _qa(spark, data_dir)
+    _, q, a = _qa(spark, data_dir, _TAG_COLUMNS)
     return ops.most_answered_questions(ops.best_answer_score(q, a), 10)
 
 
@@ -208,7 +212,7 @@ FROM best ORDER BY answers DESC, question_id LIMIT 10
 
 def answer_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers per language and score band."""
-    _, q, a = _qa(spark, data_dir)
+    _, q, a = _qa(spark, data_dir, _SCORE_COLUMNS)
     return ops.answer_score_histogram(ops.question_answer_join(q, a))
 
 
@@ -223,7 +227,7 @@ FROM pairs WHERE tag IN ({LANGUAGE_LIST_SQL}) GROUP BY 1, 2
 
 def tag_answer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per language: questions, answered, answers, answer rate and median best score."""
-    _, q, a = _qa(spark, data_dir)
+    _, q, a = _qa(spark, data_dir, _SCORE_COLUMNS)
     return ops.tag_answer_profile(q, ops.best_answer_score(q, a))
 
 
@@ -245,7 +249,7 @@ FROM asked LEFT JOIN ans USING (tag) LEFT JOIN med USING (tag)
 
 def first_answer_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per language: exact median seconds from a question to its first answer."""
-    _, q, a = _qa(spark, data_dir)
+    _, q, a = _qa(spark, data_dir, _TIME_COLUMNS)
     return ops.first_answer_delay(ops.best_answer_score(q, a))
 
 
@@ -278,7 +282,7 @@ def stratified_question_sample(spark: SparkSession, data_dir: str, fraction: flo
     seed keeps the same questions whatever the partitioning, every language gets its
     share, and no row travels anywhere to be sampled.
     """
-    _, q, a = _qa(spark, data_dir)
+    _, q, a = _qa(spark, data_dir, _SCORE_COLUMNS)
     best = ops.listed(ops.best_answer_score(q, a))
     u = (F.xxhash64(F.lit(seed), F.col("question_id")).bitwiseAND(F.lit((1 << 53) - 1)) / float(1 << 53))
     return best.where(u < fraction).select("question_id", "tag", F.col("best_score").cast("long").alias("best_score"))
@@ -288,7 +292,7 @@ def language_popularity_compare(spark: SparkSession, data_dir: str) -> DataFrame
     """Per listed language: questions asked versus articles mentioning it, with ranks."""
     from quarry.operators.text import language_mentions
     from quarry.sources.articles import parse_articles, read_article_lines
-    _, q, _ = _qa(spark, data_dir)
+    _, q, _ = _qa(spark, data_dir, _TAG_COLUMNS)
     asked = ops.listed(ops.questions_per_tag(q)).select(F.col("tag").alias("language"), "questions")
     arts = language_mentions(parse_articles(read_article_lines(spark, table_path(data_dir, "article_lines"))))
     langs = spark.createDataFrame([(v,) for v in LANGUAGES], "language string")

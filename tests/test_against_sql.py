@@ -78,11 +78,19 @@ def test_matches_sql(spark, sf0001, con, name):
     assert_same(fn(spark, sf0001), con, sql, ordered=name in ORDERED)
 
 
-@pytest.mark.parametrize("name", ["best_answer_score", "orphan_answers", "time_usage_summary",
-                                  "match_score", "flight_lookup_join", "page_top_words", "articles_load"])
-def test_matches_sql_on_odd_rows(spark, data_root, name):
-    """The small copy of the tables with nulls, repeated rows and repeated keys."""
+@pytest.fixture(scope="module")
+def odd(data_root):
     import os
-    odd = os.path.join(data_root, "odd")
+    return os.path.join(data_root, "odd")
+
+
+@pytest.fixture(scope="module")
+def odd_con(odd):
+    return duck(odd)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_sql_on_odd_rows(spark, odd, odd_con, name):
+    """The small copy of the tables with nulls, repeated rows and repeated keys."""
     fn, sql = CASES[name]
-    assert_same(fn(spark, odd), duck(odd), sql)
+    assert_same(fn(spark, odd), odd_con, sql, ordered=name in ORDERED)
