@@ -158,3 +158,70 @@ def cluster_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     looking at the questions behind a cluster."""
     vectors, _, final = _final(spark, data_dir)
     return km.assign(vectors, final).select("question_id", "x", "y", F.col("cluster").cast("int"), "distance")
+
+
+# Integer k-means in SQL: a recursive query whose every step assigns the weighted points
+# to the previous step's centroids, moves each centroid with points to the truncated
+# mean and sums the squared moves; it stops after a step whose sum is below 20 or at
+# step 122.  Then each vector's final cluster.
+_KMEANS_SQL_BODY = """
+, seeds AS (SELECT CAST(row_number() OVER (ORDER BY x, rank) - 1 AS INTEGER) AS cluster, x AS cx, y AS cy
+            FROM ranked WHERE rank < 3),
+pts AS (SELECT x, y, count(*) AS w FROM vectors GROUP BY x, y),
+km AS (
+  SELECT 0 AS round, cluster, cx AS x, cy AS y, CAST(NULL AS BIGINT) AS shift FROM seeds
+  UNION ALL
+  SELECT k.round + 1, k.cluster, coalesce(m.nx, k.x), coalesce(m.ny, k.y),
+         CAST(sum((coalesce(m.nx, k.x) - k.x) * (coalesce(m.nx, k.x) - k.x)
+                  + (coalesce(m.ny, k.y) - k.y) * (coalesce(m.ny, k.y) - k.y)) OVER () AS BIGINT)
+  FROM km k
+  LEFT JOIN (
+    SELECT a.cluster, CAST(sum(a.x * a.w) AS BIGINT) // CAST(sum(a.w) AS BIGINT) AS nx,
+           CAST(sum(a.y * a.w) AS BIGINT) // CAST(sum(a.w) AS BIGINT) AS ny
+    FROM (SELECT p.x, p.y, p.w,
+                 arg_min(c.cluster, ((p.x - c.x) * (p.x - c.x) + (p.y - c.y) * (p.y - c.y), c.cluster)) AS cluster
+          FROM pts p, km c GROUP BY p.x, p.y, p.w) a
+    GROUP BY a.cluster) m ON m.cluster = k.cluster
+  WHERE k.shift IS NULL OR (k.shift >= 20 AND k.round < 122)),
+final AS (SELECT cluster, x AS cx, y AS cy, round FROM km WHERE round = (SELECT max(round) FROM km)),
+assigned AS (
+  SELECT v.question_id, v.x, v.y,
+         arg_min(f.cluster, ((v.x - f.cx) * (v.x - f.cx) + (v.y - f.cy) * (v.y - f.cy), f.cluster)) AS cluster,
+         min((v.x - f.cx) * (v.x - f.cx) + (v.y - f.cy) * (v.y - f.cy)) AS distance
+  FROM vectors v, final f GROUP BY v.question_id, v.x, v.y),
+dominant AS (
+  SELECT cluster, arg_max(x, (n, -x)) AS top_x, max(n) AS top_n, sum(n) AS size
+  FROM (SELECT cluster, x, count(*) AS n FROM assigned GROUP BY cluster, x) GROUP BY cluster),
+ranked_y AS (SELECT cluster, y, row_number() OVER (PARTITION BY cluster ORDER BY y) AS r,
+                    count(*) OVER (PARTITION BY cluster) AS n FROM assigned),
+medians AS (SELECT cluster, CAST(trunc(sum(y) / count(*)) AS BIGINT) AS median_score FROM ranked_y
+            WHERE r IN ((n + 1) // 2, n // 2 + 1) AND n > 0 GROUP BY cluster, n),
+report AS (
+  SELECT d.cluster, list_extract([{langs}], CAST(d.top_x // 50000 + 1 AS INTEGER)) AS language,
+         100.0 * d.top_n / d.size AS percent, CAST(d.size AS BIGINT) AS size, m.median_score
+  FROM dominant d JOIN medians m USING (cluster))
+""".replace("{langs}", ", ".join(f"'{v}'" for v in LANGUAGES))
+
+_KMEANS_SQL_PREFIX = "WITH RECURSIVE" + SAMPLE_PER_KEY_SQL.split(
+    "SELECT x, CAST(rank AS INTEGER) AS rank, question_id, y FROM ranked WHERE rank < 3")[0].split("WITH", 1)[1] \
+    + _KMEANS_SQL_BODY
+
+KMEANS_FIT_SQL = _KMEANS_SQL_PREFIX + "SELECT cluster, cx AS x, cy AS y, CAST(round AS INTEGER) AS rounds FROM final"
+
+CLUSTER_ASSIGNMENTS_SQL = _KMEANS_SQL_PREFIX + "SELECT question_id, x, y, cluster, distance FROM assigned"
+
+CLUSTER_DOMINANT_CATEGORY_SQL = _KMEANS_SQL_PREFIX + "SELECT cluster, size, language, percent FROM report"
+
+CLUSTER_MEDIAN_SQL = _KMEANS_SQL_PREFIX + "SELECT cluster, median_score FROM report"
+
+QA_SCORE_CLUSTERS_SQL = _KMEANS_SQL_PREFIX + (
+    "SELECT cluster, language, percent, size, median_score FROM report ORDER BY median_score, cluster")
+
+CENTROID_UPDATE_SQL = _KMEANS_SQL_PREFIX + """
+SELECT s.cluster, CAST(coalesce(n.points, 0) AS BIGINT) AS points, k.x, k.y,
+       (k.x - s.cx) * (k.x - s.cx) + (k.y - s.cy) * (k.y - s.cy) AS moved
+FROM seeds s JOIN km k ON k.cluster = s.cluster AND k.round = 1
+LEFT JOIN (SELECT cluster, sum(w) AS points FROM (
+             SELECT p.w, arg_min(c.cluster, ((p.x - c.cx) * (p.x - c.cx) + (p.y - c.cy) * (p.y - c.cy), c.cluster)) AS cluster
+             FROM pts p, seeds c GROUP BY p.x, p.y, p.w) GROUP BY cluster) n ON n.cluster = s.cluster
+"""

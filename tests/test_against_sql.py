@@ -9,6 +9,12 @@ from tests.helpers import assert_same, duck
 CASES = {
     "sample_per_key": (clustering.sample_per_key, clustering.SAMPLE_PER_KEY_SQL),
     "nearest_centroid": (clustering.nearest_centroid, clustering.NEAREST_CENTROID_SQL),
+    "kmeans_fit": (clustering.kmeans_fit, clustering.KMEANS_FIT_SQL),
+    "centroid_update": (clustering.centroid_update, clustering.CENTROID_UPDATE_SQL),
+    "cluster_dominant_category": (clustering.cluster_dominant_category, clustering.CLUSTER_DOMINANT_CATEGORY_SQL),
+    "cluster_median": (clustering.cluster_median, clustering.CLUSTER_MEDIAN_SQL),
+    "qa_score_clusters": (clustering.qa_score_clusters, clustering.QA_SCORE_CLUSTERS_SQL),
+    "cluster_assignments": (clustering.cluster_assignments, clustering.CLUSTER_ASSIGNMENTS_SQL),
     "posts_load": (qa.posts_load, qa.POSTS_LOAD_SQL),
     "split_posts": (qa.split_posts, qa.SPLIT_POSTS_SQL),
     "question_answer_join": (qa.question_answer_join, qa.QUESTION_ANSWER_JOIN_SQL),
@@ -63,7 +69,7 @@ CASES = {
     "stream_linkage_label_counts": (streams.stream_linkage_label_counts, linkage.LINKAGE_THRESHOLD_COUNTS_SQL),
 }
 
-ORDERED = {"time_usage_grouped", "time_usage_grouped_sql", "time_usage_report", "article_term_counts",
+ORDERED = {"qa_score_clusters", "time_usage_grouped", "time_usage_grouped_sql", "time_usage_report", "article_term_counts",
            "article_language_ranking"}
 
 
