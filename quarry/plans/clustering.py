@@ -225,3 +225,36 @@ LEFT JOIN (SELECT cluster, sum(w) AS points FROM (
              SELECT p.w, arg_min(c.cluster, ((p.x - c.cx) * (p.x - c.cx) + (p.y - c.cy) * (p.y - c.cy), c.cluster)) AS cluster
              FROM pts p, seeds c GROUP BY p.x, p.y, p.w) GROUP BY cluster) n ON n.cluster = s.cluster
 """
+
+
+# Per-language 1-D k-means in SQL: three seeds per language, each language stepping
+# until its own summed squared moves fall below 20 or 122 steps.
+KMEANS_PER_LANGUAGE_SQL = "WITH RECURSIVE" + SAMPLE_PER_KEY_SQL.split(
+    "SELECT x, CAST(rank AS INTEGER) AS rank, question_id, y FROM ranked WHERE rank < 3")[0].split("WITH", 1)[1] + """
+, seeds AS (SELECT x, CAST(rank AS INTEGER) AS cluster, y AS c FROM ranked WHERE rank < 3),
+pts AS (SELECT x, y, count(*) AS w FROM vectors GROUP BY x, y),
+km AS (
+  SELECT 0 AS round, x, cluster, c, CAST(NULL AS BIGINT) AS shift FROM seeds
+  UNION ALL
+  SELECT k.round + 1, k.x, k.cluster, coalesce(m.nc, k.c),
+         CAST(sum((coalesce(m.nc, k.c) - k.c) * (coalesce(m.nc, k.c) - k.c)) OVER (PARTITION BY k.x) AS BIGINT)
+  FROM km k
+  LEFT JOIN (
+    SELECT a.x, a.cluster, CAST(sum(a.y * a.w) AS BIGINT) // CAST(sum(a.w) AS BIGINT) AS nc
+    FROM (SELECT p.x, p.y, p.w, arg_min(s.cluster, ((p.y - s.c) * (p.y - s.c), s.cluster)) AS cluster
+          FROM pts p JOIN km s ON s.x = p.x GROUP BY p.x, p.y, p.w) a
+    GROUP BY a.x, a.cluster) m ON m.x = k.x AND m.cluster = k.cluster
+  WHERE k.shift IS NULL OR (k.shift >= 20 AND k.round < 122)),
+final AS (SELECT x, cluster, c, round FROM km k
+          WHERE round = (SELECT max(round) FROM km k2 WHERE k2.x = k.x)),
+assigned AS (SELECT v.x, v.y, arg_min(f.cluster, ((v.y - f.c) * (v.y - f.c), f.cluster)) AS cluster
+             FROM vectors v JOIN final f ON f.x = v.x GROUP BY v.question_id, v.x, v.y),
+ranked_y AS (SELECT x, cluster, y, row_number() OVER (PARTITION BY x, cluster ORDER BY y) AS r,
+                    count(*) OVER (PARTITION BY x, cluster) AS n FROM assigned),
+medians AS (SELECT x, cluster, CAST(trunc(sum(y) / count(*)) AS BIGINT) AS median_score, max(n) AS size
+            FROM ranked_y WHERE r IN ((n + 1) // 2, n // 2 + 1) GROUP BY x, cluster)
+SELECT list_extract([""" + ", ".join(f"'{v}'" for v in LANGUAGES) + """], CAST(f.x // 50000 + 1 AS INTEGER)) AS tag,
+       f.cluster, f.c AS centroid, CAST(coalesce(m.size, 0) AS BIGINT) AS size, m.median_score,
+       CAST(f.round AS INTEGER) AS rounds
+FROM final f LEFT JOIN medians m ON m.x = f.x AND m.cluster = f.cluster
+"""

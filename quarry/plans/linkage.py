@@ -162,3 +162,16 @@ def linkage_match_classifier(spark: SparkSession, data_dir: str, model_dir: str
     model = fit_match_model(train)
     model.write().overwrite().save(model_dir or new_output_dir(spark, "linkage_model"))
     return predict_matches(model, pairs).select("source_file", "line_no", "predicted", "probability")
+
+
+# Entity groups in SQL: every record reachable over links scoring at least 4, and the
+# smallest id among them.
+LINKAGE_ENTITY_GROUPS_SQL = "WITH RECURSIVE" + LINKAGE_SQL_PREFIX.split("WITH", 1)[1] + """
+, links AS (SELECT id_1 AS a, id_2 AS b FROM scored WHERE score >= 4.0
+            UNION SELECT id_2, id_1 FROM scored WHERE score >= 4.0),
+reach(record_id, other) AS (
+  SELECT a, a FROM links
+  UNION
+  SELECT r.record_id, l.b FROM reach r JOIN links l ON l.a = r.other)
+SELECT record_id, min(other) AS group_id FROM reach GROUP BY record_id
+"""

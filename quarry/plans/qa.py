@@ -316,3 +316,26 @@ def posts_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         merge_into(spark, table, posts.where(F.col("exported_at") == e), ["id"], "exported_at")
     result = read_current(spark, table, ["id"], "exported_at")
     return result if result is not None else posts.limit(0)
+
+
+QUESTION_ANSWER_GROUPS_SQL = POSTS_SQL_PREFIX + """
+SELECT question_id, tag, list(struct_pack(answer_id := answer_id, score := answer_score) ORDER BY answer_id) AS answers
+FROM pairs GROUP BY question_id, tag
+"""
+
+LANGUAGE_POPULARITY_COMPARE_SQL = POSTS_SQL_PREFIX + f"""
+, langs AS (SELECT unnest([{LANGUAGE_LIST_SQL}]) AS language),
+asked AS (SELECT tag AS language, count(*) AS questions FROM q GROUP BY tag),
+arts AS (SELECT substr(line, strpos(line, '</title><text>') + 14,
+                       length(line) - 16 - (strpos(line, '</title><text>') + 13)) AS text,
+                row_number() OVER () AS aid FROM article_lines),
+hits AS (SELECT DISTINCT aid, t AS language FROM (SELECT aid, unnest(string_split(text, ' ')) AS t FROM arts)
+         WHERE t IN ({LANGUAGE_LIST_SQL})),
+mentions AS (SELECT language, count(*) AS articles FROM hits GROUP BY language),
+both_ AS (SELECT l.language, coalesce(a.questions, 0) AS questions, coalesce(m.articles, 0) AS articles
+          FROM langs l LEFT JOIN asked a USING (language) LEFT JOIN mentions m USING (language))
+SELECT language, questions, articles,
+       CAST(rank() OVER (ORDER BY questions DESC) AS INTEGER) AS question_rank,
+       CAST(rank() OVER (ORDER BY articles DESC) AS INTEGER) AS article_rank
+FROM both_
+"""

@@ -22,6 +22,8 @@ def norm(v, places=6):
         return tuple(norm(x, places) for x in v)
     if hasattr(v, "asDict"):
         return tuple(norm(x, places) for x in v)
+    if isinstance(v, dict):
+        return tuple(norm(x, places) for x in v.values())
     return v
 
 

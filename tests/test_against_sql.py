@@ -15,6 +15,10 @@ CASES = {
     "cluster_median": (clustering.cluster_median, clustering.CLUSTER_MEDIAN_SQL),
     "qa_score_clusters": (clustering.qa_score_clusters, clustering.QA_SCORE_CLUSTERS_SQL),
     "cluster_assignments": (clustering.cluster_assignments, clustering.CLUSTER_ASSIGNMENTS_SQL),
+    "kmeans_per_language": (clustering.kmeans_per_language, clustering.KMEANS_PER_LANGUAGE_SQL),
+    "question_answer_groups": (qa.question_answer_groups, qa.QUESTION_ANSWER_GROUPS_SQL),
+    "language_popularity_compare": (qa.language_popularity_compare, qa.LANGUAGE_POPULARITY_COMPARE_SQL),
+    "linkage_entity_groups": (linkage.linkage_entity_groups, linkage.LINKAGE_ENTITY_GROUPS_SQL),
     "posts_load": (qa.posts_load, qa.POSTS_LOAD_SQL),
     "split_posts": (qa.split_posts, qa.SPLIT_POSTS_SQL),
     "question_answer_join": (qa.question_answer_join, qa.QUESTION_ANSWER_JOIN_SQL),
