@@ -258,3 +258,26 @@ SELECT list_extract([""" + ", ".join(f"'{v}'" for v in LANGUAGES) + """], CAST(f
        CAST(f.round AS INTEGER) AS rounds
 FROM final f LEFT JOIN medians m ON m.x = f.x AND m.cluster = f.cluster
 """
+
+
+# The classic draw in SQL: java.util.Random(50000)'s states in 128-bit integers, one per
+# draw; the vector at place p >= 3 (question-id order within its language) uses draw
+# p - 2 and takes slot |nextInt| mod p when that is below 3; each slot keeps the last
+# vector that took it.
+CLASSIC_SEED_DRAW_SQL = "WITH RECURSIVE" + POSTS_SQL_PREFIX.split("WITH", 1)[1] + """
+, placed AS (SELECT x, question_id, y, row_number() OVER (PARTITION BY x ORDER BY question_id) - 1 AS p
+             FROM vectors),
+lcg(k, s) AS (
+  SELECT 0, CAST(xor(CAST(50000 AS BIGINT), CAST(25214903917 AS BIGINT)) AS HUGEINT)
+  UNION ALL
+  SELECT k + 1, (s * 25214903917 + 11) % 281474976710656 FROM lcg
+  WHERE k < (SELECT max(p) - 2 FROM placed)),
+draws AS (SELECT k, CAST((s // 65536) % 4294967296 AS BIGINT) AS u FROM lcg WHERE k > 0),
+signed AS (SELECT k, CASE WHEN u >= 2147483648 THEN u - 4294967296 ELSE u END AS v FROM draws),
+slots AS (SELECT pl.x, pl.question_id, pl.y, pl.p,
+                 CASE WHEN pl.p < 3 THEN pl.p
+                      ELSE (CASE WHEN sg.v = -2147483648 THEN sg.v ELSE abs(sg.v) END) % pl.p END AS slot
+          FROM placed pl LEFT JOIN signed sg ON sg.k = pl.p - 2)
+SELECT x, CAST(slot AS INTEGER) AS rank, arg_max(question_id, p) AS question_id, arg_max(y, p) AS y
+FROM slots WHERE slot >= 0 AND slot < 3 GROUP BY x, slot
+"""

@@ -16,6 +16,7 @@ CASES = {
     "qa_score_clusters": (clustering.qa_score_clusters, clustering.QA_SCORE_CLUSTERS_SQL),
     "cluster_assignments": (clustering.cluster_assignments, clustering.CLUSTER_ASSIGNMENTS_SQL),
     "kmeans_per_language": (clustering.kmeans_per_language, clustering.KMEANS_PER_LANGUAGE_SQL),
+    "classic_seed_draw": (clustering.classic_seed_draw, clustering.CLASSIC_SEED_DRAW_SQL),
     "question_answer_groups": (qa.question_answer_groups, qa.QUESTION_ANSWER_GROUPS_SQL),
     "language_popularity_compare": (qa.language_popularity_compare, qa.LANGUAGE_POPULARITY_COMPARE_SQL),
     "linkage_entity_groups": (linkage.linkage_entity_groups, linkage.LINKAGE_ENTITY_GROUPS_SQL),
