@@ -278,16 +278,25 @@ def stratified_question_sample(spark: SparkSession, data_dir: str, fraction: flo
                                seed: int = 7) -> DataFrame:
     """About ``fraction`` of the answered questions of each language, reproducibly.
 
-    A question is kept when a seeded hash of its id falls below ``fraction``: the same
-    seed keeps the same questions whatever the partitioning, every language gets its
-    share, and no row travels anywhere to be sampled.
+    A question is kept when a seeded hash of its id, read as a number in [0, 1), falls
+    below ``fraction`` (the first 13 hex digits of MD5('<seed>:<question_id>') / 16^13).
+    The same seed keeps the same questions whatever the partitioning, every language
+    gets its share, and no row travels anywhere to be sampled.
     """
     _, q, a = _qa(spark, data_dir, _SCORE_COLUMNS)
     best = ops.listed(ops.best_answer_score(q, a))
-    u = (F.xxhash64(F.lit(seed), F.col("question_id")).bitwiseAND(F.lit((1 << 53) - 1)) / float(1 << 53))
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col("question_id").cast("string")))
+    u = F.conv(F.substring(digest, 1, 13), 16, 10).cast("long") / float(16 ** 13)
     return best.where(u < fraction).select("question_id", "tag", F.col("best_score").cast("long").alias("best_score"))
 
 
+STRATIFIED_QUESTION_SAMPLE_SQL = POSTS_SQL_PREFIX + f"""
+SELECT question_id, tag, CAST(best_score AS BIGINT) AS best_score FROM best
+WHERE tag IN ({LANGUAGE_LIST_SQL})
+  AND CAST(('0x' || substr(md5('7:' || CAST(question_id AS VARCHAR)), 1, 13)) AS BIGINT) / 4503599627370496.0 < 0.01
+"""
+
+
 def language_popularity_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listed language: questions asked versus articles mentioning it, with ranks."""
     from quarry.operators.text import language_mentions

@@ -18,6 +18,7 @@ CASES = {
     "kmeans_per_language": (clustering.kmeans_per_language, clustering.KMEANS_PER_LANGUAGE_SQL),
     "classic_seed_draw": (clustering.classic_seed_draw, clustering.CLASSIC_SEED_DRAW_SQL),
     "question_answer_groups": (qa.question_answer_groups, qa.QUESTION_ANSWER_GROUPS_SQL),
+    "stratified_question_sample": (qa.stratified_question_sample, qa.STRATIFIED_QUESTION_SAMPLE_SQL),
     "language_popularity_compare": (qa.language_popularity_compare, qa.LANGUAGE_POPULARITY_COMPARE_SQL),
     "linkage_entity_groups": (linkage.linkage_entity_groups, linkage.LINKAGE_ENTITY_GROUPS_SQL),
     "posts_load": (qa.posts_load, qa.POSTS_LOAD_SQL),
