@@ -62,13 +62,40 @@ def split_posts(latest: DataFrame) -> DataFrame:
         F.when(q, F.col("id")).otherwise(F.col("parent_id")).alias("join_key"))
 
 
-def question_answer_join(qs: DataFrame, ans: DataFrame) -> DataFrame:
-    """Every (question, answer) pair; unanswered questions and orphan answers drop out.
+# A question with more answers than this is joined through a broadcast of its row.
+HOT_QUESTION_ANSWERS = 1_000_000
+# At most this many hot questions are broadcast; beyond it the plain shuffle join (and
+# adaptive skew handling) takes over.
+MAX_HOT_QUESTIONS = 100_000
 
-    A shuffle join on the question id.  A question with a huge number of answers makes
-    one skewed partition on the answer side, which adaptive execution splits.
+
+def join_answers_to_questions(qs: DataFrame, ans: DataFrame, hot_answers: int = HOT_QUESTION_ANSWERS) -> DataFrame:
+    """Inner join of answers to their question (question ids are unique).
+
+    Questions with more than ``hot_answers`` answers are found with a map-side combined
+    count; their answers are joined to a broadcast of just those question rows, so no
+    task receives all the answers of a very popular question, and every other answer
+    takes an ordinary shuffle join.  The hot list is checked against
+    ``MAX_HOT_QUESTIONS`` before it is broadcast.
     """
-    joined = qs.join(ans, F.col("question_id") == F.col("parent_id"), "inner")
+    on = F.col("question_id") == F.col("parent_id")
+    hot = (ans.groupBy("parent_id").agg(F.count(F.lit(1)).alias("_n"))
+              .where(F.col("_n") > hot_answers).select(F.col("parent_id").alias("_hot")))
+    n_hot = hot.limit(MAX_HOT_QUESTIONS + 1).count()
+    if n_hot == 0 or n_hot > MAX_HOT_QUESTIONS:
+        return qs.join(ans, on, "inner")
+    hot = F.broadcast(hot)
+    hot_q = F.broadcast(qs.join(hot, F.col("question_id") == F.col("_hot"), "left_semi"))
+    hot_a = ans.join(hot, F.col("parent_id") == F.col("_hot"), "left_semi")
+    cold_a = ans.join(hot, F.col("parent_id") == F.col("_hot"), "left_anti")
+    cols = qs.columns + ans.columns
+    return (hot_a.join(hot_q, on, "inner").select(*cols)
+            .unionByName(qs.join(cold_a, on, "inner").select(*cols)))
+
+
+def question_answer_join(qs: DataFrame, ans: DataFrame, hot_answers: int = HOT_QUESTION_ANSWERS) -> DataFrame:
+    """Every (question, answer) pair; unanswered questions and orphan answers drop out."""
+    joined = join_answers_to_questions(qs, ans, hot_answers)
     wanted = ("question_id", "tag", "answer_id", "answer_score", "question_created_at", "answer_created_at",
               "accepted_answer")
     return joined.select(*[c for c in wanted if c in joined.columns])
@@ -163,16 +190,23 @@ def listed(df: DataFrame, languages: Sequence[str] = LANGUAGES, col: str = "tag"
     return df.where(F.col(col).isin(list(languages)))
 
 
-def accepted_answer_agreement(pairs: DataFrame, languages: Sequence[str] = LANGUAGES) -> DataFrame:
+def accepted_answer_agreement(qs: DataFrame, ans: DataFrame, languages: Sequence[str] = LANGUAGES) -> DataFrame:
     """Per language: questions whose accepted answer is one of their answers, and how
-    many of those accepted answers carry the best score (ties count as best)."""
-    per_q = listed(pairs, languages).groupBy("question_id", "tag").agg(
-        F.max("answer_score").alias("best"),
-        F.max(F.when(F.col("answer_id") == F.col("accepted_answer"), F.col("answer_score"))).alias("acc"),
-        F.max((F.col("answer_id") == F.col("accepted_answer")).cast("int")).alias("has_acc"))
-    return per_q.where(F.col("has_acc") == 1).groupBy("tag").agg(
+    many of those accepted answers carry the best score (ties count as best).
+
+    The accepted answer is found by its own (unique) id and the best score comes from
+    the per-question answer aggregate, so no join ever meets all answers of one
+    question.
+    """
+    q = listed(qs, languages).where(F.col("accepted_answer").isNotNull())
+    acc = q.join(ans.select(F.col("answer_id").alias("accepted_answer"), F.col("parent_id").alias("_p"),
+                            F.col("answer_score").alias("acc")),
+                 "accepted_answer").where(F.col("_p") == F.col("question_id"))
+    best = answer_stats(ans).select(F.col("parent_id").alias("question_id"), "best_score")
+    per_q = acc.join(best, "question_id")
+    return per_q.groupBy("tag").agg(
         F.count(F.lit(1)).alias("with_accepted"),
-        F.count_if(F.col("acc") == F.col("best")).alias("accepted_best"),
+        F.count_if(F.col("acc") == F.col("best_score")).alias("accepted_best"),
     ).select("tag", "with_accepted", "accepted_best",
              (F.col("accepted_best") / F.col("with_accepted")).alias("share"))
 
@@ -196,10 +230,16 @@ def score_band(score: str = "answer_score"):
     return expr
 
 
-def answer_score_histogram(pairs: DataFrame, languages: Sequence[str] = LANGUAGES) -> DataFrame:
-    """Answers per language and score band."""
-    return listed(pairs, languages).groupBy("tag", score_band().alias("band")).agg(
-        F.count(F.lit(1)).alias("answers"))
+def answer_score_histogram(qs: DataFrame, ans: DataFrame, languages: Sequence[str] = LANGUAGES) -> DataFrame:
+    """Answers per language and score band.
+
+    Answers are counted per (question, band) before they meet the questions, so the
+    join sees at most six rows per question however many answers it has.
+    """
+    per_q = ans.groupBy("parent_id", score_band().alias("band")).agg(F.count(F.lit(1)).alias("n"))
+    q = listed(qs, languages).select("question_id", "tag")
+    return (q.join(per_q, F.col("question_id") == F.col("parent_id"))
+            .groupBy("tag", "band").agg(F.sum("n").cast("long").alias("answers")))
 
 
 def tag_answer_profile(qs: DataFrame, best: DataFrame, languages: Sequence[str] = LANGUAGES) -> DataFrame:

@@ -182,7 +182,7 @@ FROM pairs WHERE a_at < q_at
 def accepted_answer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per language: how often the accepted answer also has the best score."""
     _, q, a = _qa(spark, data_dir, _SCORE_COLUMNS + ("accepted_answer",))
-    return ops.accepted_answer_agreement(ops.question_answer_join(q, a))
+    return ops.accepted_answer_agreement(q, a)
 
 
 ACCEPTED_ANSWER_AGREEMENT_SQL = POSTS_SQL_PREFIX + f"""
@@ -213,7 +213,7 @@ FROM best ORDER BY answers DESC, question_id LIMIT 10
 def answer_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers per language and score band."""
     _, q, a = _qa(spark, data_dir, _SCORE_COLUMNS)
-    return ops.answer_score_histogram(ops.question_answer_join(q, a))
+    return ops.answer_score_histogram(q, a)
 
 
 ANSWER_SCORE_HISTOGRAM_SQL = POSTS_SQL_PREFIX + f"""

@@ -77,3 +77,17 @@ def test_posts_are_shuffled_once(spark, sf0001, fn):
     assert "ReusedExchange" in final
     shuffles = [ln for ln in final.splitlines() if "Exchange hashpartitioning(id" in ln and "ReusedExchange" not in ln]
     assert len(shuffles) == 1
+
+
+def test_hot_question_join_equals_plain_join(spark, sf0001):
+    """With a low threshold the popular questions take the broadcast route; the pairs
+    are the same as a plain join's."""
+    from pyspark.sql import functions as F
+    from quarry.operators import posts as po
+    cur = qa.latest(spark, sf0001, ("id", "post_type", "parent_id", "tag", "score"))
+    q, a = po.questions(cur), po.answers(cur)
+    assert a.groupBy("parent_id").count().where("count > 20").count() > 0
+    hot = po.join_answers_to_questions(q, a, hot_answers=20)
+    plain = q.join(a, F.col("question_id") == F.col("parent_id"))
+    assert "BroadcastHashJoin" in _plan(hot)
+    assert sorted(tuple(r) for r in hot.collect()) == sorted(tuple(r) for r in plain.select(*hot.columns).collect())
