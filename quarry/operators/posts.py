@@ -168,14 +168,24 @@ def unanswered_questions_per_tag(qs: DataFrame, latest: DataFrame) -> DataFrame:
               .groupBy("tag").agg(F.count(F.lit(1)).alias("unanswered")))
 
 
-def orphan_answers(latest: DataFrame) -> DataFrame:
-    """Answers with no parent, or whose parent is not a question."""
+def orphan_answers(latest: DataFrame, max_broadcast: int = MAX_HOT_QUESTIONS) -> DataFrame:
+    """Answers with no parent, or whose parent is not a question.
+
+    The parents that are not questions are found among the distinct parent ids (an
+    aggregate, so a very popular parent is one row); answers then meet that set through
+    a broadcast when it is small enough (checked), so no task receives all answers of
+    one parent.
+    """
     ans = latest.where(F.col("post_type") == 2).select(F.col("id").alias("answer_id"), "parent_id")
     qids = latest.where(F.col("post_type") == 1).select(F.col("id").alias("parent_id"))
     no_parent = ans.where(F.col("parent_id").isNull()).withColumn("reason", F.lit("no_parent"))
-    missing = (ans.where(F.col("parent_id").isNotNull()).join(qids, "parent_id", "left_anti")
-                  .select("answer_id", "parent_id", F.lit("missing_question").alias("reason")))
-    return no_parent.select("answer_id", "parent_id", "reason").unionByName(missing)
+    parents = ans.where(F.col("parent_id").isNotNull()).select("parent_id").distinct()
+    missing = parents.join(qids, "parent_id", "left_anti")
+    if missing.limit(max_broadcast + 1).count() <= max_broadcast:
+        missing = F.broadcast(missing)
+    orphans = (ans.join(missing, "parent_id", "left_semi")
+               .select("answer_id", "parent_id", F.lit("missing_question").alias("reason")))
+    return no_parent.select("answer_id", "parent_id", "reason").unionByName(orphans)
 
 
 def answer_time_anomalies(pairs: DataFrame) -> DataFrame:
