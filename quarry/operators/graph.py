@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.joins import join_unique_with_hot_keys
 from quarry.session import ensure_checkpoint_dir
 
 
@@ -14,13 +15,21 @@ def _canonical(edges: DataFrame) -> DataFrame:
                 .where(F.col("u") != F.col("v")).distinct()
 
 
-def _large_star(e: DataFrame) -> DataFrame:
+def _large_star(e: DataFrame, hot_degree: int) -> DataFrame:
     """Every vertex links each larger neighbour to the smallest vertex of its closed
-    neighbourhood."""
+    neighbourhood.
+
+    As components settle into stars, a large component's centre gathers an edge to each
+    of its members; vertices with more than ``hot_degree`` edges (counted in the same
+    aggregate) are joined through a broadcast so that no task receives all their edges.
+    """
     both = e.select(F.col("u").alias("a"), F.col("v").alias("b")).unionByName(
         e.select(F.col("v").alias("a"), F.col("u").alias("b")))
-    m = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-    return _canonical(both.where(F.col("b") > F.col("a")).join(m, "a").select(
+    stats = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"), F.count(F.lit(1)).alias("_deg"))
+    stats = stats.checkpoint()
+    m = stats.select("a", "m")
+    hot = stats.where(F.col("_deg") > hot_degree).select("a")
+    return _canonical(join_unique_with_hot_keys(both.where(F.col("b") > F.col("a")), m, "a", hot).select(
         F.col("b").alias("src"), F.col("m").alias("dst")))
 
 
@@ -41,7 +50,11 @@ def _is_star_forest(e: DataFrame) -> bool:
     return bad.limit(1).count() == 0
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+# Vertices with more edges than this are joined through a broadcast (see _large_star).
+HOT_DEGREE = 1_000_000
+
+
+def connected_components(edges: DataFrame, max_rounds: int = 200, hot_degree: int = HOT_DEGREE) -> DataFrame:
     """Label every vertex of ``edges (src, dst)`` with the smallest vertex id of its
     component.  Returns ``(vertex, component)``.
 
@@ -57,7 +70,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     for _ in range(max_rounds):
         if _is_star_forest(e):
             break
-        e = _small_star(_large_star(e)).checkpoint()
+        e = _small_star(_large_star(e, hot_degree)).checkpoint()
     else:
         raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
     roots = e.select(F.col("u").alias("vertex"), F.col("u").alias("component"))

@@ -262,3 +262,11 @@ def test_cluster_assignments_agree_with_report(spark, sf0001):
     assert Counter(r["cluster"] for r in a) == Counter(rep)
     assert len({r["question_id"] for r in a}) == len(a)
     assert all(r["distance"] >= 0 for r in a)
+
+
+def test_connected_components_with_hub(spark):
+    """A hub joined to many records takes the broadcast route and still matches."""
+    edges = [(1, i) for i in range(2, 400)] + [(500 + i, 501 + i) for i in range(50)] + [(399, 1000)]
+    df = spark.createDataFrame(edges, "src long, dst long")
+    got = {r["vertex"]: r["component"] for r in connected_components(df, hot_degree=10).collect()}
+    assert got == _union_find(edges)
