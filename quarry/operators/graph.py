@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import join_unique_with_hot_keys
+from quarry.operators.joins import hot_keys, join_unique_with_hot_keys
 from quarry.session import ensure_checkpoint_dir
 
 
@@ -28,7 +28,7 @@ def _large_star(e: DataFrame, hot_degree: int) -> DataFrame:
     stats = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"), F.count(F.lit(1)).alias("_deg"))
     stats = stats.checkpoint()
     m = stats.select("a", "m")
-    hot = stats.where(F.col("_deg") > hot_degree).select("a")
+    hot = hot_keys(stats, "a", "_deg", hot_degree)
     return _canonical(join_unique_with_hot_keys(both.where(F.col("b") > F.col("a")), m, "a", hot).select(
         F.col("b").alias("src"), F.col("m").alias("dst")))
 

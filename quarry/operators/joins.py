@@ -5,23 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Hot-key lists longer than this are not broadcast; the plain shuffle join (and
-# adaptive skew handling, when enabled) takes over.
-MAX_HOT_KEYS = 100_000
+# At most this many hot keys are broadcast; the list is cut to the keys with the most
+# rows, so the broadcast is bounded whatever the data.  Hot keys beyond it (each with
+# fewer rows than every listed one) take the shuffle join.
+MAX_HOT_KEYS = 10_000
 
 
-def join_unique_with_hot_keys(many: DataFrame, one: DataFrame, key: str, hot_keys: DataFrame,
-                              max_hot: int = MAX_HOT_KEYS) -> DataFrame:
-    """``many.join(one, key)`` where ``key`` is unique in ``one`` and ``hot_keys`` (one
-    column ``key``) lists the keys that hold very many rows of ``many``.
+def hot_keys(counts: DataFrame, key: str, count: str, threshold: int, max_hot: int = MAX_HOT_KEYS) -> DataFrame:
+    """The at most ``max_hot`` keys of ``counts`` with the most rows above ``threshold``."""
+    return counts.where(F.col(count) > threshold).orderBy(F.desc(count), F.asc(key)).limit(max_hot).select(key)
+
+
+def join_unique_with_hot_keys(many: DataFrame, one: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """``many.join(one, key)`` where ``key`` is unique in ``one`` and ``hot`` (one column
+    ``key``, at most ``MAX_HOT_KEYS`` rows, see :func:`hot_keys`) lists keys holding very
+    many rows of ``many``.
 
     Rows with a hot key meet a broadcast of the few matching rows of ``one``; all other
-    rows take an ordinary shuffle join.  The hot list is counted before it is broadcast.
+    rows take an ordinary shuffle join.  Everything stays in one plan, so nothing is
+    computed twice.
     """
-    n = hot_keys.limit(max_hot + 1).count()
-    if n == 0 or n > max_hot:
-        return many.join(one, key)
-    hk = F.broadcast(hot_keys.select(key))
+    hk = F.broadcast(hot)
     one_hot = F.broadcast(one.join(hk, key, "left_semi"))
     hot_part = many.join(hk, key, "left_semi").join(one_hot, key)
     cold_part = many.join(hk, key, "left_anti").join(one, key)

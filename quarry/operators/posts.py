@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.columns import lookup
 from quarry.functions.constants import LANGUAGES, LANGUAGE_SPREAD
+from quarry.operators.joins import hot_keys, join_unique_with_hot_keys
 from quarry.operators.stats import exact_median
 from quarry.sources.posts import POST_COLUMNS
 
@@ -64,33 +65,21 @@ def split_posts(latest: DataFrame) -> DataFrame:
 
 # A question with more answers than this is joined through a broadcast of its row.
 HOT_QUESTION_ANSWERS = 1_000_000
-# At most this many hot questions are broadcast; beyond it the plain shuffle join (and
-# adaptive skew handling) takes over.
-MAX_HOT_QUESTIONS = 100_000
-
 
 def join_answers_to_questions(qs: DataFrame, ans: DataFrame, hot_answers: int = HOT_QUESTION_ANSWERS) -> DataFrame:
     """Inner join of answers to their question (question ids are unique).
 
-    Questions with more than ``hot_answers`` answers are found with a map-side combined
-    count; their answers are joined to a broadcast of just those question rows, so no
-    task receives all the answers of a very popular question, and every other answer
-    takes an ordinary shuffle join.  The hot list is checked against
-    ``MAX_HOT_QUESTIONS`` before it is broadcast.
+    Answers are counted per question (combined map-side, reusing the postings shuffle);
+    the questions with the most answers above ``hot_answers`` (at most
+    ``MAX_HOT_KEYS``) are joined through a broadcast of just their rows, so no task
+    receives all the answers of a very popular question.  Every other answer takes an
+    ordinary shuffle join.
     """
-    on = F.col("question_id") == F.col("parent_id")
-    hot = (ans.groupBy("parent_id").agg(F.count(F.lit(1)).alias("_n"))
-              .where(F.col("_n") > hot_answers).select(F.col("parent_id").alias("_hot")))
-    n_hot = hot.limit(MAX_HOT_QUESTIONS + 1).count()
-    if n_hot == 0 or n_hot > MAX_HOT_QUESTIONS:
-        return qs.join(ans, on, "inner")
-    hot = F.broadcast(hot)
-    hot_q = F.broadcast(qs.join(hot, F.col("question_id") == F.col("_hot"), "left_semi"))
-    hot_a = ans.join(hot, F.col("parent_id") == F.col("_hot"), "left_semi")
-    cold_a = ans.join(hot, F.col("parent_id") == F.col("_hot"), "left_anti")
-    cols = qs.columns + ans.columns
-    return (hot_a.join(hot_q, on, "inner").select(*cols)
-            .unionByName(qs.join(cold_a, on, "inner").select(*cols)))
+    counts = ans.groupBy(F.col("parent_id").alias("question_id")).agg(F.count(F.lit(1)).alias("_n"))
+    hot = hot_keys(counts, "question_id", "_n", hot_answers)
+    many = ans.withColumnRenamed("parent_id", "question_id")
+    joined = join_unique_with_hot_keys(many, qs, "question_id", hot)
+    return joined.withColumn("parent_id", F.col("question_id"))
 
 
 def question_answer_join(qs: DataFrame, ans: DataFrame, hot_answers: int = HOT_QUESTION_ANSWERS) -> DataFrame:
@@ -168,22 +157,24 @@ def unanswered_questions_per_tag(qs: DataFrame, latest: DataFrame) -> DataFrame:
               .groupBy("tag").agg(F.count(F.lit(1)).alias("unanswered")))
 
 
-def orphan_answers(latest: DataFrame, max_broadcast: int = MAX_HOT_QUESTIONS) -> DataFrame:
+def orphan_answers(latest: DataFrame, hot_answers: int = HOT_QUESTION_ANSWERS) -> DataFrame:
     """Answers with no parent, or whose parent is not a question.
 
-    The parents that are not questions are found among the distinct parent ids (an
-    aggregate, so a very popular parent is one row); answers then meet that set through
-    a broadcast when it is small enough (checked), so no task receives all answers of
-    one parent.
+    Missing parents are found among the answer counts per parent id (an aggregate, so
+    a very popular parent is one row).  The missing parents with the most answers
+    (a bounded list) meet the answers through a broadcast, the rest through a shuffle
+    semi-join, so no task receives all answers of one parent.
     """
     ans = latest.where(F.col("post_type") == 2).select(F.col("id").alias("answer_id"), "parent_id")
     qids = latest.where(F.col("post_type") == 1).select(F.col("id").alias("parent_id"))
     no_parent = ans.where(F.col("parent_id").isNull()).withColumn("reason", F.lit("no_parent"))
-    parents = ans.where(F.col("parent_id").isNotNull()).select("parent_id").distinct()
-    missing = parents.join(qids, "parent_id", "left_anti")
-    if missing.limit(max_broadcast + 1).count() <= max_broadcast:
-        missing = F.broadcast(missing)
-    orphans = (ans.join(missing, "parent_id", "left_semi")
+    linked = ans.where(F.col("parent_id").isNotNull())
+    counts = linked.groupBy("parent_id").agg(F.count(F.lit(1)).alias("_n"))
+    missing = counts.join(qids, "parent_id", "left_anti")
+    hot = F.broadcast(hot_keys(missing, "parent_id", "_n", hot_answers))
+    orphans = (linked.join(hot, "parent_id", "left_semi")
+               .unionByName(linked.join(hot, "parent_id", "left_anti").join(missing.select("parent_id"),
+                                                                             "parent_id", "left_semi"))
                .select("answer_id", "parent_id", F.lit("missing_question").alias("reason")))
     return no_parent.select("answer_id", "parent_id", "reason").unionByName(orphans)
 

@@ -91,3 +91,11 @@ def test_hot_question_join_equals_plain_join(spark, sf0001):
     plain = q.join(a, F.col("question_id") == F.col("parent_id"))
     assert "BroadcastHashJoin" in _plan(hot)
     assert sorted(tuple(r) for r in hot.collect()) == sorted(tuple(r) for r in plain.select(*hot.columns).collect())
+
+
+def test_orphans_with_hot_missing_parents(spark, sf0001):
+    from quarry.operators import posts as po
+    cur = qa.latest(spark, sf0001, ("id", "post_type", "parent_id"))
+    a = sorted(tuple(r) for r in po.orphan_answers(cur).collect())
+    b = sorted(tuple(r) for r in po.orphan_answers(cur, hot_answers=0).collect())
+    assert a == b and a
