@@ -11,21 +11,27 @@ from pyspark.sql import functions as F
 MAX_HOT_KEYS = 10_000
 
 
-def hot_keys(counts: DataFrame, key: str, count: str, threshold: int, max_hot: int = MAX_HOT_KEYS) -> DataFrame:
-    """The at most ``max_hot`` keys of ``counts`` with the most rows above ``threshold``."""
-    return counts.where(F.col(count) > threshold).orderBy(F.desc(count), F.asc(key)).limit(max_hot).select(key)
+def hot_keys(counts: DataFrame, key: str, count: str, threshold: int, max_hot: int = MAX_HOT_KEYS) -> list:
+    """The at most ``max_hot`` keys of ``counts`` with the most rows above ``threshold``.
+
+    ``counts`` should be cheap to evaluate (an aggregate over checkpointed data): the
+    list is brought to the driver, bounded by ``max_hot``.
+    """
+    rows = counts.where(F.col(count) > threshold).orderBy(F.desc(count), F.asc(key)).limit(max_hot).collect()
+    return [r[key] for r in rows]
 
 
-def join_unique_with_hot_keys(many: DataFrame, one: DataFrame, key: str, hot: DataFrame) -> DataFrame:
-    """``many.join(one, key)`` where ``key`` is unique in ``one`` and ``hot`` (one column
-    ``key``, at most ``MAX_HOT_KEYS`` rows, see :func:`hot_keys`) lists keys holding very
-    many rows of ``many``.
+def join_unique_with_hot_keys(many: DataFrame, one: DataFrame, key: str, hot: list) -> DataFrame:
+    """``many.join(one, key)`` where ``key`` is unique in ``one`` and ``hot`` lists keys
+    holding very many rows of ``many`` (at most ``MAX_HOT_KEYS``, see :func:`hot_keys`).
 
     Rows with a hot key meet a broadcast of the few matching rows of ``one``; all other
-    rows take an ordinary shuffle join.  Everything stays in one plan, so nothing is
-    computed twice.
+    rows take an ordinary shuffle join.  With no hot key this is the plain join.
     """
-    hk = F.broadcast(hot)
+    if not hot:
+        return many.join(one, key)
+    spark = many.sparkSession
+    hk = F.broadcast(spark.createDataFrame([(k,) for k in hot], many.select(key).schema))
     one_hot = F.broadcast(one.join(hk, key, "left_semi"))
     hot_part = many.join(hk, key, "left_semi").join(one_hot, key)
     cold_part = many.join(hk, key, "left_anti").join(one, key)

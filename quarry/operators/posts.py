@@ -69,11 +69,11 @@ HOT_QUESTION_ANSWERS = 1_000_000
 def join_answers_to_questions(qs: DataFrame, ans: DataFrame, hot_answers: int = HOT_QUESTION_ANSWERS) -> DataFrame:
     """Inner join of answers to their question (question ids are unique).
 
-    Answers are counted per question (combined map-side, reusing the postings shuffle);
-    the questions with the most answers above ``hot_answers`` (at most
-    ``MAX_HOT_KEYS``) are joined through a broadcast of just their rows, so no task
-    receives all the answers of a very popular question.  Every other answer takes an
-    ordinary shuffle join.
+    Answers are counted per question (combined map-side); the questions with the most
+    answers above ``hot_answers`` (at most ``MAX_HOT_KEYS``) are joined through a
+    broadcast of just their rows, so no task receives all the answers of a very
+    popular question.  Every other answer takes an ordinary shuffle join.  The inputs
+    should come from checkpointed current-state postings, since the count runs first.
     """
     counts = ans.groupBy(F.col("parent_id").alias("question_id")).agg(F.count(F.lit(1)).alias("_n"))
     hot = hot_keys(counts, "question_id", "_n", hot_answers)
@@ -157,25 +157,28 @@ def unanswered_questions_per_tag(qs: DataFrame, latest: DataFrame) -> DataFrame:
               .groupBy("tag").agg(F.count(F.lit(1)).alias("unanswered")))
 
 
-def orphan_answers(latest: DataFrame, hot_answers: int = HOT_QUESTION_ANSWERS) -> DataFrame:
+# Missing-parent sets up to this size are broadcast when looking for orphan answers.
+MAX_BROADCAST_PARENTS = 1_000_000
+
+
+def orphan_answers(latest: DataFrame) -> DataFrame:
     """Answers with no parent, or whose parent is not a question.
 
-    Missing parents are found among the answer counts per parent id (an aggregate, so
-    a very popular parent is one row).  The missing parents with the most answers
-    (a bounded list) meet the answers through a broadcast, the rest through a shuffle
-    semi-join, so no task receives all answers of one parent.
+    The distinct parent ids that are not questions are found first (an aggregate, so a
+    very popular parent is one row) and the answers then meet that set in a semi-join.
+    The size check runs first, so ``latest`` should be checkpointed.
     """
     ans = latest.where(F.col("post_type") == 2).select(F.col("id").alias("answer_id"), "parent_id")
     qids = latest.where(F.col("post_type") == 1).select(F.col("id").alias("parent_id"))
     no_parent = ans.where(F.col("parent_id").isNull()).withColumn("reason", F.lit("no_parent"))
     linked = ans.where(F.col("parent_id").isNotNull())
-    counts = linked.groupBy("parent_id").agg(F.count(F.lit(1)).alias("_n"))
-    missing = counts.join(qids, "parent_id", "left_anti")
-    hot = F.broadcast(hot_keys(missing, "parent_id", "_n", hot_answers))
-    orphans = (linked.join(hot, "parent_id", "left_semi")
-               .unionByName(linked.join(hot, "parent_id", "left_anti").join(missing.select("parent_id"),
-                                                                             "parent_id", "left_semi"))
-               .select("answer_id", "parent_id", F.lit("missing_question").alias("reason")))
+    missing = linked.select("parent_id").distinct().join(qids, "parent_id", "left_anti")
+    # Broadcast the missing parents when there are few (the usual case, checked), so a
+    # missing parent with very many answers never lands in one task.
+    if missing.limit(MAX_BROADCAST_PARENTS + 1).count() <= MAX_BROADCAST_PARENTS:
+        missing = F.broadcast(missing)
+    orphans = linked.join(missing, "parent_id", "left_semi").select(
+        "answer_id", "parent_id", F.lit("missing_question").alias("reason"))
     return no_parent.select("answer_id", "parent_id", "reason").unionByName(orphans)
 
 

@@ -45,8 +45,15 @@ _TAG_COLUMNS = ("id", "post_type", "parent_id", "tag")
 _TIME_COLUMNS = ("id", "post_type", "parent_id", "tag", "created_at")
 
 
-def _qa(spark: SparkSession, data_dir: str, columns=_QA_COLUMNS):
+def _qa(spark: SparkSession, data_dir: str, columns=_QA_COLUMNS, materialize: bool = False):
+    """Current-state postings and their questions and answers.  ``materialize``
+    checkpoints the postings first, for jobs that read them more than once in separate
+    Spark jobs (the hot-question count before the pair join)."""
     cur = latest(spark, data_dir, columns)
+    if materialize:
+        from quarry.session import ensure_checkpoint_dir
+        ensure_checkpoint_dir(spark)
+        cur = cur.checkpoint()
     return cur, ops.questions(cur), ops.answers(cur)
 
 
@@ -77,7 +84,7 @@ FROM latest WHERE post_type = 1 OR (post_type = 2 AND parent_id IS NOT NULL)
 
 def question_answer_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every question paired with each of its answers."""
-    _, q, a = _qa(spark, data_dir, _SCORE_COLUMNS)
+    _, q, a = _qa(spark, data_dir, _SCORE_COLUMNS, materialize=True)
     return ops.question_answer_join(q, a).select("question_id", "tag", "answer_id", "answer_score")
 
 
@@ -88,7 +95,7 @@ SELECT question_id, tag, answer_id, answer_score FROM pairs
 
 def question_answer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each answered question with all of its answers, by answer id."""
-    _, q, a = _qa(spark, data_dir, _SCORE_COLUMNS)
+    _, q, a = _qa(spark, data_dir, _SCORE_COLUMNS, materialize=True)
     return ops.question_answer_groups(ops.question_answer_join(q, a))
 
 
@@ -154,7 +161,9 @@ GROUP BY tag
 
 def orphan_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data check: answers with no parent or whose parent is not a question."""
-    return ops.orphan_answers(latest(spark, data_dir, ("id", "post_type", "parent_id")))
+    from quarry.session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(spark)
+    return ops.orphan_answers(latest(spark, data_dir, ("id", "post_type", "parent_id")).checkpoint())
 
 
 ORPHAN_ANSWERS_SQL = POSTS_SQL_PREFIX + """
@@ -168,7 +177,7 @@ WHERE post_type = 2 AND (parent_id IS NULL OR NOT EXISTS (
 
 def answer_time_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data check: answers created before their question, with the lead in seconds."""
-    _, q, a = _qa(spark, data_dir, _TIME_COLUMNS)
+    _, q, a = _qa(spark, data_dir, _TIME_COLUMNS, materialize=True)
     return ops.answer_time_anomalies(ops.question_answer_join(q, a))
 
 
