@@ -15,30 +15,46 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def norm(v, places=6):
-    if isinstance(v, float):
-        return "nan" if math.isnan(v) else round(v, places)
-    if isinstance(v, (list, tuple)):
-        return tuple(norm(x, places) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(norm(x, places) for x in v)
+def _plain(v):
+    """Python values with rows, structs and lists as tuples."""
+    if isinstance(v, (list, tuple)) or hasattr(v, "asDict"):
+        return tuple(_plain(x) for x in v)
     if isinstance(v, dict):
-        return tuple(norm(x, places) for x in v.values())
+        return tuple(_plain(x) for x in v.values())
     return v
 
 
-def rows(rs, places=6):
-    return sorted((tuple(norm(x, places) for x in r) for r in rs), key=repr)
+def _sort_key(v):
+    """A key that puts matching rows in the same place: floats coarsened so that
+    last-bit differences from summation order do not reorder rows."""
+    if isinstance(v, float):
+        return ("f", "nan" if math.isnan(v) else float(f"{v:.6g}"))
+    if isinstance(v, tuple):
+        return ("t", tuple(_sort_key(x) for x in v))
+    return ("v", repr(v))
+
+
+def _close(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return (math.isnan(a) and math.isnan(b)) or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    if isinstance(a, float) or isinstance(b, float):
+        return a is not None and b is not None and math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
+def rows(rs):
+    return sorted((_plain(tuple(r)) for r in rs), key=_sort_key)
 
 
-def assert_same(df, con, sql, places=6, ordered=False):
+def assert_same(df, con, sql, ordered=False):
     rel = con.sql(sql)
     expected = rel.fetchall()
     got = df.collect()
     assert [c.lower() for c in df.columns] == [c.lower() for c in rel.columns]
-    if ordered:
-        assert [tuple(norm(x, places) for x in r) for r in got] == [tuple(norm(x, places) for x in r) for r in expected]
-    else:
-        a, b = rows(got, places), rows(expected, places)
-        assert len(a) == len(b)
-        assert a == b
+    assert len(got) == len(expected)
+    a = [_plain(tuple(r)) for r in got] if ordered else rows(got)
+    b = [_plain(tuple(r)) for r in expected] if ordered else rows(expected)
+    bad = [(x, y) for x, y in zip(a, b) if not _close(x, y)]
+    assert not bad, bad[:3]
