@@ -134,8 +134,8 @@ def time_usage_by_day(summary: DataFrame) -> DataFrame:
 def time_usage_weighted(summary: DataFrame, weight: str = "tufnwgtp") -> DataFrame:
     """Survey-weighted mean hours per (status, age, sex): each respondent counts with its
     final weight, as population estimates from a time-use survey require.  Also the
-    number of respondents and their total weight."""
+    number of respondents and their total weight, to the hundredth."""
     w = F.col(weight)
     return summary.groupBy("status", "age", "sex").agg(
-        F.count(F.lit(1)).alias("respondents"), F.sum(w).alias("weight"),
+        F.count(F.lit(1)).alias("respondents"), F.round(F.sum(w), 2).alias("weight"),
         *[(F.sum(F.col(c) * w) / F.sum(w)).alias(c) for c in ("primary", "working", "other")])

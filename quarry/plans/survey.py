@@ -108,7 +108,7 @@ def time_usage_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TIME_USAGE_WEIGHTED_SQL = SURVEY_SQL_PREFIX.replace("SELECT tucaseid, telfs, tudiaryday,",
                                                     "SELECT tucaseid, telfs, tudiaryday, tufnwgtp,") + """
-SELECT status, age, sex, count(*) AS respondents, sum(tufnwgtp) AS weight,
+SELECT status, age, sex, count(*) AS respondents, round(sum(tufnwgtp), 2) AS weight,
        sum("primary" * tufnwgtp) / sum(tufnwgtp) AS "primary",
        sum(working * tufnwgtp) / sum(tufnwgtp) AS working,
        sum(other * tufnwgtp) / sum(tufnwgtp) AS other
