@@ -23,6 +23,12 @@ def read_match_files(spark: SparkSession, glob: str) -> DataFrame:
         F.col("value").alias("line"))
 
 
+def read_match_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Comparison files stored one folder per file (``source_file=<name>/``), as Spark
+    writes them partitioned by file name: ``(source_file, line)``."""
+    return spark.read.text(path).select("source_file", F.col("value").alias("line"))
+
+
 def is_header(line: Column | str = "line") -> Column:
     c = F.col(line) if isinstance(line, str) else line
     return c.startswith(MATCH_HEADER_PREFIX)
