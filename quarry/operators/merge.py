@@ -90,7 +90,7 @@ def compact(spark: SparkSession, table_dir: str, keys: Sequence[str], order: str
         return
     nxt = (bases[-1] + 1) if bases else 1
     path = f"{table_dir}/base={nxt:06d}"
-    cur.write.parquet(path)
+    cur.write.mode("overwrite").parquet(path)
     jvm, fs = _fs(spark, table_dir)
     fs.create(jvm.org.apache.hadoop.fs.Path(f"{path}/_covers_{deltas[-1]}")).close()
 
@@ -101,7 +101,8 @@ def merge_into(spark: SparkSession, table_dir: str, batch: DataFrame, keys: Sequ
     ``compact_every`` deltas.  Within the batch only the latest row per key is kept."""
     deltas = _parts(spark, table_dir, "delta")
     nxt = (deltas[-1] + 1) if deltas else 1
-    merge_latest(None, batch, keys, order).write.parquet(f"{table_dir}/delta={nxt:06d}")
+    # Overwrite: a folder left without its _SUCCESS marker by a failed write is replaced.
+    merge_latest(None, batch, keys, order).write.mode("overwrite").parquet(f"{table_dir}/delta={nxt:06d}")
     bases = _parts(spark, table_dir, "base")
     covered = _base_covers(spark, table_dir, bases[-1]) if bases else 0
     if nxt - covered >= compact_every:

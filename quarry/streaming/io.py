@@ -1,9 +1,10 @@
 """Stream sources and sinks shared by the streaming jobs.
 
-Results that change over time are kept as an *upsert table*: every micro-batch writes
-the rows it changed into its own ``batch_id=N`` folder, overwriting that folder if the
-batch is replayed after a failure, and readers take the latest row per key.  With the
-query's checkpoint this gives exactly-once results without a transactional table format.
+Results that change over time are merged by key into a current-state table
+(:mod:`quarry.operators.merge`): every micro-batch merges the rows it changed, ordered
+by batch id, and the table compacts itself every few batches.  A batch replayed after
+a failure merges the same rows again and changes nothing, so with the query's
+checkpoint the results are exactly once without a transactional table format.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from quarry.operators.merge import merge_into, read_current
+
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -50,23 +53,18 @@ def run_until_caught_up(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def upsert_batches(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that writes each batch's changed rows to
-    ``path/batch_id=N``; a replayed batch overwrites its own folder only."""
+def upsert_batches(path: str, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that merges each batch's changed rows into the
+    current-state table at ``path`` by ``keys``; later batches win."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        merge_into(batch.sparkSession, path, batch.withColumn("_batch", F.lit(batch_id).cast("long")),
+                   list(keys), "_batch")
     return write
 
 
 def read_upserted(spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
-    """The current rows of an upsert table: for each key, the row of the latest batch."""
-    values = [f.name for f in schema.fields if f.name not in keys]
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    try:
-        df = spark.read.schema(full).parquet(path)
-    except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-            return spark.createDataFrame([], schema)
-        raise
-    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values]).select(*schema.fieldNames())
+    """The current rows of an upsert table."""
+    cur = read_current(spark, path, list(keys), "_batch")
+    if cur is None:
+        return spark.createDataFrame([], schema)
+    return cur.select(*schema.fieldNames())

@@ -66,7 +66,7 @@ def run_tag_question_counts(spark: SparkSession, source: str, out_dir: str, max_
           .select("id", "tag", F.to_date("created_at").alias("day"))
           .dropDuplicates(["id", "tag", "day"])
           .groupBy("tag", "day").agg(F.count(F.lit(1)).alias("questions")))
-    return run_until_caught_up(_start(q, out_dir, "update", upsert_batches(f"{out_dir}/counts")))
+    return run_until_caught_up(_start(q, out_dir, "update", upsert_batches(f"{out_dir}/counts", ["tag", "day"])))
 
 
 def read_tag_question_counts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -103,7 +103,7 @@ def _best_answer_batch(out_dir: str):
             F.count(F.lit(1)).alias("answers"), F.max("score").alias("best_score"))
         # A touched question that lost all its answers to rescoring gets a tombstone.
         out = touched.select(F.col("parent_id").alias("question_id")).join(best, "question_id", "left")
-        out.write.mode("overwrite").parquet(f"{results_path}/batch_id={batch_id}")
+        upsert_batches(results_path, ["question_id"])(out, batch_id)
     return process
 
 
@@ -179,7 +179,7 @@ def run_best_answer_score(spark: SparkSession, source: str, out_dir: str, max_fi
     if _uses_rocksdb(spark):
         q = a.groupBy("parent_id").transformWithStateInPandas(
             _best_answer_processor(), "question_id long, answers long, best_score int", "Update", "None")
-        return run_until_caught_up(_start(q, out_dir, "update", upsert_batches(f"{out_dir}/results")))
+        return run_until_caught_up(_start(q, out_dir, "update", upsert_batches(f"{out_dir}/results", ["question_id"])))
     return run_until_caught_up(_start(a, out_dir, "append", _best_answer_batch(out_dir)))
 
 
@@ -206,7 +206,7 @@ def run_flight_delay_stats(spark: SparkSession, source: str, out_dir: str, max_f
           .groupBy("carrier", "fl_date")
           .agg(F.count(F.lit(1)).alias("flights"), F.count("d").alias("flown"),
                F.count_if(F.col("d") > 15).alias("late"), F.avg("d").alias("mean_delay")))
-    return run_until_caught_up(_start(q, out_dir, "update", upsert_batches(f"{out_dir}/stats")))
+    return run_until_caught_up(_start(q, out_dir, "update", upsert_batches(f"{out_dir}/stats", ["carrier", "fl_date"])))
 
 
 def read_flight_delay_stats(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -225,7 +225,7 @@ def run_linkage_label_counts(spark: SparkSession, source: str, out_dir: str, max
     parsed = with_parsed_fields(s.select("source_file", "line_no", "line")).where(~F.col("is_header"))
     q = (parsed.where(pair_score() >= MATCH_THRESHOLD)
          .groupBy("matched").agg(F.count(F.lit(1)).alias("pairs")))
-    return run_until_caught_up(_start(q, out_dir, "update", upsert_batches(f"{out_dir}/counts")))
+    return run_until_caught_up(_start(q, out_dir, "update", upsert_batches(f"{out_dir}/counts", ["matched"])))
 
 
 def read_linkage_label_counts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -250,7 +250,7 @@ def run_page_word_counts(spark: SparkSession, source: str, out_dir: str, max_fil
     e = sorted_words.select(F.posexplode("s").alias("i", "word"), "s")
     first = (F.col("i") == 0) | (F.get(F.col("s"), F.col("i") - 1) != F.col("word"))
     q = e.groupBy("word").agg(F.count(F.lit(1)).alias("count"), F.count_if(first).alias("pages"))
-    return run_until_caught_up(_start(q, out_dir, "update", upsert_batches(f"{out_dir}/words")))
+    return run_until_caught_up(_start(q, out_dir, "update", upsert_batches(f"{out_dir}/words", ["word"])))
 
 
 def read_page_word_counts(spark: SparkSession, out_dir: str) -> DataFrame:
