@@ -311,3 +311,35 @@ def test_page_text_and_words(spark):
 
 def test_languages_list():
     assert LANGUAGES[0] == "JavaScript" and LANGUAGES[-1] == "Groovy" and len(LANGUAGES) == 15
+
+
+def test_match_folder_reader(spark, scratch):
+    lines = spark.createDataFrame(
+        [("block_1.csv", BLOCK_A.splitlines()[i]) for i in range(3)]
+        + [("block_2.csv", line) for line in BLOCK_B.splitlines()]
+        + [("block_3.csv", BLOCK_C.strip())],
+        "source_file string, line string")
+    out = os.path.join(scratch, "folders")
+    lines.write.partitionBy("source_file").text(out)
+    from quarry.sources.linkage import read_match_folder
+    got = parse_match_lines(read_match_folder(spark, out), keep=("source_file",))
+    assert sorted((r["source_file"], r["id_1"]) for r in got.collect()) == [
+        ("block_1.csv", 1), ("block_1.csv", 3), ("block_2.csv", 5), ("block_2.csv", 7)]
+
+
+def test_survey_csv_rejects_empty_cells(spark, scratch):
+    p = _write(scratch, "s.csv", "case_id,telfs,teage\na,1,\n")
+    assert "empty survey cell" in _fails(lambda: read_survey_csv(spark, p).collect())
+
+
+def test_posting_csv_keeps_tag_spaces(spark, scratch):
+    p = _write(scratch, "p.csv", "1,5,,,2, Java\n1,6,,,2,php \n")
+    got = {r["id"]: r["tag"] for r in read_posts_csv(spark, p).collect()}
+    assert got == {5: " Java", 6: "php "}
+
+
+def test_flight_csv_with_header(spark, scratch):
+    from quarry.functions.constants import FLIGHT_FIELDS
+    p = _write(scratch, "h.csv", ",".join(FLIGHT_FIELDS) + "\n" + _flight("AA", "9", "-3") + "\n")
+    got = parse_flights(read_flight_csv(spark, p, header=True)).collect()
+    assert [(r["carrier"], r["dest_airport_id"], r["arr_delay"]) for r in got] == [("AA", 9, -3.0)]
