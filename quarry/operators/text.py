@@ -114,20 +114,26 @@ def approx_top_words(texts: DataFrame, k: int = TOP_WORDS, counters: int = 2000)
     ``counters + 1``-th largest count is subtracted from all and non-positive ones are
     dropped.  The summaries are summed per word across tasks.  Every estimate is at most
     N / (counters + 1) below the true count, where N is the total number of words, and
-    at most ``counters`` rows per task are shuffled however large the vocabulary.
+    at most ``counters`` rows per task are shuffled however large the vocabulary.  Each
+    task folds its words in batch by batch, so its memory is bounded too.
     """
     import pandas as pd
 
+    def reduce(counts):
+        if len(counts) > counters:
+            cut = counts.nlargest(counters + 1).iloc[-1]
+            counts = counts[counts > cut] - cut
+        return counts
+
     def summarize(batches):
+        # Reduce after every Arrow batch: the task holds at most ``counters`` words plus
+        # one batch's words, and merge-and-reduce keeps the same error bound.
         counts = None
         for pdf in batches:
             vc = pdf["word"].value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
+            counts = reduce(vc if counts is None else counts.add(vc, fill_value=0))
         if counts is None or counts.empty:
             return
-        if len(counts) > counters:
-            cut = counts.nlargest(counters + 1).iloc[-1]
-            counts = counts[counts > cut] - cut
         yield pd.DataFrame({"word": counts.index.astype(str), "count": counts.to_numpy().astype("int64")})
 
     summaries = page_words(texts).select("word").mapInPandas(summarize, "word string, count long")
