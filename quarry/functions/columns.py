@@ -30,16 +30,6 @@ def blank_as_zero(c: Column | str, dtype: str, what: str) -> Column:
     return F.coalesce(strict_number(F.nullif(_col(c), F.lit("")), dtype, what), F.lit(0).cast(dtype))
 
 
-def strict_boolean(c: Column | str, what: str) -> Column:
-    """'TRUE' or 'FALSE' in any case; anything else fails the job."""
-    u = F.upper(_col(c))
-    return (
-        F.when(u == "TRUE", F.lit(True))
-        .when(u == "FALSE", F.lit(False))
-        .otherwise(F.raise_error(F.concat(F.lit(f"not a boolean in {what}: '"), F.coalesce(_col(c), F.lit("NULL")), F.lit("'"))))
-    )
-
-
 def nan_to_null(c: Column | str) -> Column:
     """Treat NaN as missing."""
     c = _col(c)
