@@ -87,6 +87,24 @@ def assign(df: DataFrame, centroids: Sequence[Centroid]) -> DataFrame:
              .withColumn("distance", F.col("_near.distance")).drop("_near")
 
 
+# Point-to-cluster tables up to this many rows are broadcast to the vectors.
+MAX_BROADCAST_POINTS = 1_000_000
+
+
+def assign_vectors(vectors: DataFrame, points: DataFrame, centroids: Sequence[Centroid]) -> DataFrame:
+    """Add ``cluster`` and ``distance`` to every vector by assigning each distinct point
+    once and joining the vectors to that table on ``(x, y)``.
+
+    The point table is bounded by languages x distinct scores and is broadcast after a
+    size check, so the per-centroid distance expression runs once per distinct point
+    rather than once per vector.
+    """
+    mapping = assign(points.select("x", "y"), centroids)
+    if mapping.limit(MAX_BROADCAST_POINTS + 1).count() <= MAX_BROADCAST_POINTS:
+        mapping = F.broadcast(mapping)
+    return vectors.join(mapping, ["x", "y"])
+
+
 def weighted_points(vectors: DataFrame) -> DataFrame:
     """Collapse vectors to distinct points with a multiplicity ``w``.
 

@@ -50,8 +50,9 @@ SELECT x, CAST(rank AS INTEGER) AS rank, question_id, y FROM ranked WHERE rank <
 
 def nearest_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector with its nearest seed centroid and the squared distance to it."""
-    vectors, _, seeds = _prepared(spark, data_dir)
-    return km.assign(vectors, seeds).select("question_id", "x", "y", F.col("cluster").cast("int"), "distance")
+    vectors, points, seeds = _prepared(spark, data_dir)
+    return km.assign_vectors(vectors, points, seeds).select(
+        "question_id", "x", "y", F.col("cluster").cast("int"), "distance")
 
 
 NEAREST_CENTROID_SQL = SAMPLE_PER_KEY_SQL.replace(
@@ -122,7 +123,7 @@ def approx_cluster_report(spark: SparkSession, data_dir: str) -> DataFrame:
     cluster size), for clusters with too many distinct scores for an exact median."""
     vectors, points, final = _final(spark, data_dir)
     exact = km.cluster_report(points, final).drop("median_score")
-    med = km.assign(vectors, final).groupBy("cluster").agg(
+    med = km.assign_vectors(vectors, points, final).groupBy("cluster").agg(
         F.percentile_approx("y", 0.5, 10000).cast("long").alias("median_score"))
     return exact.join(med, "cluster").select("cluster", "language", "percent", "size", "median_score")
 
@@ -156,8 +157,9 @@ def classic_seed_draw(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector with its final cluster and squared distance to that centroid, for
     looking at the questions behind a cluster."""
-    vectors, _, final = _final(spark, data_dir)
-    return km.assign(vectors, final).select("question_id", "x", "y", F.col("cluster").cast("int"), "distance")
+    vectors, points, final = _final(spark, data_dir)
+    return km.assign_vectors(vectors, points, final).select(
+        "question_id", "x", "y", F.col("cluster").cast("int"), "distance")
 
 
 # Integer k-means in SQL: a recursive query whose every step assigns the weighted points
