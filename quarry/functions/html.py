@@ -1,0 +1,91 @@
+"""Visible page text from a real HTML tokenizer, for markup that regular expressions
+get wrong (``>`` inside attribute values, unclosed tags, entities of every kind)."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Elements that start a new line of text: text on either side of them is separated by
+# a space.  Every other element is inline and joins the text around it.
+BLOCK_TAGS = (
+    "address", "article", "aside", "blockquote", "body", "br", "caption", "center", "col",
+    "colgroup", "dd", "details", "dir", "div", "dl", "dt", "fieldset", "figcaption", "figure",
+    "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "head", "header", "hgroup", "hr",
+    "html", "li", "main", "menu", "nav", "ol", "p", "pre", "section", "table", "tbody", "td",
+    "tfoot", "th", "thead", "title", "tr", "ul",
+)
+
+# Elements whose content is data, not text.
+DATA_TAGS = ("script", "style", "template", "noscript")
+
+
+def _make_extractor():
+    # Built inside a function so that the UDF ships it to the Python workers by value.
+    import re
+    from html import unescape
+    from html.parser import HTMLParser
+
+    blocks, data_tags = frozenset(BLOCK_TAGS), frozenset(DATA_TAGS)
+    spaces = re.compile(r"[ \t\n\r\f]+")
+
+    class Text(HTMLParser):
+        # Text is collected raw and decoded once at the end: the tokenizer may hand over
+        # a character reference in two pieces, and decoding the pieces would miss it.
+        def __init__(self):
+            super().__init__(convert_charrefs=False)
+            self.out, self.skip = [], 0
+
+        def _gap(self, tag):
+            if tag in blocks:
+                self.out.append(" ")
+
+        def handle_starttag(self, tag, attrs):
+            if tag in data_tags:
+                self.skip += 1
+            self._gap(tag)
+
+        def handle_startendtag(self, tag, attrs):
+            self._gap(tag)
+
+        def handle_endtag(self, tag):
+            if tag in data_tags and self.skip:
+                self.skip -= 1
+            self._gap(tag)
+
+        def handle_data(self, data):
+            if not self.skip:
+                self.out.append(data)
+
+        def handle_entityref(self, name):
+            if not self.skip:
+                self.out.append(f"&{name};")
+
+        def handle_charref(self, name):
+            if not self.skip:
+                self.out.append(f"&#{name};")
+
+    def extract(html):
+        if html is None:
+            return None
+        p = Text()
+        p.feed(html.lower())
+        p.close()
+        return spaces.sub(" ", unescape("".join(p.out))).strip()
+
+    return extract
+
+
+def parsed_visible_text(html: Column | str) -> Column:
+    """Lower-cased visible text of each HTML document, from an HTML tokenizer run per
+    Arrow batch.  NULL html gives NULL."""
+    import pandas as pd
+
+    extract = _make_extractor()
+
+    def texts(col):
+        return col.map(extract)
+
+    texts.__annotations__ = {"col": pd.Series, "return": pd.Series}
+    udf = F.pandas_udf(texts, "string")
+    return udf(F.col(html) if isinstance(html, str) else html)

@@ -1,0 +1,39 @@
+"""Tokenizer-based page text on markup that regular expressions get wrong."""
+
+import os
+
+import pytest
+
+from quarry.functions.html import parsed_visible_text
+from quarry.plans.text import page_text, parsed_page_text
+
+# Made-up markup for the test, written to trip simple tag-matching patterns.
+CASES = [
+    ('<p title="a>b">x</p>y', "x y"),
+    ("<div>one<br>two</div><p>three</p>", "one two three"),
+    ('<script>var s = "</p><p>hidden";</script><p>shown</p>', "shown"),
+    ("<style>p > b { x: 1 }</style>a<!-- <p>not text</p> -->b", "ab"),
+    ("a<img src='x.png'>b <span>c</span>d", "ab cd"),
+    ("&#65;&amp;lt; &quot;q&quot; &copy;", "A&lt; \"q\" ©"),  # decoded after lower-casing
+    ("<P>Upper</P>\t\n  <LI>Case</LI>", "upper case"),
+    ("", ""),
+    (None, None),
+]
+
+
+@pytest.fixture(scope="module")
+def texts(spark):
+    df = spark.createDataFrame([(i, h) for i, (h, _) in enumerate(CASES)], "id int, html string")
+    return {r["id"]: r["t"] for r in df.select("id", parsed_visible_text("html").alias("t")).collect()}
+
+
+@pytest.mark.parametrize("i", range(len(CASES)))
+def test_tricky_markup(texts, i):
+    assert texts[i] == CASES[i][1]
+
+
+def test_agrees_with_the_pattern_recipe_on_the_pages(spark, sf001, data_root):
+    for d in (sf001, os.path.join(data_root, "odd")):
+        a = {r["page_id"]: r["text"] for r in page_text(spark, d).collect()}
+        b = {r["page_id"]: r["text"] for r in parsed_page_text(spark, d).collect()}
+        assert a == b
