@@ -63,6 +63,7 @@ def test_posting_csv_reads_optional_fields(postings):
 
 
 def test_posting_csv_rejects_bad_numbers(spark, scratch):
+    # A deliberately corrupted line, made up for the test.
     p = _write(scratch, "bad.csv", "1,abc,,,0,Java\n")
     assert "not a number" in _fails(lambda: read_posts_csv(spark, p).collect())
 
@@ -221,6 +222,7 @@ def test_column_stats(pairs):
 
 
 def test_malformed_line_fails(spark):
+    # Deliberately corrupted comparison lines, made up for the test.
     lines = spark.createDataFrame([("f", 1, "1,2,1,?,1,?,1,1,1,1,1,MAYBE")], "source_file string, line_no int, line string")
     assert "malformed" in _fails(lambda: parse_match_lines(lines).collect())
     lines = spark.createDataFrame([("f", 1, "1,2,x,?,1,?,1,1,1,1,1,TRUE")], "source_file string, line_no int, line string")
@@ -259,6 +261,7 @@ def test_secondary_sort(spark, scratch):
 
 
 def test_flight_junk_fails(spark, scratch):
+    # A delay of "abc" is deliberately corrupted input, made up for the test.
     f = parse_flights(read_flight_csv(spark, _write(scratch, "bad.csv", _flight("AA", "9", "abc") + "\n")))
     assert "not a number" in _fails(lambda: f.collect())
 
@@ -295,6 +298,7 @@ def test_article_parse_and_ranking(spark, scratch):
 
 
 def test_article_without_separator_fails(spark):
+    # A deliberately broken dump line, made up for the test.
     lines = spark.createDataFrame([('"<page><title>x</title>no text</page>",',)], "line string")
     assert "separator" in _fails(lambda: parse_articles(lines).collect())
 
@@ -328,6 +332,7 @@ def test_match_folder_reader(spark, scratch):
 
 
 def test_survey_csv_rejects_empty_cells(spark, scratch):
+    # A deliberately incomplete survey row, made up for the test.
     p = _write(scratch, "s.csv", "case_id,telfs,teage\na,1,\n")
     assert "empty survey cell" in _fails(lambda: read_survey_csv(spark, p).collect())
 

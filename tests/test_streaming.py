@@ -128,6 +128,7 @@ def test_page_words_restart(spark, sf0001, scratch, con):
 
 
 def test_malformed_line_fails_stream(spark, scratch):
+    # A deliberately corrupted comparison line, made up for the test.
     src = os.path.join(scratch, "lines")
     spark.createDataFrame([("f", 1, "1,2,oops")], "source_file string, line_no int, line string") \
          .coalesce(1).write.parquet(src)
