@@ -132,8 +132,8 @@ def _search_index(items: tuple, window: int, counts: bytes) -> WindowIndex:
     return index
 
 
-def _search_block(docs: DataFrame, items: tuple, window: int) -> DataFrame:
-    """``(doc_id, n_words, spans, item_ids)`` of all ``docs`` for some benchmark items."""
+def _search_block(docs: DataFrame, items: tuple, window: int) -> F.Column:
+    """A column for ``docs`` with ``n_words``, ``spans`` and ``item_ids`` for some items."""
     context = docs.sparkSession.sparkContext
     block = context.broadcast(items)
 
@@ -166,62 +166,71 @@ def _search_block(docs: DataFrame, items: tuple, window: int) -> DataFrame:
             [pa.array(n, pa.int64()), pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
              pa.array(ids, pa.list_(pa.string()))], ["n_words", "spans", "item_ids"])
 
-    return docs.select("doc_id", "text", search("text").alias("found")).select("doc_id", "text", "found.*")
+    return search("text")
+
+
+def _blocks(benchmark: DataFrame, window: int, block_words: int) -> list[tuple]:
+    """The benchmark's items in blocks of about ``block_words`` words, at least one."""
+    blocks, size = [[]], 0
+    for row in benchmark.select("item_id", "text").toLocalIterator():
+        text = (row.text or "").encode()
+        more = window * len(words_of(text))
+        if blocks[-1] and size + more > block_words:
+            blocks.append([])
+            size = 0
+        blocks[-1].append((row.item_id, text))
+        size += more
+    return [tuple(b) for b in blocks]
 
 
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 13,
-                      block_words: int = BLOCK_WORDS) -> DataFrame:
-    """Benchmark passages in every text of ``docs (doc_id, text)``.
+                      block_words: int = BLOCK_WORDS) -> F.Column:
+    """A column for ``docs (doc_id, text)`` with the benchmark passages in each text.
 
-    Items come from ``benchmark (item_id, text)``.  Returns for each document ``doc_id``,
-    ``n_words``, ``spans`` (from which word up to which other word it repeats windows of
-    items, joined where they overlap) and ``item_ids``, the sorted items, as strings, with
-    a window that occurs.
+    Items come from ``benchmark (item_id, text)``.  The column is a struct of ``n_words``;
+    ``spans``, from which word up to which other word the text repeats windows of items,
+    joined where they overlap; and ``item_ids``, the sorted items, as strings, with a
+    window that occurs.
 
     The join is prefix-filtered: a first pass over all documents counts the benchmark's
     shingles, and each window is then looked up by its rarest shingle alone, tested for
     fitting between the document's ends, and compared word by word.  Only the benchmark is
-    sent to the tasks.  It is cut into blocks of about ``block_words`` words, with one
-    pass over the documents for each, so its size is bounded whatever the benchmark.
+    sent to the tasks, in blocks of about ``block_words`` words that are counted and
+    searched for one after the other, so no task holds more than that in one piece.
 
     A null text has no words.  Items without words find nothing; those with a null
-    ``item_id`` mark words but are not listed.  Repeated items count once, repeated
-    documents each give a row.  Other columns are ignored."""
-    blocks, size = [[]], 0
-    for row in benchmark.select("item_id", "text").toLocalIterator():
-        text = (row.text or "").encode()
-        size += window * len(words_of(text))
-        if size > block_words and blocks[-1]:
-            blocks.append([])
-            size = window * len(words_of(text))
-        blocks[-1].append((row.item_id, text))
-    found = [_search_block(docs, tuple(b), window) for b in blocks]
-    if len(found) == 1:
-        return found[0].drop("text")
-    # The same id and text give the same row of each block; copies of a row are counted.
-    every = found[0]
-    for more in found[1:]:
-        every = every.unionByName(more)
-    joined = every.groupBy("doc_id", F.xxhash64("text").alias("text_hash"), "n_words").agg(
-        (F.count(F.lit(1)) / len(blocks)).cast("int").alias("copies"),
-        F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"))
-    span = "named_struct('start', {0}.start, 'end', {0}.end)"
-    merged = F.expr(
-        "aggregate(spans, cast(array() as array<struct<start:int,end:int>>), (done, s) -> "
-        "CASE WHEN size(done) > 0 AND element_at(done, -1).end >= s.start THEN "
-        "concat(slice(done, 1, size(done) - 1), array(named_struct('start', element_at(done, -1).start, "
-        "'end', greatest(element_at(done, -1).end, s.end)))) "
-        f"ELSE concat(done, array({span.format('s')})) END)")
-    return joined.select("doc_id", "n_words", merged.alias("spans"), "item_ids",
-                         F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).drop("copy")
-
-
-def covered_words() -> F.Column:
-    """How many words the column ``spans`` covers."""
-    return F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
-
-
-def contaminated(one_in: int = 20) -> F.Column:
-    """True where ``spans`` cover at least one word, and one word in ``one_in`` or more."""
-    return (covered_words() > 0) & (covered_words() * one_in >= F.col("n_words"))
+    ``item_id`` mark words but are not listed.  Repeated items count once."""
+    first, *more = [_search_block(docs, b, window) for b in _blocks(benchmark, window, block_words)]
+    if not more:
+        return first
+
+    @F.arrow_udf("n_words:long, spans:array<struct<start:int,end:int>>, item_ids:array<string>")
+    def joined(*found: pa.Array) -> pa.Array:
+        out = []
+        for parts in zip(*(f.to_pylist() for f in found)):
+            spans: list[dict] = []
+            for s in sorted((s for p in parts for s in p["spans"]), key=lambda s: s["start"]):
+                if spans and s["start"] <= spans[-1]["end"]:
+                    spans[-1]["end"] = max(spans[-1]["end"], s["end"])
+                else:
+                    spans.append(s)
+            out.append({"n_words": parts[0]["n_words"], "spans": spans,
+                        "item_ids": sorted({i for p in parts for i in p["item_ids"]})})
+        return pa.array(out, found[0].type)
+
+    return joined(first, *more)
+
+
+def covered_words(found: F.Column) -> F.Column:
+    """How many words the spans in a column of :func:`benchmark_overlap` cover."""
+    return F.aggregate(found["spans"], F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+
+
+def contaminated(found: F.Column, one_in: int = 20) -> F.Column:
+    """True where spans cover at least one word, and one word in ``one_in`` or more."""
+    return (covered_words(found) > 0) & (covered_words(found) * one_in >= found["n_words"])
+
+
+def drop_contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that are not contaminated, with all their columns."""
+    return docs.where(~contaminated(benchmark_overlap(docs, benchmark)))

@@ -15,7 +15,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, decontamination, quality_rules, simhash, token_files
+from quarry.llm import (bpe, decontamination, html_text, language_id, quality_classifier, quality_rules, simhash,
+                        token_files, toxicity, url_filter)
 from quarry.session import new_output_dir, table_path
 
 
@@ -49,11 +50,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats passages of benchmark items, and of which."""
-    found = decontamination.benchmark_overlap(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
-    return found.select("doc_id", "n_words", decontamination.covered_words().alias("n_hit"),
-                        F.size("item_ids").cast("long").alias("n_items"),
-                        F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"),
-                        decontamination.contaminated().alias("contaminated"))
+    docs = _table(spark, data_dir, "documents")
+    rows = docs.select("doc_id", decontamination.benchmark_overlap(docs, _table(spark, data_dir, "benchmark")).alias("found"))
+    found = F.col("found")
+    return rows.select("doc_id", found["n_words"].alias("n_words"), decontamination.covered_words(found).alias("n_hit"),
+                       F.size(found["item_ids"]).cast("long").alias("n_items"),
+                       F.sha2(F.concat_ws(",", found["item_ids"]), 256).alias("items_sha256"),
+                       decontamination.contaminated(found).alias("contaminated"))
 
 
 def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,3 +67,58 @@ def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = token_files.read_token_files(spark, folder)
     digests = rows.select("file", "row", "doc_id", "n_tokens", token_files.checksum("ids").alias("ids_crc32"))
     return token_files.with_starts(digests).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+# Which URLs to allow or block: host, with its subdomains, and what the path starts with.
+URL_RULES = """
+SELECT * FROM VALUES
+    ('com', '/', 'allow'),
+    ('example.com', '/en/', 'block'),
+    ('www.example.com', '/en/', 'allow'),
+    ('net', '/es/', 'block'),
+    ('net', '/fr/', 'block')
+AS rules(host, path, verdict)
+"""
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule."""
+    return url_filter.judge_urls(_table(spark, data_dir, "pages"), spark.sql(URL_RULES))
+
+
+def page_layout_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visible text of each page, with its blocks, lists and tables laid out."""
+    return html_text.page_texts(_table(spark, data_dir, "pages"))
+
+
+def _remainder(n: int) -> F.Column:
+    """A fixed fold for each document, from a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language.  A third of the documents is held out from learning."""
+    docs = _table(spark, data_dir, "documents")
+    found = language_id.identify_languages(docs, docs.where(_remainder(3) != 1), _tokenizer("byte_bpe_multi_50k.tiktoken"))
+    return found.select("doc_id", F.coalesce(_remainder(3) == 1, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic.  A fifth of the documents is held out
+    from learning."""
+    scores = toxicity.score_documents(_table(spark, data_dir, "documents"),
+                                      _table(spark, data_dir, "labels").where(_remainder(5) != 0))
+    return scores.select("doc_id", F.coalesce(_remainder(5) == 0, F.lit(False)).alias("held_out"), "score",
+                         F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"))
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected quality and whether it is good enough to keep.
+
+    Grades are 0 for low quality, 1 for good but toxic and 2 for good documents.  A fifth of
+    the documents is held out from learning."""
+    labels = _table(spark, data_dir, "labels").where(_remainder(5) != 0)
+    graded = quality_classifier.grade_documents(_table(spark, data_dir, "documents"), labels.select(
+        "doc_id", (F.col("quality") * (2 - F.col("toxic"))).alias("grade")))
+    return graded.select("doc_id", F.coalesce(_remainder(5) == 0, F.lit(False)).alias("held_out"), "expected_grade",
+                         "tail_probability", (F.col("tail_probability") >= 0.5).alias("kept"))

@@ -1,10 +1,14 @@
-"""Helpers shared by the text operators: Arrow columns as bytes and memory of words met."""
+"""Helpers shared by the text operators: Arrow columns as bytes, memory of words met, and
+samples of labelled texts."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable
+from collections.abc import Callable, Hashable, Iterator
 
+import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Entries in one generation of a Memo; a Python worker keeps two at most.
 MEMO_SIZE = 200_000
@@ -32,3 +36,53 @@ class Memo(dict):
 def utf8(texts: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of every text; null gives no bytes."""
     return [t or b"" for t in texts.cast(pa.binary()).to_pylist()]
+
+
+class WordRows(dict):
+    """Packed rows of figures for words, worked out for many new words at once.
+
+    ``compute(words)`` gives the rows of new words.  Rows are remembered as in a
+    :class:`Memo`, with one generation."""
+
+    def __init__(self, compute: Callable[[list], np.ndarray], size: int = 2 * MEMO_SIZE):
+        super().__init__()
+        self.compute, self.size = compute, size
+
+    def of(self, documents: list[list], group_words: int = 50_000) -> Iterator[np.ndarray]:
+        """One array of rows for each list of words."""
+        lo = 0
+        while lo < len(documents):
+            hi, n = lo, 0
+            while hi < len(documents) and (hi == lo or n + len(documents[hi]) <= group_words):
+                n += len(documents[hi])
+                hi += 1
+            new = set().union(*documents[lo:hi]).difference(self)
+            if len(self) + len(new) > self.size:
+                self.clear()
+                new = set().union(*documents[lo:hi])
+            if new:
+                words = sorted(new)
+                rows = self.compute(words)
+                self.shape, self.dtype = rows.shape[1:], rows.dtype
+                self.update(zip(words, map(bytes, np.ascontiguousarray(rows))))
+            for words in documents[lo:hi]:
+                packed = b"".join(map(self.__getitem__, words))
+                yield np.frombuffer(packed, self.dtype).reshape(-1, *self.shape) if words else self.empty()
+            lo = hi
+
+    def empty(self) -> np.ndarray:
+        return self.compute([])
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, max_docs: int, max_chars: int) -> list:
+    """``(text, ...)`` of at most ``max_docs`` rows of ``docs`` that ``labels (doc_id, ...)``
+    covers: a bounded sample to fit a model on.
+
+    The documents are chosen by a hash of their id, among those of up to ``max_chars``
+    characters, and are the same ones in every run."""
+    ids = labels.where(F.col("doc_id").isNotNull()).dropDuplicates(["doc_id"])
+    lengths = docs.select("doc_id").where((F.length("text") <= max_chars) & (F.length("text") > 0))
+    chosen = (ids.join(lengths, "doc_id", "left_semi")
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs))
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "text")
+    return rows.drop("doc_id").collect()
