@@ -43,16 +43,27 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
     return ranks.view("<u4").ravel()
 
 
+# A word of ASCII letters and the signs after it, between which no token can reach.
+WORD_AND_SIGNS = re.compile(r"([A-Za-z]+)([^\w\s<']+)")
+
+
 class _Encoder:
     """Whole texts by a tokenizer that treats what stands between spaces on its own."""
 
     def __init__(self, model: str):
-        tokenizer = Tokenizer.from_str(model)
-        tokenizer.no_truncation(), tokenizer.no_padding()
-        self.stretch_ids = Memo(lambda s: np.array(tokenizer.encode(s, add_special_tokens=False).ids, "<i4").tobytes())
+        self.tokenizer = Tokenizer.from_str(model)
+        self.tokenizer.no_truncation(), self.tokenizer.no_padding()
+        self.word_ids, self.stretch_ids = Memo(self._ids), Memo(self._parts)
+
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<i4").tobytes()
+
+    def _parts(self, stretch: str) -> bytes:
+        split = WORD_AND_SIGNS.fullmatch(stretch)
+        return b"".join(map(self.word_ids.__getitem__, split.groups() if split else [stretch]))
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.stretch_ids.__getitem__, re.split("[ \n]+", text)))
+        return b"".join(map(self.stretch_ids.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 @lru_cache(maxsize=1)
