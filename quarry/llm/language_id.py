@@ -29,6 +29,12 @@ LONGEST = 16            # bytes; longer pieces are left out of the vocabulary
 CUT = 48                # letters; longer words are scored in parts of this length
 
 
+def letter_runs(text: str) -> list[str]:
+    """The words of a text, lower-cased: all that stands between characters of other kinds."""
+    text = text.lower()
+    return [text] if text.isalpha() else "".join(c if c.isalpha() else " " for c in text).split()
+
+
 def read_pieces(path: str) -> list[bytes]:
     """The pieces of a rank file (a piece in base 64 and its rank on each line), and all
     single bytes, so that every word can be cut."""
@@ -108,21 +114,14 @@ class UnigramModel:
             one.p[:, 0] = used / used.sum()
         return one.p[:, 0]
 
-    def rows(self, tokens: list[str]) -> np.ndarray:
-        """For each token, between white space, the log-probability of its words in every
-        language and the number of its letters."""
-        words, owner = [], []
-        for k, token in enumerate(tokens):
-            for word in "".join(c if c.isalpha() else " " for c in token.lower()).split():
-                parts = [word[i:i + CUT] for i in range(0, len(word), CUT)]
-                words += parts
-                owner += [k] * len(parts)
-        out = np.zeros((len(tokens), len(self.languages) + 1), np.float32)
+    def word_rows(self, words: list[str]) -> np.ndarray:
+        """The log-probability of each word in every language, and the number of its letters."""
+        out = np.zeros((len(words), len(self.languages) + 1), np.float32)
         for lo in range(0, len(words), 2000):
             part = words[lo:lo + 2000]
             arcs, sizes, longest = self.arcs(part)
             total = self.forward(arcs, len(part), longest)[np.arange(len(part)), sizes]
-            np.add.at(out, owner[lo:lo + 2000], np.insert(np.log(total), total.shape[1], [*map(len, part)], axis=1))
+            out[lo:lo + 2000] = np.insert(np.log(total), total.shape[1], [*map(len, part)], axis=1)
         return out
 
     def best(self, rows: np.ndarray) -> tuple[str, float]:
@@ -140,17 +139,36 @@ def fit(texts: list[str], languages: list[str], pieces: list[bytes]) -> UnigramM
     model = UnigramModel(pieces, sorted(set(languages)))
     for k, language in enumerate(model.languages):
         seen = Counter(w[:CUT] for t, l in zip(texts, languages) if l == language
-                       for w in "".join(c if c.isalpha() else " " for c in t.lower()).split())
+                       for w in letter_runs(t))
         words = sorted(seen, key=lambda w: (-seen[w], w))[:MAX_WORDS]
         if words:
             model.p[:, k] = model.fit(k, words, np.array([seen[w] for w in words], float))
     return model
 
 
+class TokenRows(WordRows):
+    """For tokens between white space, the sums of the figures of the words in them."""
+
+    def __init__(self, model: UnigramModel):
+        self.words, self.width = WordRows(model.word_rows), len(model.languages) + 1
+        super().__init__(self.sums)
+
+    def sums(self, tokens: list[str]) -> np.ndarray:
+        words, owner = [], []
+        for k, token in enumerate(tokens):
+            for word in letter_runs(token):
+                parts = [word[i:i + CUT] for i in range(0, len(word), CUT)]
+                words += parts
+                owner += [k] * len(parts)
+        out = np.zeros((len(tokens), self.width), np.float32)
+        np.add.at(out, np.array(owner, np.int64), next(self.words.of([words])))
+        return out
+
+
 @lru_cache(maxsize=1)
-def _scorer(model: bytes) -> tuple[UnigramModel, WordRows]:
+def _scorer(model: bytes) -> tuple[UnigramModel, TokenRows]:
     own = pickle.loads(model)
-    return own, WordRows(own.rows)
+    return own, TokenRows(own)
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame, vocabulary_path: str,

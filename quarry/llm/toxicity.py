@@ -44,11 +44,15 @@ def words_of(text: str) -> list[str]:
     return (SPACED.sub(lambda m: m[0][::2], text) if SPACED.search(text) else text).split()
 
 
+def letters_of(word: str) -> str:
+    return word if word.isalnum() else "".join(filter(str.isalnum, word))
+
+
 def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The gapped subsequences of every word: owner, code and weight of each.  Only letters
     and digits count, with a mark at either end of the word.  Weights are scaled to a
     length of about 1 for each word."""
-    bare = ["".join(filter(str.isalnum, w)) for w in words]
+    bare = [*map(letters_of, words)]
     pad = " " * SPAN
     text = "".join(f"\x01{w}\x02{pad}" for w in bare)
     line = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int32)
@@ -141,7 +145,7 @@ def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
     learn = np.arange(len(labels)) % 3 > 0
     seen = [Counter(), Counter()]
     for i in np.flatnonzero(learn):
-        seen[int(labels[i])].update({"".join(filter(str.isalnum, w)) for w in documents[i]} - {""})
+        seen[int(labels[i])].update({*map(letters_of, documents[i])} - {""})
     rate = labels[learn].sum() / max(1, (1 - labels[learn]).sum())
     excess = sorted(seen[1], key=lambda w: (2 * rate * seen[0][w] - seen[1][w], w))[:2 * LANDMARKS // 3]
     marks = list(dict.fromkeys(excess + sorted(seen[0], key=lambda w: (-seen[0][w], w))[:LANDMARKS // 3]))
@@ -174,7 +178,8 @@ def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
 @lru_cache(maxsize=1)
 def _scorer(model: bytes) -> tuple[ToxicityModel, WordRows]:
     own = pickle.loads(model)
-    return own, WordRows(own.margins)
+    bare = WordRows(own.margins)
+    return own, WordRows(lambda words: next(bare.of([[*map(letters_of, words)]])))
 
 
 def toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_DOCS) -> F.Column:
