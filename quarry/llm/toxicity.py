@@ -28,7 +28,7 @@ PENALTY = 1.0
 # What a document's figures count for where few labels tell: one clear insult in a short
 # text makes it toxic, one chance likeness among thousands of words does not.
 PRIOR = np.array([3.0, 4.0, 3.0, -12.0])
-HARMLESS = -0.5         # margins below count as this
+HARMLESS = 0.0          # margins below count as this
 MAX_DOCS = 6000         # labelled documents to learn from
 MAX_CHARS = 20_000      # and how long they may be
 MAX_WORDS = 60_000      # distinct words to train on, the most frequent ones
@@ -164,7 +164,7 @@ def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
             for i in range(2, len(w) - 1)]
     x = np.concatenate([x, x, np.insert(model.likeness([w for w, _ in bent]) @ nystrom, nystrom.shape[1], 1, axis=1)])
     y = np.append(y, np.ones(len(bent)))
-    counts = np.append(counts, [n / 10 for _, n in bent])
+    counts = np.append(counts, [n / 4 for _, n in bent])
     theta = _newton(x[counts > 0], y[counts > 0], counts[counts > 0], True,
                     np.append(np.full(x.shape[1] - 1, PENALTY), 1e-6), np.zeros(x.shape[1]))
     model.theta = np.append(nystrom @ theta[:-1], theta[-1])
