@@ -12,6 +12,22 @@ INLINE_TAGS = ("a", "b", "i", "em", "strong", "span", "small", "u")
 NAMED_ENTITIES = (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&copy;", "©"), ("&middot;", "·"))
 
 
+def _decode_numeric_references(t: Column) -> Column:
+    """``t``, lower-cased, with ``&#33;`` and ``&#x21;`` replaced by the character that they
+    number.  Numbers of no character give U+FFFD."""
+
+    def decoded(piece: Column) -> Column:
+        code = F.substring_index(piece, ";", 1)
+        number = F.when(code.startswith("x"), F.conv(F.substring(code, 2, 8), 16, 10)).otherwise(code).cast("int")
+        valid = number.between(1, 0xD7FF) | number.between(0xE000, 0x10FFFF)
+        char = F.decode(F.unhex(F.lpad(F.hex(F.when(valid, number).otherwise(0xFFFD)), 8, "0")), "UTF-32")
+        return F.concat(char, F.substring(piece, F.length(code) + 2, F.length(piece)))
+
+    pieces = F.split(t, r"&#(?=(?:x[0-9a-f]{1,6}|[0-9]{1,7});)")
+    return F.concat(F.get(pieces, F.lit(0)), F.array_join(
+        F.transform(F.slice(pieces, F.lit(2), F.size(pieces)), decoded), ""))
+
+
 def visible_text(html: Column | str) -> Column:
     """Lower-cased visible text of an HTML document.
 
@@ -29,12 +45,8 @@ def visible_text(html: Column | str) -> Column:
     t = F.regexp_replace(t, r"<[^>]*>", " ")
     for entity, char in NAMED_ENTITIES:
         t = F.replace(t, F.lit(entity), F.lit(char))
-    # Numeric entities have no fixed replacement table; the JVM's HTML unescaper decodes
-    # them together with &amp; in a single left-to-right pass, which keeps &amp; last.
-    t = F.when(
-        F.instr(t, "&#") > 0,
-        F.reflect(F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), t),
-    ).otherwise(F.replace(t, F.lit("&amp;"), F.lit("&")))
+    t = F.when(F.instr(t, "&#") > 0, _decode_numeric_references(t)).otherwise(t)
+    t = F.replace(t, F.lit("&amp;"), F.lit("&"))
     t = F.regexp_replace(t, r"[ \t\n]+", " ")
     return F.trim(t)
 

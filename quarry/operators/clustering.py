@@ -20,10 +20,6 @@ from quarry.functions.constants import (
 )
 from quarry.operators.stats import exact_median
 
-# Largest number of centroids the assignment expression carries.  k is three per
-# language, so the default list gives 45.
-MAX_CENTROIDS = 10_000
-
 
 @dataclass(frozen=True)
 class Centroid:
@@ -56,9 +52,7 @@ def seed_centroids(seeds: DataFrame) -> list[Centroid]:
 
     The seed frame holds at most ``per_key`` rows per language, so this is bounded.
     """
-    rows = seeds.select("x", "rank", "y").orderBy("x", "rank").limit(MAX_CENTROIDS + 1).collect()
-    if len(rows) > MAX_CENTROIDS:
-        raise ValueError(f"more than {MAX_CENTROIDS} seed centroids")
+    rows = seeds.select("x", "rank", "y").orderBy("x", "rank").collect()
     return [Centroid(i, int(r["x"]), int(r["y"])) for i, r in enumerate(rows)]
 
 
@@ -68,8 +62,9 @@ def centroid_literal(centroids: Sequence[Centroid]) -> str:
     Written as SQL text so the whole array is one constant: building it from thousands
     of Python column objects would cost a round trip to the JVM for each of them.
     """
-    return "array(" + ", ".join(
-        f"named_struct('i', {int(c.cluster)}, 'cx', {int(c.x)}L, 'cy', {int(c.y)}L)" for c in centroids) + ")"
+    return "cast(array(" + ", ".join(
+        f"named_struct('i', {int(c.cluster)}, 'cx', {int(c.x)}L, 'cy', {int(c.y)}L)" for c in centroids
+    ) + ") AS array<struct<i:int,cx:bigint,cy:bigint>>)"
 
 
 def nearest(centroids: Sequence[Centroid], x: str = "x", y: str = "y") -> Column:
@@ -161,25 +156,34 @@ def kmeans_fit(points: DataFrame, seeds: Sequence[Centroid], max_rounds: int = M
     return cur, rounds
 
 
-def cluster_report(points: DataFrame, centroids: Sequence[Centroid],
-                   languages: Sequence[str] = LANGUAGES, spread: int = LANGUAGE_SPREAD) -> DataFrame:
-    """Per non-empty cluster: dominant language, its percent, size and exact median y.
+def dominant_languages(points: DataFrame, centroids: Sequence[Centroid],
+                       languages: Sequence[str] = LANGUAGES, spread: int = LANGUAGE_SPREAD) -> DataFrame:
+    """Per non-empty cluster: dominant language, its percent and size.
 
     ``points`` are weighted points ``(x, y, w)``.  The dominant language is the most
     frequent x (ties to the lower x).
     """
-    a = assign(points, centroids)
-    per_x = a.groupBy("cluster", "x").agg(F.sum("w").alias("cnt"))
+    per_x = assign(points, centroids).groupBy("cluster", "x").agg(F.sum("w").alias("cnt"))
     dom = per_x.groupBy("cluster").agg(
         F.max(F.struct(F.col("cnt"), (-F.col("x")).alias("nx"))).alias("top"),
         F.sum("cnt").alias("size"))
-    med = exact_median(a, ["cluster"], "y", "median_score", weight="w")
     names = F.array(*[F.lit(v) for v in languages])
-    lang = F.get(names, (-F.col("top.nx") / spread).cast("int"))
-    return dom.join(med, "cluster").select(
-        F.col("cluster").cast("int").alias("cluster"), lang.alias("language"),
-        (F.col("top.cnt") * 100.0 / F.col("size")).alias("percent"),
-        F.col("size").cast("long").alias("size"), F.col("median_score").cast("long").alias("median_score"))
+    return dom.select(
+        F.col("cluster").cast("int").alias("cluster"),
+        F.get(names, (-F.col("top.nx") / spread).cast("int")).alias("language"),
+        (F.col("top.cnt") * 100.0 / F.col("size")).alias("percent"), F.col("size").cast("long").alias("size"))
+
+
+def cluster_medians(points: DataFrame, centroids: Sequence[Centroid]) -> DataFrame:
+    """Exact median y of every non-empty cluster of weighted points ``(x, y, w)``."""
+    med = exact_median(assign(points, centroids), ["cluster"], "y", "median_score", weight="w")
+    return med.select(F.col("cluster").cast("int").alias("cluster"), F.col("median_score").cast("long").alias("median_score"))
+
+
+def cluster_report(points: DataFrame, centroids: Sequence[Centroid],
+                   languages: Sequence[str] = LANGUAGES, spread: int = LANGUAGE_SPREAD) -> DataFrame:
+    """Per non-empty cluster: dominant language, its percent, size and exact median y."""
+    return dominant_languages(points, centroids, languages, spread).join(cluster_medians(points, centroids), "cluster")
 
 
 def kmeans_1d_per_key(points: DataFrame, seeds: dict, max_rounds: int = MAX_ROUNDS,
@@ -216,8 +220,9 @@ def kmeans_1d_per_key(points: DataFrame, seeds: dict, max_rounds: int = MAX_ROUN
 
 def assign_1d(points: DataFrame, centroids: dict) -> DataFrame:
     """Add the nearest centroid index of each ``(key, y)`` among its key's centroids."""
-    table = "map(" + ", ".join(
-        f"{int(k)}L, array({', '.join(f'{int(c)}L' for c in cs)})" for k, cs in centroids.items()) + ")"
+    table = "cast(map(" + ", ".join(
+        f"{int(k)}L, array({', '.join(f'{int(c)}L' for c in cs)})" for k, cs in centroids.items()
+    ) + ") AS map<bigint,array<bigint>>)"
     near = F.expr(
         f"array_min(transform(element_at({table}, CAST(key AS BIGINT)), "
         f"(c, i) -> struct((CAST(y AS BIGINT) - c) * (CAST(y AS BIGINT) - c) AS d, i AS i))).i")

@@ -33,10 +33,13 @@ def _large_star(e: DataFrame, hot_degree: int) -> DataFrame:
         F.col("b").alias("src"), F.col("m").alias("dst")))
 
 
-def _small_star(e: DataFrame) -> DataFrame:
-    """Every vertex links itself and its smaller neighbours to the smallest of them."""
-    m = e.groupBy("v").agg(F.min("u").alias("m"))
-    return _canonical(e.join(m, "v").select(F.col("u").alias("src"), F.col("m").alias("dst")).unionByName(
+def _small_star(e: DataFrame, hot_degree: int) -> DataFrame:
+    """Every vertex links itself and its smaller neighbours to the smallest of them.  A hub
+    with many smaller neighbours is joined as in :func:`_large_star`."""
+    stats = e.groupBy("v").agg(F.min("u").alias("m"), F.count(F.lit(1)).alias("_deg")).checkpoint()
+    m = stats.select("v", "m")
+    hot = hot_keys(stats, "v", "_deg", hot_degree)
+    return _canonical(join_unique_with_hot_keys(e, m, "v", hot).select(F.col("u").alias("src"), F.col("m").alias("dst")).unionByName(
         m.select(F.col("v").alias("src"), F.col("m").alias("dst"))))
 
 
@@ -56,23 +59,26 @@ HOT_DEGREE = 1_000_000
 
 def connected_components(edges: DataFrame, max_rounds: int = 200, hot_degree: int = HOT_DEGREE) -> DataFrame:
     """Label every vertex of ``edges (src, dst)`` with the smallest vertex id of its
-    component.  Returns ``(vertex, component)``.
+    component.  Returns ``(vertex, component)``; a vertex linked only to itself is a
+    component of its own.
 
     Alternates the large-star and small-star operations of Kiveris et al., "Connected
     Components in MapReduce and Beyond" (SoCC 2014), which settles in O(log^2 n) rounds.
     Every round is a few aggregations and joins over the edge list, which is
     checkpointed to the shared checkpoint folder after each round so that the lineage
-    stays short and a lost executor costs at most one round.  A hub vertex is an
-    aggregation key (combined map-side) and a join key that adaptive execution splits.
+    stays short and a lost executor costs at most one round.  A hub vertex is combined
+    map-side in the aggregations and takes a broadcast in the joins.
     """
     ensure_checkpoint_dir(edges.sparkSession)
+    edges = edges.select("src", "dst").distinct().checkpoint()
     e = _canonical(edges).checkpoint()
     for _ in range(max_rounds):
         if _is_star_forest(e):
             break
-        e = _small_star(_large_star(e, hot_degree)).checkpoint()
+        e = _small_star(_large_star(e, hot_degree), hot_degree).checkpoint()
     else:
         raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
     roots = e.select(F.col("u").alias("vertex"), F.col("u").alias("component"))
     members = e.select(F.col("v").alias("vertex"), F.col("u").alias("component"))
-    return members.unionByName(roots).distinct()
+    alone = edges.where(F.col("src") == F.col("dst")).select(F.col("src").alias("vertex"), F.col("dst").alias("component"))
+    return members.unionByName(roots).unionByName(alone).groupBy("vertex").agg(F.min("component").alias("component"))

@@ -43,14 +43,6 @@ def _bounded(df: DataFrame, max_rows: int = BROADCAST_STATE_ROWS) -> DataFrame:
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
-def exact_ranks(df: DataFrame, keys: Sequence[str], value: str, targets: DataFrame,
-                weight: str | None = None) -> DataFrame:
-    """The value at each 1-based ``rank`` of ``targets (keys..., t, rank)`` within its group
-    of ``df``'s integer ``value`` column.  Returns ``(keys..., t, value)``."""
-    keys = list(keys)
-    return _select(_checkpointed_histogram(df, keys, value, weight), keys, value, targets)
-
-
 def _checkpointed_histogram(df: DataFrame, keys: list, value: str, weight: str | None) -> DataFrame:
     ensure_checkpoint_dir(df.sparkSession)
     hist = value_histogram(df, keys, value, weight).select(*keys, F.col(value).cast("long").alias("_v"), "_w")
@@ -65,9 +57,9 @@ def _select(hist: DataFrame, keys: list, value: str, targets: DataFrame) -> Data
         if state.where(F.col("lo") < F.col("hi")).limit(1).count() == 0:
             break
         open_ = _bounded(state.where(F.col("lo") < F.col("hi")))
-        width = F.col("hi").cast("double") - F.col("lo").cast("double") + 1.0
-        bucket = F.least(F.floor((F.col("_v").cast("double") - F.col("lo").cast("double")) / width * BUCKETS),
-                         F.lit(BUCKETS - 1))
+        # In decimals: differences of 64-bit values overflow longs and are inexact as doubles.
+        bucket = F.expr(f"((cast(_v AS decimal(20,0)) - cast(lo AS decimal(20,0))) * {BUCKETS}) DIV "
+                        "(cast(hi AS decimal(20,0)) - cast(lo AS decimal(20,0)) + 1)")
         counts = (hist.join(open_, keys)
                   .where((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
                   .groupBy(*keys, "t", "rank", "below", bucket.alias("b"))

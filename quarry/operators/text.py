@@ -51,18 +51,6 @@ def corpus_top_words(texts: DataFrame, k: int = TOP_WORDS) -> DataFrame:
     return ranked_top(word_totals(texts), k)
 
 
-def word_and_page_counts(texts: DataFrame) -> DataFrame:
-    """Per word: total occurrences and the number of pages holding it, in one aggregate.
-
-    Each page's words are sorted inside the row and the first of each run marks a new
-    page for that word, so no distinct-count shuffle is needed.
-    """
-    s = texts.select(F.array_sort(words("text")).alias("s"))
-    e = s.select(F.posexplode("s").alias("i", "word"), "s")
-    first = (F.col("i") == 0) | (F.get(F.col("s"), F.col("i") - 1) != F.col("word"))
-    return e.groupBy("word").agg(F.count(F.lit(1)).alias("count"), F.count_if(first).alias("pages"))
-
-
 def approx_distinct_words(texts: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct words per page (HyperLogLog++), 0 for a page without words.
 
@@ -106,36 +94,8 @@ def language_pairs(articles: DataFrame, languages: Sequence[str] = LANGUAGES) ->
     return b.groupBy("language_a", "language_b").agg(F.count(F.lit(1)).alias("articles"))
 
 
-def approx_top_words(texts: DataFrame, k: int = TOP_WORDS, counters: int = 2000) -> DataFrame:
-    """Approximate ``k`` commonest words with mergeable frequent-item summaries.
-
-    Each task counts its own words and keeps a Misra-Gries summary of at most
-    ``counters`` words (Agarwal et al., "Mergeable Summaries", PODS 2012): the
-    ``counters + 1``-th largest count is subtracted from all and non-positive ones are
-    dropped.  The summaries are summed per word across tasks.  Every estimate is at most
-    N / (counters + 1) below the true count, where N is the total number of words, and
-    at most ``counters`` rows per task are shuffled however large the vocabulary.  Each
-    task folds its words in batch by batch, so its memory is bounded too.
-    """
-    import pandas as pd
-
-    def reduce(counts):
-        if len(counts) > counters:
-            cut = counts.nlargest(counters + 1).iloc[-1]
-            counts = counts[counts > cut] - cut
-        return counts
-
-    def summarize(batches):
-        # Reduce after every Arrow batch: the task holds at most ``counters`` words plus
-        # one batch's words, and merge-and-reduce keeps the same error bound.
-        counts = None
-        for pdf in batches:
-            vc = pdf["word"].value_counts()
-            counts = reduce(vc if counts is None else counts.add(vc, fill_value=0))
-        if counts is None or counts.empty:
-            return
-        yield pd.DataFrame({"word": counts.index.astype(str), "count": counts.to_numpy().astype("int64")})
-
-    summaries = page_words(texts).select("word").mapInPandas(summarize, "word string, count long")
-    merged = summaries.groupBy("word").agg(F.sum("count").alias("count"))
-    return ranked_top(merged, k)
+def approx_top_words(texts: DataFrame, k: int = TOP_WORDS, counters: int = 10_000) -> DataFrame:
+    """Approximate ``k`` commonest words, from a frequent-items sketch that keeps at most
+    ``counters`` words in each task.  The error of a count shrinks as ``counters`` grows."""
+    top = page_words(texts).agg(F.expr(f"approx_top_k(word, {int(k)}, {int(counters)})").alias("top"))
+    return ranked_top(top.select(F.explode("top").alias("t")).select(F.col("t.item").alias("word"), "t.count"), k)

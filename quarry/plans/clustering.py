@@ -94,13 +94,13 @@ def _final(spark: SparkSession, data_dir: str, expected: int | None = None):
 def cluster_dominant_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per final cluster: size, most common language and its percent."""
     _, points, final = _final(spark, data_dir)
-    return km.cluster_report(points, final).select("cluster", "size", "language", "percent")
+    return km.dominant_languages(points, final).select("cluster", "size", "language", "percent")
 
 
 def cluster_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median best-answer score per final cluster."""
     _, points, final = _final(spark, data_dir)
-    return km.cluster_report(points, final).select("cluster", "median_score")
+    return km.cluster_medians(points, final)
 
 
 def qa_score_clusters(spark: SparkSession, data_dir: str, expected_vectors: int | None = None) -> DataFrame:
@@ -122,10 +122,10 @@ def approx_cluster_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cluster report with approximate medians (rank error at most 1/10000 of the
     cluster size), for clusters with too many distinct scores for an exact median."""
     vectors, points, final = _final(spark, data_dir)
-    exact = km.cluster_report(points, final).drop("median_score")
+    dominant = km.dominant_languages(points, final)
     med = km.assign_vectors(vectors, points, final).groupBy("cluster").agg(
         F.percentile_approx("y", 0.5, 10000).cast("long").alias("median_score"))
-    return exact.join(med, "cluster").select("cluster", "language", "percent", "size", "median_score")
+    return dominant.join(med, "cluster").select("cluster", "language", "percent", "size", "median_score")
 
 
 def kmeans_per_language(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -149,12 +149,3 @@ def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WORD_COUNTS_SQL = PAGES_SQL_PREFIX + "SELECT page_id, word, count FROM counts"
-
-
-def parsed_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Visible lower-cased page text from an HTML tokenizer: script, style and comment
-    content dropped, block elements separated, every entity decoded, whitespace
-    collapsed.  Slower than :func:`page_text` but right on any markup."""
-    from quarry.functions.html import parsed_visible_text
-    pages = read_pages(spark, table_path(data_dir, "web_pages")).select("page_id", "html")
-    return pages.select("page_id", parsed_visible_text("html").alias("text"))

@@ -28,7 +28,9 @@ def parse_articles(lines: DataFrame, line: str = "line") -> DataFrame:
     sep = F.instr(c, ARTICLE_SEPARATOR)
     start = sep + F.lit(len(ARTICLE_SEPARATOR))
     text_len = F.length(c) - F.lit(ARTICLE_TAIL) - (start - 1)
-    checked = F.when(sep == 0, F.raise_error(F.concat(F.lit("no title/text separator: "), F.substring(c, 1, 200))))
-    title = F.coalesce(checked, c.substr(F.lit(ARTICLE_TITLE_OFFSET + 1), sep - F.lit(ARTICLE_TITLE_OFFSET + 1)))
+    # The check filters the lines, so it also runs where the title or text isn't used.
+    checked = F.when(sep == 0, F.raise_error(F.concat(F.lit("no title/text separator: "), F.substring(c, 1, 200)))
+                     .cast("boolean")).otherwise(True)
+    title = c.substr(F.lit(ARTICLE_TITLE_OFFSET + 1), sep - F.lit(ARTICLE_TITLE_OFFSET + 1))
     text = c.substr(start, F.greatest(text_len, F.lit(0)))
-    return lines.select(title.alias("title"), text.alias("text"))
+    return lines.where(checked).select(title.alias("title"), text.alias("text"))

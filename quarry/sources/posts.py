@@ -33,12 +33,16 @@ def read_posts(spark: SparkSession, path: str) -> DataFrame:
 def read_posts_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a headerless postings CSV.
 
-    Empty id fields and a missing last field become NULL; a malformed number fails the
-    job.  The CSV format carries no timestamps.
+    Empty accepted-answer and parent ids and a missing last field become NULL.  A malformed
+    number fails the job, and so does an empty type, id or score.  The CSV format carries no
+    timestamps.
     """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in _CSV_FIELDS])
     raw = spark.read.schema(schema).option("mode", "PERMISSIVE").csv(path)
-    return raw.select(
+    required = ("post_type", "id", "score")
+    empty = F.exists(F.array(*required), lambda v: F.coalesce(F.trim(v) == "", F.lit(True)))
+    complete = F.when(empty, F.raise_error(F.lit("a posting lacks its type, id or score")).cast("boolean")).otherwise(True)
+    return raw.where(complete).select(
         strict_number("post_type", "int", "post_type").alias("post_type"),
         strict_number("id", "bigint", "id").alias("id"),
         strict_number(F.nullif("accepted_answer", F.lit("")), "bigint", "accepted_answer").alias("accepted_answer"),

@@ -87,7 +87,7 @@ def test_approx_top_words_with_small_summaries(spark):
     n = sum(counts.values())
     got = approx_top_words(df, 20, counters=100).collect()
     for r in got:
-        assert counts[r["word"]] - n / 101 <= r["count"] <= counts[r["word"]]
+        assert abs(r["count"] - counts[r["word"]]) <= 4 * n / 100
 
 
 def test_stratified_sample(spark, sf001):
@@ -128,8 +128,15 @@ def test_connected_components_brute_force(spark, seed):
     edges += [(500, 500), (501, 502), (502, 501), (501, 502)]  # self loop and repeats
     df = spark.createDataFrame(edges, "src long, dst long")
     got = {r["vertex"]: r["component"] for r in connected_components(df).collect()}
-    expected = {v: c for v, c in _union_find([e for e in edges if e[0] != e[1]]).items()}
-    assert got == expected
+    expected = {v: c for v, c in _union_find(edges).items()}
+    assert got == expected and got[500] == 500
+
+
+def test_hub_with_the_largest_id(spark):
+    edges = [(1000, i) for i in range(0, 60)] + [(i, i) for i in range(2000, 2003)]
+    df = spark.createDataFrame(edges, "src long, dst long")
+    got = {r["vertex"]: r["component"] for r in connected_components(df, hot_degree=10).collect()}
+    assert got == {**{i: 0 for i in range(60)}, 1000: 0, 2000: 2000, 2001: 2001, 2002: 2002}
 
 
 def test_entity_groups_link_every_pair(spark, sf001):

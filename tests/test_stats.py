@@ -49,14 +49,11 @@ def test_both_median_paths_agree(spark, monkeypatch):
     assert small == large
 
 
-def test_exact_ranks_any_rank(spark):
-    from quarry.operators.stats import exact_ranks
-    rnd = random.Random(4)
-    vals = {g: [rnd.randrange(-1000, 1000) for _ in range(rnd.randrange(5, 200))] for g in range(4)}
-    df = spark.createDataFrame([(g, v) for g, vs in vals.items() for v in vs], "g int, v long")
-    targets = spark.createDataFrame([(g, t, r) for g, vs in vals.items() for t, r in enumerate((1, len(vs) // 4 + 1, len(vs)))],
-                                    "g int, t int, rank long")
-    got = {(r["g"], r["t"]): r["v"] for r in exact_ranks(df, ["g"], "v", targets).collect()}
-    for g, vs in vals.items():
-        s = sorted(vs)
-        assert [got[(g, t)] for t in range(3)] == [s[0], s[len(s) // 4], s[-1]]
+def test_median_of_very_large_values(spark, monkeypatch):
+    import quarry.operators.stats as st
+    top, low = 2 ** 63 - 1, -2 ** 63
+    rows = [(0, 2 ** 60 + i) for i in range(3)] + [(1, v) for v in (low, low + 1, 5, top - 1, top)] + [(2, low), (2, top)]
+    df = spark.createDataFrame(rows, "g int, v long")
+    for limit in (st.SMALL_HISTOGRAM_ROWS, 0):
+        monkeypatch.setattr(st, "SMALL_HISTOGRAM_ROWS", limit)
+        assert {r["g"]: r["median"] for r in st.exact_median(df, ["g"], "v").collect()} == {0: 2 ** 60 + 1, 1: 5, 2: 0}
