@@ -73,14 +73,19 @@ def _newton(x: np.ndarray, y: np.ndarray, weight: np.ndarray, hinge: bool, ridge
     regression for labels ``y`` of 0 and 1, drawn to ``prior`` as strongly as ``ridge`` says."""
     sign, theta = 2 * y - 1, prior.copy()
     for _ in range(50):
-        margin = x @ theta
-        if hinge:
-            slack = np.maximum(1 - sign * margin, 0)
-            slope, curve = -2 * weight * sign * slack, 2 * weight * (slack > 0)
-        else:
-            p = 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
-            slope, curve = weight * (p - y), weight * np.maximum(p * (1 - p), 1e-6)
-        step = np.linalg.solve((x * curve[:, None]).T @ x + np.diag(ridge), x.T @ slope + ridge * (theta - prior))
+        curvature, gradient = np.diag(ridge), ridge * (theta - prior)
+        for lo in range(0, len(x), 4000):       # in parts, which keeps the driver small
+            part, own, w = x[lo:lo + 4000].astype(float), sign[lo:lo + 4000], weight[lo:lo + 4000]
+            margin = part @ theta
+            if hinge:
+                slack = np.maximum(1 - own * margin, 0)
+                slope, curve = -2 * w * own * slack, 2 * w * (slack > 0)
+            else:
+                p = 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
+                slope, curve = w * (p - (own + 1) / 2), w * np.maximum(p * (1 - p), 1e-6)
+            curvature += (part * curve[:, None]).T @ part
+            gradient += part.T @ slope
+        step = np.linalg.solve(curvature, gradient)
         theta = theta - step * min(1, 2 / max(np.abs(step).max(), 1e-9))
         if np.abs(step).max() < 1e-5:
             break
@@ -136,7 +141,6 @@ def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
     train the machine; the rest turn the margins of a document's words into a probability.
     Marks of one kind only give every document the probability that fits them."""
     labels = np.array(toxic, float)
-    documents = [words_of(t) for t in texts]
     if not len(labels) or labels.min() == labels.max():
         sure = 5.0 if len(labels) and labels[0] else -5.0
         model = ToxicityModel([""])
@@ -145,7 +149,7 @@ def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
     learn = np.arange(len(labels)) % 3 > 0
     seen = [Counter(), Counter()]
     for i in np.flatnonzero(learn):
-        seen[int(labels[i])].update({*map(letters_of, documents[i])} - {""})
+        seen[int(labels[i])].update({*map(letters_of, words_of(texts[i]))} - {""})
     rate = labels[learn].sum() / max(1, (1 - labels[learn]).sum())
     excess = sorted(seen[1], key=lambda w: (2 * rate * seen[0][w] - seen[1][w], w))[:2 * LANDMARKS // 3]
     marks = list(dict.fromkeys(excess + sorted(seen[0], key=lambda w: (-seen[0][w], w))[:LANDMARKS // 3]))
@@ -155,23 +159,23 @@ def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
     nystrom = vectors[:, values > 1e-3] / np.sqrt(values[values > 1e-3])
 
     words = sorted(seen[0].keys() | seen[1].keys(), key=lambda w: (-seen[0][w] - seen[1][w], w))[:MAX_WORDS]
-    x = np.concatenate([model.likeness(words[lo:lo + 2000]) @ nystrom for lo in range(0, len(words), 2000)])
-    x = np.concatenate([x, np.ones((len(words), 1))], axis=1)
-    y = np.repeat([0.0, 1.0], len(words))
-    counts = np.array([[seen[k][w] for w in words] for k in (0, 1)], float).ravel()
     # Words that only toxic documents use are also shown with a character put in.
     bent = [(w[:i] + "x" + w[i:], seen[1][w]) for w in excess if seen[1][w] > 2 and not seen[0][w]
             for i in range(2, len(w) - 1)]
-    x = np.concatenate([x, x, np.insert(model.likeness([w for w, _ in bent]) @ nystrom, nystrom.shape[1], 1, axis=1)])
-    y = np.append(y, np.ones(len(bent)))
-    counts = np.append(counts, [n / 4 for _, n in bent])
-    theta = _newton(x[counts > 0], y[counts > 0], counts[counts > 0], True,
-                    np.append(np.full(x.shape[1] - 1, PENALTY), 1e-6), np.zeros(x.shape[1]))
+    shown = words + [w for w, _ in bent]
+    x = np.concatenate([(model.likeness(shown[lo:lo + 2000]) @ nystrom).astype(np.float32) for lo in range(0, len(shown), 2000)])
+    x = np.insert(x, x.shape[1], 1, axis=1)
+    clean, bad = (np.array([seen[k][w] for w in words], float) for k in (0, 1))
+    bad = np.append(bad, [n / 4 for _, n in bent])
+    rows = np.concatenate([np.flatnonzero(clean), np.flatnonzero(bad)])
+    y = np.repeat([0.0, 1.0], [np.count_nonzero(clean), np.count_nonzero(bad)])
+    counts = np.concatenate([clean[clean > 0], bad[bad > 0]])
+    theta = _newton(x[rows], y, counts, True, np.append(np.full(x.shape[1] - 1, PENALTY), 1e-6), np.zeros(x.shape[1]))
     model.theta = np.append(nystrom @ theta[:-1], theta[-1])
     held = np.flatnonzero(~learn)
-    rows = WordRows(model.margins).of([documents[i] for i in held])
-    model.calibration = _newton(np.array([model.features(r) for r in rows]), labels[held], np.ones(len(held)), False,
-                                np.full(4, 0.3), PRIOR)
+    table = WordRows(model.margins)
+    z = np.array([model.features(next(table.of([words_of(texts[i])]))) for i in held])
+    model.calibration = _newton(z, labels[held], np.ones(len(held)), False, np.full(4, 0.3), PRIOR)
     return model
 
 
