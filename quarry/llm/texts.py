@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Entries in one generation of a Memo; a Python worker keeps two at most.
-MEMO_SIZE = 200_000
+MEMO_SIZE = 100_000
 
 
 class Memo(dict):
