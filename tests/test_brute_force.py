@@ -1,7 +1,6 @@
 """Jobs without a SQL statement, checked on the smallest tables against plain-Python
 computations over the same inputs."""
 
-import math
 from collections import Counter, defaultdict
 
 import pytest
