@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -18,8 +19,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quarry.llm.texts import Memo
-
 # Bytes of each of the four ranks that a control byte stands for (2 bits each, less one).
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8) + 1
 DOCS_PER_FILE = 200_000
@@ -43,27 +42,53 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
     return ranks.view("<u4").ravel()
 
 
-# A word of ASCII letters and the signs after it, between which no token can reach.
-WORD_AND_SIGNS = re.compile(r"([A-Za-z]+)([^\w\s<']+)")
+# A word of Latin letters, ASCII signs, or both: no token reaches from the word into the signs.
+# An apostrophe can begin an ending such as 's, and < a special token.
+WORD_AND_SIGNS = re.compile(r"([A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u012F\u0131-\u024F]*)([!-&(-/:;=-@\[-`{-~]*)")
+KNOWN_STRETCHES = 200_000
 
 
 class _Encoder:
-    """Whole texts by a tokenizer that treats what stands between spaces on its own."""
+    """Whole texts by a tokenizer that treats what stands between spaces on its own.
+
+    The stretches between spaces repeat within a corpus, so each one's tokens are remembered.
+    The new words and signs of a text are normalized in one call and go straight to the
+    tokenizer's model; what holds anything else takes the tokenizer's whole way."""
 
     def __init__(self, model: str):
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.no_truncation(), self.tokenizer.no_padding()
-        self.word_ids, self.stretch_ids = Memo(self._ids), Memo(self._parts)
+        self.model = self.tokenizer.model
+        self.words: dict[str, bytes] = {"": b""}
+        self.stretches: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<i4").tobytes()
-
-    def _parts(self, stretch: str) -> bytes:
-        split = WORD_AND_SIGNS.fullmatch(stretch)
-        return b"".join(map(self.word_ids.__getitem__, split.groups() if split else [stretch]))
+        return array("i", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _learn_words(self, words: list[str]) -> None:
+        text = self.tokenizer.normalizer.normalize_str(" ".join(words))
+        pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(text)
+        if len(pieces) == len(words):
+            self.words.update((w, array("i", [t.id for t in self.model.tokenize(p)]).tobytes())
+                              for w, (p, _) in zip(words, pieces))
+        else:   # some word is split further
+            self.words.update((w, self._ids(w)) for w in words)
+
+    def _learn(self, stretches: set[str]) -> None:
+        split = {s: m.groups() for s in stretches if (m := WORD_AND_SIGNS.fullmatch(s))}
+        self._learn_words([*{w for ws in split.values() for w in ws}.difference(self.words)])
+        self.stretches.update((s, self.words[word] + self.words[signs]) for s, (word, signs) in split.items())
+        self.stretches.update((s, self._ids(s)) for s in stretches.difference(split))
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.stretch_ids.__getitem__, text.replace("\n", " ").split(" ")))
+        stretches = text.replace("\n", " ").split(" ")
+        new = set(stretches).difference(self.stretches)
+        if len(self.stretches) + len(new) > KNOWN_STRETCHES:
+            self.words, self.stretches = {"": b""}, {}
+            new = set(stretches)
+        if new:
+            self._learn(new)
+        return b"".join(map(self.stretches.__getitem__, stretches))
 
 
 @lru_cache(maxsize=1)

@@ -22,7 +22,7 @@ def test_ranks_of_every_length_come_back():
 @pytest.mark.parametrize("docs_per_file", [10**6, 5])
 def test_documents_come_back_in_order(spark, scratch, docs_per_file):
     texts = [None, "", "Hello, World!!", "it's <|endoftext|> x<|startoftext|>", " é\u0301 \n\n ÀB 12 ", "word; 'tis <b>a</b>",
-             "a " * 50_000, "\x1cx\ty", "Hello, World!!"]
+             "cafe\u0301 \u0130, don't! a0b, _x_", "a " * 50_000, "\x1cx\ty", "Hello, World!!"]
     rows = [(97 * i % 31, t, i) for i, t in enumerate(texts * 3)] + [(None, "no id", 0), (5, "twice", 0), (5, "twice", 0)]
     write_token_files(spark.createDataFrame(rows, "doc_id long, text string, n_tokens int"), f"{scratch}/t", MODEL, 1, docs_per_file)
     files = read_token_files(spark, f"{scratch}/t")
