@@ -11,7 +11,6 @@ from __future__ import annotations
 import json
 import re
 from array import array
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.texts import Memo
+from quarry.llm.texts import Memo, keep_latest, strings
 
 # How byte-level models split text into words before any merging.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -158,12 +157,6 @@ class BytePairCodec:
         return self.letters[at].tobytes().decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=1)
-def codec(model: str) -> BytePairCodec:
-    """The codec of a model, made once in each Python worker."""
-    return BytePairCodec(model)
-
-
 def encode(docs: DataFrame, model_path: str) -> DataFrame:
     """``(doc_id, ids)``: the token ids of every text of ``docs (doc_id, text)``.
 
@@ -176,8 +169,8 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def ids_of(texts: pa.Array) -> pa.Array:
-        own = codec(model.value)
-        ids = [own.encode(t or "") for t in texts.to_pylist()]
+        own = keep_latest(BytePairCodec, model.value)
+        ids = [*map(own.encode, strings(texts))]
         ends = np.cumsum([0, *map(len, ids)])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*ids, np.empty(0, np.int32)])))
 
@@ -192,7 +185,7 @@ def decode(tokens: DataFrame, model_path: str) -> DataFrame:
 
     @F.arrow_udf("string")
     def text_of(ids: pa.Array) -> pa.Array:
-        own = codec(model.value)
+        own = keep_latest(BytePairCodec, model.value)
         return pa.array([own.decode(i.values.to_numpy() if i.is_valid else np.empty(0, np.int32)) for i in ids], pa.string())
 
     return tokens.select("doc_id", "ids", text_of("ids").alias("decoded"))

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Iterable, Iterator
 from itertools import repeat
 
 import numpy as np
@@ -12,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.texts import utf8
+from quarry.llm.texts import keep_latest, utf8
 
 SHINGLE_WORDS = 3
 # Benchmark words (one for each word of each window) that tasks keep in memory at a time,
@@ -35,7 +34,7 @@ class WindowIndex:
     It can only occur where all its shingles (``SHINGLE_WORDS`` consecutive words) occur,
     so a single one, the rarest in the corpus, is enough to find every candidate."""
 
-    def __init__(self, items: list[tuple[object, bytes]], window: int):
+    def __init__(self, items: Iterable[tuple[object, bytes]], window: int):
         owners: dict[tuple[bytes, ...], set] = defaultdict(set)
         for item, text in items:
             words = words_of(text)
@@ -120,14 +119,8 @@ class WindowIndex:
         return np.cumsum(edges[:-1]) > 0, items
 
 
-@lru_cache(maxsize=1)
-def _index(items: tuple, window: int) -> WindowIndex:
-    return WindowIndex(list(items), window)
-
-
-@lru_cache(maxsize=1)
 def _search_index(items: tuple, window: int, counts: bytes) -> WindowIndex:
-    index = WindowIndex(list(items), window)
+    index = WindowIndex(items, window)
     index.keep_rarest(np.frombuffer(counts, np.int64))
     return index
 
@@ -138,7 +131,7 @@ def _search_block(docs: DataFrame, items: tuple, window: int) -> F.Column:
     block = context.broadcast(items)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = _index(block.value, window)
+        index = keep_latest(WindowIndex, block.value, window)
         total = np.zeros(len(index.shingles), np.int64)
         for batch in batches:
             for text in utf8(batch.column(0)):
@@ -146,7 +139,7 @@ def _search_block(docs: DataFrame, items: tuple, window: int) -> F.Column:
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["shingle", "n"])
 
-    counts = np.zeros(len(WindowIndex(list(items), window).shingles), np.int64)
+    counts = np.zeros(len(WindowIndex(items, window).shingles), np.int64)
     if len(counts):
         for row in docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).collect():
             counts[row.shingle] = row.n
@@ -154,7 +147,7 @@ def _search_block(docs: DataFrame, items: tuple, window: int) -> F.Column:
 
     @F.arrow_udf("n_words:long, spans:array<struct<start:int,end:int>>, item_ids:array<string>")
     def search(texts: pa.Array) -> pa.Array:
-        index = _search_index(block.value, window, rarity.value) if rarity.value else None
+        index = keep_latest(_search_index, block.value, window, rarity.value) if rarity.value else None
         out = []
         for text in utf8(texts):
             words = words_of(text)

@@ -11,14 +11,13 @@ import base64
 import pickle
 from collections import Counter
 from copy import copy
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.texts import WordRows, labelled_texts
+from quarry.llm.texts import WordRows, keep_latest, labelled_texts, strings
 
 UNKNOWN = "und"
 MAX_DOCS = 4000         # labelled documents to learn from
@@ -165,7 +164,6 @@ class TokenRows(WordRows):
         return out
 
 
-@lru_cache(maxsize=1)
 def _scorer(model: bytes) -> tuple[UnigramModel, TokenRows]:
     own = pickle.loads(model)
     return own, TokenRows(own)
@@ -187,8 +185,8 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, vocabulary_path: st
 
     @F.arrow_udf("lang_pred:string, score:double")
     def predict(texts: pa.Array) -> pa.Array:
-        own, words = _scorer(packed.value)
-        found = [own.best(r) for r in words.of([(t or "").split() for t in texts.to_pylist()])]
+        own, words = keep_latest(_scorer, packed.value)
+        found = [own.best(r) for r in words.of(map(str.split, strings(texts)))]
         return pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.string()),
                                            pa.array([f[1] for f in found], pa.float64())], ["lang_pred", "score"])
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pickle
 import re
 import zlib
-from functools import lru_cache
+from itertools import tee
 from operator import eq
 
 import numpy as np
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.texts import Memo, WordRows, labelled_texts
+from quarry.llm.texts import Memo, WordRows, keep_latest, labelled_texts, strings
 
 BUCKETS = 4096
 MAX_DOCS = 4000         # rated documents to learn from
@@ -99,7 +99,6 @@ def fit(texts: list[str], grades: list[int]) -> OrdinalModel:
     return OrdinalModel(theta[:BUCKETS], theta[BUCKETS] + np.cumsum([0, *np.exp(theta[BUCKETS + 1:])]))
 
 
-@lru_cache(maxsize=1)
 def _scorer(model: bytes) -> tuple[OrdinalModel, WordRows]:
     own = pickle.loads(model)
     return own, WordRows(own.rows)
@@ -117,9 +116,9 @@ def grade_documents(docs: DataFrame, ratings: DataFrame, good_grade: int = 1, ma
 
     @F.arrow_udf("expected_grade:double, tail_probability:double")
     def grade(texts: pa.Array) -> pa.Array:
-        own, words = _scorer(packed.value)
-        split = [(t or "").split() for t in texts.to_pylist()]
-        above = own.above([own.place(w, r) for w, r in zip(split, words.of(split))])
+        own, words = keep_latest(_scorer, packed.value)
+        split, again = tee(map(str.split, strings(texts)))
+        above = own.above([own.place(w, r) for w, r in zip(split, words.of(again))])
         tail = above[:, good_grade - 1] if 0 < good_grade <= above.shape[1] else np.full(len(above), float(good_grade <= 0))
         return pa.StructArray.from_arrays([pa.array(above.sum(axis=1)), pa.array(tail)], ["expected_grade", "tail_probability"])
 

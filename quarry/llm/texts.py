@@ -3,7 +3,7 @@ samples of labelled texts."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +33,28 @@ class Memo(dict):
         return value
 
 
-def utf8(texts: pa.Array) -> list[bytes]:
-    """The UTF-8 bytes of every text; null gives no bytes."""
-    return [t or b"" for t in texts.cast(pa.binary()).to_pylist()]
+_latest: dict = {}
+
+
+def keep_latest(make: Callable, *args: Hashable) -> object:
+    """``make(*args)``, remembered until something else is asked for.
+
+    A Python worker serves one operator after another.  What it keeps between batches is
+    remembered here, so that it holds only the latest operator's model and words."""
+    if (make, args) not in _latest:
+        _latest.clear()
+        _latest[make, args] = make(*args)
+    return _latest[make, args]
+
+
+def strings(texts: pa.Array) -> Iterator[str]:
+    """Every text, one at a time; null gives an empty one."""
+    return (t.as_py() or "" for t in texts)
+
+
+def utf8(texts: pa.Array) -> Iterator[bytes]:
+    """The UTF-8 bytes of every text, one at a time; null gives no bytes."""
+    return (t.as_py() or b"" for t in texts.cast(pa.binary()))
 
 
 class WordRows(dict):
@@ -48,27 +67,31 @@ class WordRows(dict):
         super().__init__()
         self.compute, self.size = compute, size
 
-    def of(self, documents: list[list], group_words: int = 50_000) -> Iterator[np.ndarray]:
-        """One array of rows for each list of words."""
-        lo = 0
-        while lo < len(documents):
-            hi, n = lo, 0
-            while hi < len(documents) and (hi == lo or n + len(documents[hi]) <= group_words):
-                n += len(documents[hi])
-                hi += 1
-            new = set().union(*documents[lo:hi]).difference(self)
-            if len(self) + len(new) > self.size:
-                self.clear()
-                new = set().union(*documents[lo:hi])
-            if new:
-                words = sorted(new)
-                rows = self.compute(words)
-                self.shape, self.dtype = rows.shape[1:], rows.dtype
-                self.update(zip(words, map(bytes, np.ascontiguousarray(rows))))
-            for words in documents[lo:hi]:
-                packed = b"".join(map(self.__getitem__, words))
-                yield np.frombuffer(packed, self.dtype).reshape(-1, *self.shape) if words else self.empty()
-            lo = hi
+    def of(self, documents: Iterable[list], group_words: int = 50_000) -> Iterator[np.ndarray]:
+        """One array of rows for each list of words.  Documents are taken as they are needed,
+        until a group has ``group_words``."""
+        group, n = [], 0
+        for words in documents:
+            group.append(words)
+            n += len(words)
+            if n >= group_words:
+                yield from self._of_group(group)
+                group, n = [], 0
+        yield from self._of_group(group)
+
+    def _of_group(self, group: list[list]) -> Iterator[np.ndarray]:
+        new = set().union(*group).difference(self)
+        if len(self) + len(new) > self.size:
+            self.clear()
+            new = set().union(*group)
+        if new:
+            words = sorted(new)
+            rows = self.compute(words)
+            self.shape, self.dtype = rows.shape[1:], rows.dtype
+            self.update(zip(words, map(bytes, np.ascontiguousarray(rows))))
+        for words in group:
+            packed = b"".join(map(self.__getitem__, words))
+            yield np.frombuffer(packed, self.dtype).reshape(-1, *self.shape) if words else self.empty()
 
     def empty(self) -> np.ndarray:
         return self.compute([])

@@ -11,7 +11,6 @@ from __future__ import annotations
 import re
 import zlib
 from array import array
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from quarry.llm.texts import keep_latest, strings
+
 # Bytes of each of the four ranks that a control byte stands for (2 bits each, less one).
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8) + 1
 DOCS_PER_FILE = 200_000
@@ -91,11 +92,6 @@ class _Encoder:
         return b"".join(map(self.stretches.__getitem__, stretches))
 
 
-@lru_cache(maxsize=1)
-def _encoder(model: str) -> _Encoder:
-    return _Encoder(model)
-
-
 def token_ids(docs: DataFrame, model_path: str, end_id: int) -> DataFrame:
     """``(doc_id, ids)``: every text of ``docs (doc_id, text)`` in tokens, then ``end_id``.
 
@@ -108,8 +104,8 @@ def token_ids(docs: DataFrame, model_path: str, end_id: int) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        own = _encoder(model.value)
-        ids = [own.encode(t or "") + end for t in texts.to_pylist()]
+        own = keep_latest(_Encoder, model.value)
+        ids = [own.encode(t) + end for t in strings(texts)]
         ends = np.cumsum([0, *map(len, ids)]) // 4
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
 

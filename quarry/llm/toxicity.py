@@ -10,14 +10,13 @@ from __future__ import annotations
 import pickle
 import re
 from collections import Counter
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.texts import WordRows, labelled_texts
+from quarry.llm.texts import WordRows, keep_latest, labelled_texts, strings
 
 SPAN = 5                # characters that a subsequence may stretch over
 DECAY = 0.5             # weight for each character of that stretch
@@ -179,7 +178,6 @@ def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
     return model
 
 
-@lru_cache(maxsize=1)
 def _scorer(model: bytes) -> tuple[ToxicityModel, WordRows]:
     own = pickle.loads(model)
     bare = WordRows(own.margins)
@@ -198,8 +196,8 @@ def toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_DOCS) -> F.
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        own, words = _scorer(packed.value)
-        return pa.array([own.score(r) for r in words.of([words_of(t or "") for t in texts.to_pylist()])], pa.float64())
+        own, words = keep_latest(_scorer, packed.value)
+        return pa.array([own.score(r) for r in words.of(map(words_of, strings(texts)))], pa.float64())
 
     return score("text")
 
