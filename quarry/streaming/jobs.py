@@ -96,9 +96,12 @@ def _best_answer_batch(out_dir: str):
         # Questions whose answers changed: the parents of new versions and of the
         # earlier versions they replace.
         touched = seen.join(changed, "answer_id", "left_semi").select("parent_id").distinct()
-        current = (seen.join(touched, "parent_id", "left_semi")
+        # Every version of each answer that ever stood under them: the latest may stand
+        # under another question.
+        theirs = seen.join(touched, "parent_id", "left_semi").select("answer_id").distinct()
+        current = (seen.join(theirs, "answer_id", "left_semi")
                    .groupBy("answer_id").agg(F.max_by(F.struct("parent_id", "score"), "exported_at").alias("v"))
-                   .select("answer_id", "v.parent_id", "v.score"))
+                   .select("answer_id", "v.parent_id", "v.score").join(touched, "parent_id", "left_semi"))
         best = current.groupBy(F.col("parent_id").alias("question_id")).agg(
             F.count(F.lit(1)).alias("answers"), F.max("score").alias("best_score"))
         # A touched question that lost all its answers to rescoring gets a tombstone.
@@ -107,79 +110,16 @@ def _best_answer_batch(out_dir: str):
     return process
 
 
-def _best_answer_processor():
-    # Built inside a function so that Spark ships the class to the Python workers by
-    # value.
-    import pandas as pd
-    from pyspark.sql.streaming import StatefulProcessor
-
-    class BestAnswerScore(StatefulProcessor):
-        """Per question: each answer's latest (score, export) and a count per score.
-
-        A rescore moves one count from the old score to the new one, so the best score
-        can fall as well as rise.  State per question grows with its number of answers
-        but lives in the RocksDB state store, never whole in memory; the score counts
-        are bounded by the number of distinct scores.
-        """
-
-        def init(self, handle) -> None:
-            self.answers = handle.getMapState("answers", "answer_id long", "score int, exported_at timestamp_ntz")
-            self.scores = handle.getMapState("scores", "score int", "n long")
-
-        def _add(self, score: int, delta: int) -> None:
-            cur = self.scores.getValue((score,))
-            n = (cur[0] if cur else 0) + delta
-            if n:
-                self.scores.updateValue((score,), (n,))
-            else:
-                self.scores.removeKey((score,))
-
-        def handleInputRows(self, key, rows, timerValues):
-            for chunk in rows:
-                latest = chunk.sort_values("exported_at").groupby("answer_id").tail(1)
-                for aid, score, ts in latest[["answer_id", "score", "exported_at"]].itertuples(index=False):
-                    ts = pd.Timestamp(ts).to_pydatetime()
-                    old = self.answers.getValue((int(aid),))
-                    if old is not None and not ts > old[1]:
-                        continue
-                    if old is not None:
-                        self._add(int(old[0]), -1)
-                    self._add(int(score), 1)
-                    self.answers.updateValue((int(aid),), (int(score), ts))
-            total, best = 0, None
-            for (score,), (n,) in self.scores.iterator():
-                total += n
-                best = score if best is None or score > best else best
-            yield pd.DataFrame({"question_id": [int(key[0])], "answers": [total], "best_score": [best]})
-
-        def close(self) -> None:
-            pass
-
-    return BestAnswerScore()
-
-
-def _uses_rocksdb(spark: SparkSession) -> bool:
-    return "RocksDB" in spark.conf.get("spark.sql.streaming.stateStore.providerClass", "")
-
-
 def run_best_answer_score(spark: SparkSession, source: str, out_dir: str, max_files: int | None = None):
     """Keep each question's answer count and best current answer score.
 
-    Each answer counts once, with the score of its latest export; a rescore may lower
-    the best.  With the RocksDB state store the state lives in Spark: keyed by question,
-    with each answer's latest version and a count per score, and every batch upserts
-    the questions it touched.  Without it, answer versions are appended to an answer
-    log and the touched questions are recomputed from that log in each batch (the
-    parents of both new and replaced versions, so an answer moving between questions
-    is handled too).
+    Each answer counts once, under the question and with the score of its latest export,
+    so a rescore may lower the best and an answer may move between questions.  Versions are
+    appended to an answer log, from which each batch recomputes the questions it touched.
     """
     s = read_parquet_stream(spark, source, POSTS_SCHEMA, max_files)
     a = s.where((F.col("post_type") == 2) & F.col("parent_id").isNotNull()).select(
         F.col("id").alias("answer_id"), "parent_id", "score", "exported_at")
-    if _uses_rocksdb(spark):
-        q = a.groupBy("parent_id").transformWithStateInPandas(
-            _best_answer_processor(), "question_id long, answers long, best_score int", "Update", "None")
-        return run_until_caught_up(_start(q, out_dir, "update", upsert_batches(f"{out_dir}/results", ["question_id"])))
     return run_until_caught_up(_start(a, out_dir, "append", _best_answer_batch(out_dir)))
 
 

@@ -76,33 +76,39 @@ def test_best_answer_score_restart(spark, sf0001, scratch, con):
     assert_same(jobs.read_best_answer_score(spark, out), con, STREAM_BEST_ANSWER_SCORE_SQL)
 
 
-def test_rescore_can_lower_best(spark, scratch):
-    inbox = os.path.join(scratch, "in")
-    schema = "post_type int, id long, accepted_answer long, parent_id long, score int, tag string, " \
-             "created_at timestamp_ntz, exported_at timestamp_ntz"
-    rows1 = [(2, 10, None, 1, 50, None, "2017-01-01", "2017-01-15"), (2, 11, None, 1, 3, None, "2017-01-01", "2017-01-15")]
-    rows2 = [(2, 10, None, 1, 2, None, "2017-01-01", "2017-02-15")]
-    for i, rows in enumerate((rows1, rows2)):
-        df = spark.createDataFrame(rows, "post_type int, id long, accepted_answer long, parent_id long, score int, "
-                                         "tag string, created_at string, exported_at string")
-        df = df.select(*[F.to_timestamp_ntz(c).alias(c) if c.endswith("_at") else F.col(c) for c in df.columns])
-        df.coalesce(1).write.parquet(os.path.join(inbox, f"b{i}"))
-    src = os.path.join(scratch, "flat")
+def _best_scores(spark, scratch, batches):
+    """Result after batches of made-up answers ``(id, question, score, exported_at)``, one file each."""
+    src, out = os.path.join(scratch, "flat"), os.path.join(scratch, "out")
     os.makedirs(src)
-    for i in range(2):
-        for name in os.listdir(os.path.join(inbox, f"b{i}")):
+    for i, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, "id long, parent_id long, score int, at string").select(
+            F.lit(2).alias("post_type"), "id", F.lit(None).cast("long").alias("accepted_answer"), "parent_id", "score",
+            F.lit(None).cast("string").alias("tag"), F.to_timestamp_ntz("at").alias("created_at"),
+            F.to_timestamp_ntz("at").alias("exported_at"))
+        df.coalesce(1).write.parquet(os.path.join(scratch, f"b{i}"))
+        for name in os.listdir(os.path.join(scratch, f"b{i}")):
             if name.endswith(".parquet"):
-                os.link(os.path.join(inbox, f"b{i}", name), os.path.join(src, f"p{i}.parquet"))
-    out = os.path.join(scratch, "out")
-    jobs.run_best_answer_score(spark, src, out, max_files=1)
-    got = [tuple(r) for r in jobs.read_best_answer_score(spark, out).collect()]
-    assert got == [(1, 2, 3)]
+                os.link(os.path.join(scratch, f"b{i}", name), os.path.join(src, f"p{i}.parquet"))
+        jobs.run_best_answer_score(spark, src, out, max_files=1)
+    return sorted(tuple(r) for r in jobs.read_best_answer_score(spark, out).collect())
+
+
+def test_rescore_can_lower_best(spark, scratch):
+    assert _best_scores(spark, scratch, [[(10, 1, 50, "2017-01-15"), (11, 1, 3, "2017-01-15")],
+                                         [(10, 1, 2, "2017-02-15")]]) == [(1, 2, 3)]
+
+
+def test_answer_moves_to_another_question(spark, scratch):
+    assert _best_scores(spark, scratch, [
+        [(10, 1, 50, "2017-01-15"), (11, 1, 3, "2017-01-15"), (13, 3, 7, "2017-01-15")],
+        [(10, 2, 50, "2017-02-15"), (13, 2, 8, "2017-02-15")],
+        [(12, 1, 4, "2017-02-15"), (10, 1, 50, "2017-01-15")]]) == [(1, 2, 4), (2, 2, 50)]
 
 
 def test_flight_stats_restart(spark, sf0001, scratch, con):
     out = _feed(spark, scratch, os.path.join(sf0001, "flights.parquet"),
                 lambda i, o: jobs.run_flight_delay_stats(spark, i, o, max_files=1))
-    # The repeated slice is a second delivery of real rows, and every row counts.
+    # The first quarter is delivered twice, and every delivered row counts.
     got = {(r["carrier"], r["fl_date"]): r["flights"] for r in jobs.read_flight_delay_stats(spark, out).collect()}
     base = dict(((c, d), n) for c, d, n in con.sql(
         "SELECT unique_carrier, fl_date, count(*) FROM flights GROUP BY 1, 2").fetchall())
