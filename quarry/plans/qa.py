@@ -324,16 +324,18 @@ def language_popularity_compare(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def posts_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the postings into an initially empty current-state table one export at a
-    time, in export order; the final table equals :func:`posts_load`."""
+    """Merge the postings into an initially empty current-state table in two batches, the
+    earlier half of the export period first; the final table equals :func:`posts_load`."""
     from quarry.operators.merge import merge_into, read_current
     posts = read_posts(spark, table_path(data_dir, "posts"))
     table = new_output_dir(spark, "posts_current_merged")
-    exports = [r[0] for r in posts.select("exported_at").distinct().orderBy("exported_at").collect()]
-    for e in exports:
-        merge_into(spark, table, posts.where(F.col("exported_at") == e), ["id"], "exported_at")
-    result = read_current(spark, table, ["id"], "exported_at")
-    return result if result is not None else posts.limit(0)
+    first, last = posts.agg(F.min("exported_at"), F.max("exported_at")).first()
+    if first is None:
+        return posts.limit(0)
+    later = F.col("exported_at") > F.lit(str(first + (last - first) / 2)).cast("timestamp_ntz")
+    for batch in (posts.where(~later), posts.where(later)):
+        merge_into(spark, table, batch, ["id"], "exported_at")
+    return read_current(spark, table, ["id"], "exported_at")
 
 
 QUESTION_ANSWER_GROUPS_SQL = POSTS_SQL_PREFIX + """

@@ -3,6 +3,7 @@ restart from the checkpoint neither loses nor repeats rows."""
 
 import os
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -105,24 +106,24 @@ def test_answer_moves_to_another_question(spark, scratch):
         [(12, 1, 4, "2017-02-15"), (10, 1, 50, "2017-01-15")]]) == [(1, 2, 4), (2, 2, 50)]
 
 
-def test_flight_stats_restart(spark, sf0001, scratch, con):
+def test_flight_stats_restart(spark, sf0001, scratch):
     out = _feed(spark, scratch, os.path.join(sf0001, "flights.parquet"),
                 lambda i, o: jobs.run_flight_delay_stats(spark, i, o, max_files=1))
     # The first quarter is delivered twice, and every delivered row counts.
     got = {(r["carrier"], r["fl_date"]): r["flights"] for r in jobs.read_flight_delay_stats(spark, out).collect()}
-    base = dict(((c, d), n) for c, d, n in con.sql(
-        "SELECT unique_carrier, fl_date, count(*) FROM flights GROUP BY 1, 2").fetchall())
-    assert sum(got.values()) > sum(base.values())
-    assert set(got) == set(base)
+    delivered = duckdb.sql("SELECT unique_carrier, fl_date, count(*) "
+                           f"FROM read_parquet('{scratch}/inbox/*.parquet') GROUP BY 1, 2").fetchall()
+    assert got == {(c, d): n for c, d, n in delivered}
 
 
-def test_linkage_counts_restart(spark, sf0001, scratch, con):
+def test_linkage_counts_restart(spark, sf0001, scratch):
     out = _feed(spark, scratch, os.path.join(sf0001, "match_lines.parquet"),
                 lambda i, o: jobs.run_linkage_label_counts(spark, i, o, max_files=1))
     got = {r["matched"]: r["pairs"] for r in jobs.read_linkage_label_counts(spark, out).collect()}
     from quarry.plans.linkage import LINKAGE_THRESHOLD_COUNTS_SQL
-    once = dict(con.sql(LINKAGE_THRESHOLD_COUNTS_SQL).fetchall())
-    assert set(got) == set(once) and all(got[k] >= once[k] for k in once)
+    delivered = duckdb.connect()
+    delivered.sql(f"CREATE VIEW match_lines AS SELECT * FROM read_parquet('{scratch}/inbox/*.parquet')")
+    assert got == dict(delivered.sql(LINKAGE_THRESHOLD_COUNTS_SQL).fetchall())
 
 
 def test_page_words_restart(spark, sf0001, scratch, con):
