@@ -3,7 +3,8 @@
     python -m quarry list
     python -m quarry run JOB --data DIR --out DIR
 
-``run`` reads the input tables from ``--data`` (``<name>.parquet`` files or folders),
+``run`` reads the input tables from ``--data`` (``<name>.parquet`` files or folders; for
+the ``..._from_file`` jobs, the path of the text file),
 runs the job and writes its result as parquet to ``--out``, which must not exist yet.
 Submit it with ``spark-submit -m quarry`` or run it where a Spark session can start;
 ``spark.checkpoint.dir`` must name shared storage.
@@ -14,13 +15,14 @@ from __future__ import annotations
 import argparse
 import sys
 
-from quarry.plans import clustering, flights, linkage, qa, streams, survey, text
+from quarry.plans import clustering, files, flights, linkage, qa, streams, survey, text
 
-_MODULES = (qa, clustering, survey, linkage, flights, text, streams)
+_MODULES = (qa, clustering, survey, linkage, flights, text, streams, files)
 
 
 def jobs() -> dict:
-    """Every job in ``quarry.plans``: public functions taking ``(spark, data_dir)``."""
+    """Every job in ``quarry.plans``: public functions taking ``(spark, data_dir)``,
+    or ``(spark, path)`` if they start on text files."""
     out = {}
     for mod in _MODULES:
         for name in dir(mod):
@@ -28,7 +30,7 @@ def jobs() -> dict:
             if name.startswith("_") or not callable(fn) or getattr(fn, "__module__", "") != mod.__name__:
                 continue
             code = getattr(fn, "__code__", None)
-            if code is not None and code.co_varnames[:2] == ("spark", "data_dir"):
+            if code is not None and code.co_varnames[:2] in (("spark", "data_dir"), ("spark", "path")):
                 out[name] = fn
     return out
 
@@ -39,7 +41,7 @@ def main(argv=None) -> int:
     sub.add_parser("list", help="list the jobs")
     run = sub.add_parser("run", help="run one job and write its result")
     run.add_argument("job")
-    run.add_argument("--data", required=True, help="folder holding the input tables")
+    run.add_argument("--data", required=True, help="folder holding the input tables, or the text file")
     run.add_argument("--out", required=True, help="new folder for the result (parquet)")
     args = parser.parse_args(argv)
     registry = jobs()
