@@ -23,6 +23,8 @@ IMPLIED_ENDS = {
     "tbody": ({"thead", "tbody"}, {"table"}), "tfoot": ({"thead", "tbody"}, {"table"}), "body": ({"head"}, set()),
     "option": ({"option"}, {"select"}),
 }
+# What a head can hold; anything else ends it, as its end tag may be missing.
+HEAD_PARTS = {"title", "meta", "link", "style", "script", "base", "noscript", "noframes", "template"}
 CELLS = {"td", "th"}
 HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
@@ -83,6 +85,8 @@ class PageRenderer(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "html":
             return
+        if self.open[-1].tag == "head" and tag not in HEAD_PARTS:
+            self._end({"head"}, set())
         if tag in IMPLIED_ENDS:
             ends, bounds = IMPLIED_ENDS[tag]
             self._end(ends, bounds)
@@ -105,6 +109,8 @@ class PageRenderer(HTMLParser):
         self._end({tag}, {"table"} if tag not in {"table", "body", "html"} else set())
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip(" \t\r\f\n\x00"):
+            self._end({"head"}, set())
         top = self.open[-1]
         if not top.hidden:
             data = data.replace("\x01", " ")

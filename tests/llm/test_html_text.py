@@ -10,6 +10,8 @@ PAGES = [
     ("<ul><li>a<li>b<ol><li>x<li>y</ol></ul>", "- a\n- b\n  1. x\n  2. y"),
     ("<table><tr><th>Name<th>Age<tr><td>Jo<td>7</table>", "Name | Age\nJo   | 7"),
     ("<head><title>t</title></head><script>var t='</p>'</script><style>p{}</style><!-- c -->x", "x"),
+    ("<head><title>T</title><p>Hello<p>you", "Hello\n\nyou"), ("<html><head>\n<meta charset=utf-8>\nHello <b>you", "Hello you"),
+    ("<head><noscript><img alt=no></noscript><template><p>no</template><link><h1>yes", "yes"),
     ("<p hidden>no</p><div style='DISPLAY : none'>no<p>no</div>yes", "yes"),
     ("<pre>a  b\n c</pre>", "a  b\n c"),
     ("&amp;&eacute;&#33; &lt;b&gt;", "&é! <b>"),
