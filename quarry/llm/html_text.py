@@ -26,6 +26,7 @@ IMPLIED_ENDS = {
 # What a head can hold; anything else ends it, as its end tag may be missing.
 HEAD_PARTS = {"title", "meta", "link", "style", "script", "base", "noscript", "noframes", "template"}
 CELLS = {"td", "th"}
+TABLE_PARTS = CELLS | {"tr", "thead", "tbody", "tfoot", "colgroup"}     # each ends a caption or column group
 HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
@@ -33,8 +34,8 @@ class _Box:
     """An open element with what it shows so far: inline text, or finished blocks as
     ``(lines, has empty lines around it)``."""
 
-    def __init__(self, tag: str, hidden: bool, pre: bool):
-        self.tag, self.hidden, self.pre = tag, hidden, pre
+    def __init__(self, tag: str, hidden: bool, pre: bool, in_table: bool = False):
+        self.tag, self.hidden, self.pre, self.in_table = tag, hidden, pre, in_table
         self.parts: list = []
         self.rows: list[list[str]] = []
         self.items = 0
@@ -87,12 +88,14 @@ class PageRenderer(HTMLParser):
             return
         if self.open[-1].tag == "head" and tag not in HEAD_PARTS:
             self._end({"head"}, set())
+        if tag in TABLE_PARTS:
+            self._end({"caption", "colgroup"}, {"table"})
         if tag in IMPLIED_ENDS:
             ends, bounds = IMPLIED_ENDS[tag]
             self._end(ends, bounds)
         elif tag in BLOCKS:
             self._end({"p"}, BLOCKS - {"p"})
-        if tag in CELLS and self.open[-1].tag not in {"tr"} and any(b.tag == "table" for b in self.open):
+        if tag in CELLS and self.open[-1].tag != "tr" and self.open[-1].in_table:
             self.handle_starttag("tr", [])
         own, top = dict(attrs), self.open[-1]
         hidden = top.hidden or tag in UNSEEN or "hidden" in own or bool(HIDING.search(own.get("style") or ""))
@@ -103,7 +106,7 @@ class PageRenderer(HTMLParser):
         elif tag == "img":
             top.parts.append((own.get("alt") or "") * (not hidden))
         elif tag not in VOID:
-            self.open.append(_Box(tag, hidden, top.pre or tag in {"pre", "textarea"}))
+            self.open.append(_Box(tag, hidden, top.pre or tag in {"pre", "textarea"}, top.in_table or tag == "table"))
 
     def handle_endtag(self, tag: str) -> None:
         self._end({tag}, {"table"} if tag not in {"table", "body", "html"} else set())
@@ -131,6 +134,8 @@ class PageRenderer(HTMLParser):
         parent = self.open[-1]
         if box.hidden:
             return
+        if box.tag not in {"tr", "table"}:      # rows in other elements belong to the table around them
+            parent.rows += box.rows
         if box.tag not in BLOCKS:
             parent.parts += box.parts
             return
@@ -138,10 +143,12 @@ class PageRenderer(HTMLParser):
         if box.tag in CELLS and parent.tag == "tr":
             parent.rows.append([" ".join(filter(None, lines))])
         elif box.tag == "tr":
-            parent.rows.append([c for row in box.rows for c in row])
-        elif box.tag in {"thead", "tbody", "tfoot"}:
-            parent.rows += box.rows
-            parent.parts.append((lines, False))
+            cells = [c for row in box.rows for c in row]
+            if box.in_table:                    # text between the cells goes before the table, as in browsers
+                parent.rows.append(cells)
+                parent.parts += [(lines, False)] * bool(lines)
+            else:
+                parent.parts.append((lines + _table([cells] * any(cells)), False))
         elif box.tag == "table":
             parent.parts.append((lines + _table([r for r in box.rows if any(r)]), True))
         elif box.tag == "li" and lines:
@@ -154,8 +161,7 @@ class PageRenderer(HTMLParser):
     def text(self) -> str:
         while len(self.open) > 1:
             self._lay_out(self.open.pop())
-        root = self.open[0]
-        return "\n".join(root.lines() + _table(root.rows))
+        return "\n".join(self.open[0].lines())
 
 
 def render(html: str) -> str:

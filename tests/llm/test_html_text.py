@@ -12,6 +12,9 @@ PAGES = [
     ("<head><title>t</title></head><script>var t='</p>'</script><style>p{}</style><!-- c -->x", "x"),
     ("<head><title>T</title><p>Hello<p>you", "Hello\n\nyou"), ("<html><head>\n<meta charset=utf-8>\nHello <b>you", "Hello you"),
     ("<head><noscript><img alt=no></noscript><template><p>no</template><link><h1>yes", "yes"),
+    ("<table><colgroup><col><tr><td>A</table>", "A"), ("<table><caption>c<tr><td>A<td>B</table>", "c\nA | B"),
+    ("<table><form><tr><td>A<td>B</form><b><tr><td>C</b></table>", "A | B\nC"), ("x<div><tr><td>A<td>B</div>y", "x\nA | B\ny"),
+    ("<table><tbody><tr>own<td>A</table>", "own\nA"), ("<table><tr><td>A<table><tr><td>B<td>C</table></table>", "A B | C"),
     ("<p hidden>no</p><div style='DISPLAY : none'>no<p>no</div>yes", "yes"),
     ("<pre>a  b\n c</pre>", "a  b\n c"),
     ("&amp;&eacute;&#33; &lt;b&gt;", "&é! <b>"),
