@@ -10,7 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-UNSEEN = {"head", "script", "style", "template", "noscript", "iframe", "object", "datalist", "title", "svg", "math"}
+UNSEEN = {"head", "script", "style", "template", "noscript", "iframe", "object", "datalist", "title"}
+# Inside drawings and formulas: what isn't shown, what stands on lines of its own, and
+# elements whose children stand apart.
+DRAWN_UNSEEN = {"defs", "metadata", "desc", "annotation", "annotation-xml"}
+DRAWN_LINES = {"text", "foreignobject", "mtr"}
+DRAWN_APART = {"mtr", "mfrac"}
 # Elements on lines of their own; those in SPACED also have an empty line around them.
 SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "table", "blockquote", "pre", "figure", "hr"}
 BLOCKS = SPACED | {"html", "body", "div", "article", "section", "header", "footer", "nav", "main", "aside", "address",
@@ -34,8 +39,8 @@ class _Box:
     """An open element with what it shows so far: inline text, or finished blocks as
     ``(lines, has empty lines around it)``."""
 
-    def __init__(self, tag: str, hidden: bool, pre: bool, in_table: bool = False):
-        self.tag, self.hidden, self.pre, self.in_table = tag, hidden, pre, in_table
+    def __init__(self, tag: str, hidden: bool, pre: bool, in_table: bool = False, drawn: bool = False):
+        self.tag, self.hidden, self.pre, self.in_table, self.drawn = tag, hidden, pre, in_table, drawn
         self.parts: list = []
         self.rows: list[list[str]] = []
         self.items = 0
@@ -99,6 +104,7 @@ class PageRenderer(HTMLParser):
             self.handle_starttag("tr", [])
         own, top = dict(attrs), self.open[-1]
         hidden = top.hidden or tag in UNSEEN or "hidden" in own or bool(HIDING.search(own.get("style") or ""))
+        hidden = hidden or top.drawn and tag in DRAWN_UNSEEN
         if tag == "br":
             top.parts.append("\x01")
         elif tag == "hr":
@@ -106,7 +112,8 @@ class PageRenderer(HTMLParser):
         elif tag == "img":
             top.parts.append((own.get("alt") or "") * (not hidden))
         elif tag not in VOID:
-            self.open.append(_Box(tag, hidden, top.pre or tag in {"pre", "textarea"}, top.in_table or tag == "table"))
+            self.open.append(_Box(tag, hidden, top.pre or tag in {"pre", "textarea"}, top.in_table or tag == "table",
+                                  top.drawn or tag in {"svg", "math"}))
 
     def handle_endtag(self, tag: str) -> None:
         self._end({tag}, {"table"} if tag not in {"table", "body", "html"} else set())
@@ -136,8 +143,10 @@ class PageRenderer(HTMLParser):
             return
         if box.tag not in {"tr", "table"}:      # rows in other elements belong to the table around them
             parent.rows += box.rows
-        if box.tag not in BLOCKS:
+        if box.tag not in BLOCKS and not (box.drawn and box.tag in DRAWN_LINES):
             parent.parts += box.parts
+            if box.drawn and parent.tag in DRAWN_APART:
+                parent.parts.append(" ")
             return
         lines = box.lines()
         if box.tag in CELLS and parent.tag == "tr":
@@ -177,8 +186,9 @@ def page_texts(pages: DataFrame) -> DataFrame:
 
     Blocks stand on lines of their own, paragraphs and headings between empty lines, list
     items behind a mark, and table cells in aligned columns.  Missing end tags are implied
-    as in browsers.  Scripts, styles, the head and elements hidden by an attribute or an
-    inline style are left out.  A null or empty page gives an empty text.  Repeated pages
+    as in browsers.  Labels of drawings (SVG) stand on lines of their own, formulas (MathML)
+    within their line.  Scripts, styles, the head, definitions and descriptions in drawings,
+    and elements hidden by an attribute or an inline style are left out.  A null or empty page gives an empty text.  Repeated pages
     each get their row, other columns are ignored."""
 
     @F.arrow_udf("string")

@@ -15,6 +15,10 @@ PAGES = [
     ("<table><colgroup><col><tr><td>A</table>", "A"), ("<table><caption>c<tr><td>A<td>B</table>", "c\nA | B"),
     ("<table><form><tr><td>A<td>B</form><b><tr><td>C</b></table>", "A | B\nC"), ("x<div><tr><td>A<td>B</div>y", "x\nA | B\ny"),
     ("<table><tbody><tr>own<td>A</table>", "own\nA"), ("<table><tr><td>A<table><tr><td>B<td>C</table></table>", "A B | C"),
+    ("<p>if <math><semantics><mrow><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac></mrow>"
+     "<annotation>no</annotation></semantics></math> then", "if x=1 2 then"),
+    ("a<svg><title>no</title><defs><text>no</text></defs><path d='M0'/><text>North</text><text>South</text></svg>b<desc>c</desc>",
+     "a\nNorth\nSouth\nbc"),
     ("<p hidden>no</p><div style='DISPLAY : none'>no<p>no</div>yes", "yes"),
     ("<pre>a  b\n c</pre>", "a  b\n c"),
     ("&amp;&eacute;&#33; &lt;b&gt;", "&é! <b>"),
