@@ -80,16 +80,19 @@ class UnigramModel:
         return arcs[np.argsort(arcs[:, 0], kind="stable")], sizes, int(sizes.max(initial=0))
 
     def forward(self, arcs: np.ndarray, n_words: int, longest: int) -> np.ndarray:
-        """``[word, i, language]``: the summed probability of all segmentations of a word's
-        first ``i`` bytes."""
+        """``[word, i, language]``: the logarithm of the summed probability of all
+        segmentations of a word's first ``i`` bytes.
+
+        Sums are taken relative to the position before, since the probability of a long
+        word in a script new to a language is too small for a float."""
         alpha = np.zeros((n_words, longest + 1, len(self.languages)))
-        alpha[:, 0] = 1
         turns = np.searchsorted(arcs[:, 0], np.arange(longest + 2))
         for end in range(1, longest + 1):
             _, word, start, piece = arcs[turns[end]:turns[end + 1]].T
-            gain = alpha[word, start] * self.p[piece]
+            gain = np.exp(alpha[word, start] - alpha[word, end - 1]) * self.p[piece]
             for k in range(gain.shape[1]):
-                alpha[:, end, k] = np.bincount(word, gain[:, k], n_words)
+                total = np.bincount(word, gain[:, k], n_words)
+                alpha[:, end, k] = alpha[:, end - 1, k] + np.log(np.where(total > 0, total, 1))     # 0: the word has ended
         return alpha
 
     def fit(self, language: int, words: list[str], counts: np.ndarray) -> np.ndarray:
@@ -102,13 +105,15 @@ class UnigramModel:
         back = np.searchsorted(-start[order := np.argsort(-start, kind="stable")], -np.arange(longest, -2, -1))
         for _ in range(ROUNDS):
             alpha = one.forward(arcs, len(words), longest)[:, :, 0]
-            beta = np.zeros_like(alpha)
-            beta[np.arange(len(words)), sizes] = 1
+            beta = np.zeros_like(alpha)         # the same for what follows a position
             for i, lo, hi in zip(range(longest, -1, -1), back, back[1:]):
                 own = order[lo:hi]
                 if len(own):
-                    beta[:, i] += np.bincount(word[own], beta[word[own], end[own]] * one.p[piece[own], 0], len(words))
-            share = alpha[word, start] * one.p[piece, 0] * beta[word, end] / alpha[np.arange(len(words)), sizes][word]
+                    gain = np.exp(beta[word[own], end[own]] - beta[word[own], i + 1]) * one.p[piece[own], 0]
+                    total = np.bincount(word[own], gain, len(words))
+                    beta[:, i] = np.where(total > 0, beta[:, min(i + 1, longest)] + np.log(np.where(total > 0, total, 1)), 0)
+            whole = alpha[np.arange(len(words)), sizes]
+            share = np.exp(alpha[word, start] + beta[word, end] - whole[word]) * one.p[piece, 0]
             used = np.bincount(piece, share * counts[word], len(one.p)) + 0.01
             one.p[:, 0] = used / used.sum()
         return one.p[:, 0]
@@ -120,7 +125,7 @@ class UnigramModel:
             part = words[lo:lo + 2000]
             arcs, sizes, longest = self.arcs(part)
             total = self.forward(arcs, len(part), longest)[np.arange(len(part)), sizes]
-            out[lo:lo + 2000] = np.insert(np.log(total), total.shape[1], [*map(len, part)], axis=1)
+            out[lo:lo + 2000] = np.insert(total, total.shape[1], [*map(len, part)], axis=1)
         return out
 
     def best(self, rows: np.ndarray) -> tuple[str, float]:

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from quarry.llm.language_id import identify_languages
+from quarry.llm.language_id import fit, identify_languages, letter_runs, read_pieces
 from quarry.llm.quality_classifier import grade_documents
 from quarry.llm.toxicity import drop_toxic_documents, score_documents
 
@@ -35,6 +35,20 @@ def test_languages(spark, docs):
     assert identify_languages(df.limit(0), df, VOCABULARY).collect() == []
 
 
+def test_languages_with_long_words_in_another_script(docs):
+    long_word = "აბგდევზთიკლმნოპჟრსტუფქღყშჩცძწჭხჯჰ"
+    texts, languages = [t for _, t, _ in docs] + [f"{long_word} {long_word[::-1]}"], [l for _, _, l in docs] + ["cc"]
+    for n in (len(docs), len(texts)):       # without and with a language that has such words
+        model = fit(texts[:n], languages[:n], read_pieces(VOCABULARY))
+        assert (model.p > 0).all()
+        for _, text, language in docs[:2]:
+            rows = model.word_rows(letter_runs(f"{text} {long_word}"))
+            assert abs(rows).max() < 1e4
+            if n == len(docs):
+                assert model.best(rows)[0] == language
+    assert model.best(model.word_rows([long_word]))[0] == "cc"
+
+
 def test_toxicity(spark, docs):
     rng = random.Random(9)
     insults = ["blockhead", "nitwit", "dimwit", "numbskull"]
