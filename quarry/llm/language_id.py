@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from quarry.llm.texts import WordRows, keep_latest, labelled_texts, strings
 
 UNKNOWN = "und"
-MAX_DOCS = 4000         # labelled documents to learn from
+MAX_DOCS = 2500         # labelled documents to learn from in each language
 MAX_CHARS = 20_000      # and how long they may be
 MAX_WORDS = 20_000      # distinct words to learn from in each language, the most frequent ones
 ROUNDS = 4
@@ -178,14 +178,14 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, vocabulary_path: st
                        max_docs: int = MAX_DOCS) -> DataFrame:
     """``(doc_id, lang_pred, score)`` for every row of ``docs (doc_id, text)``.
 
-    Learns from at most ``max_docs`` rows of ``labelled (doc_id, text, lang)`` with a known
-    ``lang``; ``vocabulary_path`` names a rank file of byte-level pieces.  ``score`` is the
+    Learns from at most ``max_docs`` rows of ``labelled (doc_id, text, lang)`` for each known
+    ``lang``, and takes all languages to be equally likely beforehand; ``vocabulary_path`` names a rank file of byte-level pieces.  ``score`` is the
     predicted language's share of the probability of the whole text.  A text that is null
     or has no letter gets the language ``und`` and score 0, and so does every text if
     nothing is labelled.  Other columns are ignored, repeated rows each get their own."""
     known = labelled.where(F.col("lang").isNotNull())
-    rows = labelled_texts(known, known.select("doc_id", "lang"), max_docs, MAX_CHARS)
-    model = fit([r.text for r in rows], [r.lang for r in rows], read_pieces(vocabulary_path))
+    rows = labelled_texts(known, known.select("doc_id", F.col("lang").alias("label")), max_docs, MAX_CHARS)
+    model = fit([r.text for r in rows], [r.label for r in rows], read_pieces(vocabulary_path))
     packed = docs.sparkSession.sparkContext.broadcast(pickle.dumps(model))
 
     @F.arrow_udf("lang_pred:string, score:double")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from quarry.llm.texts import Memo, WordRows, keep_latest, labelled_texts, strings
 
 BUCKETS = 4096
-MAX_DOCS = 4000         # rated documents to learn from
+MAX_DOCS = 3000         # rated documents to learn from for each grade
 MAX_CHARS = 20_000      # and how long they may be
 STEPS = 400
 SHAPES = ((re.compile(r"[^\W\d_]+"), lambda m: "A" if m[0].isupper() else "a"), (re.compile(r"\d+"), "0"))
@@ -69,16 +69,20 @@ class OrdinalModel:
         return 1 / (1 + np.exp(-np.clip(np.asarray(places, float)[:, None] - self.thresholds, -30, 30)))
 
 
-def fit(texts: list[str], grades: list[int]) -> OrdinalModel:
+def fit(texts: list[str], grades: list[int], weights: list[float] | None = None) -> OrdinalModel:
     """Learns from rated texts, grades counting from 0, by gradient steps on the likelihood.
 
+    ``weights`` say how many documents each text stands for (by default all the same).
     Thresholds stay in order since each is the one before plus a positive step.  Without
     ratings every grade is taken to be 0 of 2."""
     top = max(max(grades, default=1), 1)
     buckets = Memo(buckets_of)
-    x = np.array([vector(t.split(), buckets) for t in texts], np.float32).reshape(-1, BUCKETS)
+    x = np.zeros((len(texts), BUCKETS), np.float32)
+    for i, text in enumerate(texts):
+        x[i] = vector(text.split(), buckets)
     y = np.array(grades, int)
-    share = [(np.sum(y > k) + 1) / (len(y) + 2) for k in range(top)]
+    weight = np.ones(len(y)) if weights is None else np.array(weights) * len(y) / max(sum(weights), 1e-9)
+    share = [(weight[y > k].sum() + 1) / (len(y) + 2) for k in range(top)]
     start = np.maximum.accumulate([np.log((1 - s) / s) + 1e-3 * k for k, s in enumerate(share)])
     theta = np.concatenate([np.zeros(BUCKETS), start[:1], np.log(np.maximum(np.diff(start), 1e-3))])
     mean, spread = np.zeros(len(theta)), np.zeros(len(theta))
@@ -88,7 +92,7 @@ def fit(texts: list[str], grades: list[int]) -> OrdinalModel:
         low, high = (1 / (1 + np.exp(-np.clip(cuts[y + i] - place, -30, 30))) for i in (0, 1))
         low, high = np.where(y == 0, 0, low), np.where(y == top, 1, high)
         chance = np.maximum(high - low, 1e-9)
-        slopes = np.stack([low * (1 - low), high * (1 - high)]) / chance      # by the lower and upper cut
+        slopes = np.stack([low * (1 - low), high * (1 - high)]) * weight / chance      # by the lower and upper cut
         gradient = np.zeros(len(theta))
         gradient[:BUCKETS] = (slopes[1] - slopes[0]).astype(np.float32) @ x / len(y) + 1e-5 * theta[:BUCKETS]
         by_cut = (np.bincount(y, slopes[0], top + 1)[1:] - np.bincount(y, slopes[1], top + 1)[:-1]) / len(y)
@@ -107,12 +111,13 @@ def _scorer(model: bytes) -> tuple[OrdinalModel, WordRows]:
 def grade_documents(docs: DataFrame, ratings: DataFrame, good_grade: int = 1, max_docs: int = MAX_DOCS) -> DataFrame:
     """``(doc_id, expected_grade, tail_probability)`` for every row of ``docs (doc_id, text)``.
 
-    Learns from at most ``max_docs`` of the documents in ``ratings (doc_id, grade)``, with
-    grades from 0 up (null: not rated).  ``tail_probability`` is that of ``good_grade`` or
+    Learns from at most ``max_docs`` documents of each grade in ``ratings (doc_id, grade)``,
+    with grades from 0 up (null: not rated).  ``tail_probability`` is that of ``good_grade`` or
     better.  Null and empty texts stand at 0 on the line, where no word speaks for or
     against them.  Other columns are ignored, repeated rows each get their own."""
-    rows = labelled_texts(docs, ratings.where("grade >= 0").select("doc_id", "grade"), max_docs, MAX_CHARS)
-    packed = docs.sparkSession.sparkContext.broadcast(pickle.dumps(fit([r.text for r in rows], [r.grade for r in rows])))
+    rows = labelled_texts(docs, ratings.where("grade >= 0").selectExpr("doc_id", "grade as label"), max_docs, MAX_CHARS)
+    model = fit([r.text for r in rows], [r.label for r in rows], [r.weight for r in rows])
+    packed = docs.sparkSession.sparkContext.broadcast(pickle.dumps(model))
 
     @F.arrow_udf("expected_grade:double, tail_probability:double")
     def grade(texts: pa.Array) -> pa.Array:

@@ -7,7 +7,7 @@ from collections.abc import Callable, Hashable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Entries in one generation of a Memo; a Python worker keeps two at most.
@@ -98,14 +98,21 @@ class WordRows(dict):
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, max_docs: int, max_chars: int) -> list:
-    """``(text, ...)`` of at most ``max_docs`` rows of ``docs`` that ``labels (doc_id, ...)``
-    covers: a bounded sample to fit a model on.
+    """``(text, label, weight)`` of at most ``max_docs`` rows of ``docs`` for each value of
+    ``label`` in ``labels (doc_id, label)``: a bounded sample to fit a model on, in which
+    rare labels keep their documents.  ``weight`` is how many labelled documents of its
+    kind a row stands for.
 
     The documents are chosen by a hash of their id, among those of up to ``max_chars``
     characters, and are the same ones in every run."""
-    ids = labels.where(F.col("doc_id").isNotNull()).dropDuplicates(["doc_id"])
     lengths = docs.select("doc_id").where((F.length("text") <= max_chars) & (F.length("text") > 0))
-    chosen = (ids.join(lengths, "doc_id", "left_semi")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs))
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "text")
+    known = labels.where(F.col("doc_id").isNotNull()).dropDuplicates(["doc_id"]).join(lengths, "doc_id", "left_semi")
+    sizes = known.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
+    # Only about twice as many ids as needed have a hash this low, so few are left to rank.
+    order = F.xxhash64("doc_id")
+    low = (order / 2.0 ** 64 + 0.5) * F.col("size") < 2 * max_docs + 100
+    rank = F.row_number().over(Window.partitionBy("label").orderBy(order, "doc_id"))
+    chosen = (known.join(F.broadcast(sizes), "label").where(low).withColumn("rank", rank).where(F.col("rank") <= max_docs)
+              .select("doc_id", "label", (F.col("size") / F.least("size", F.lit(max_docs))).alias("weight")))
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy(order, "doc_id", "text")
     return rows.drop("doc_id").collect()

@@ -28,7 +28,7 @@ PENALTY = 1.0
 # text makes it toxic, one chance likeness among thousands of words does not.
 PRIOR = np.array([3.0, 4.0, 3.0, -12.0])
 HARMLESS = 0.0          # margins below count as this
-MAX_DOCS = 6000         # labelled documents to learn from
+MAX_DOCS = 6000         # labelled documents of either kind to learn from
 MAX_CHARS = 20_000      # and how long they may be
 MAX_WORDS = 60_000      # distinct words to train on, the most frequent ones
 
@@ -131,13 +131,14 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(self.features(margins) @ self.calibration, -30, 30))))
 
 
-def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
+def fit(texts: list[str], toxic: list[int], weights: list[float] | None = None) -> ToxicityModel:
     """Learns from whole documents marked 0 or 1.
 
     Sentences inherit the mark of their document, and each word counts as often as it
     stands in marked documents of either kind.  Landmarks are the words that toxic
     documents have most in excess, and the commonest others.  Two thirds of the documents
     train the machine; the rest turn the margins of a document's words into a probability.
+    ``weights`` say how many documents each text stands for (by default all the same).
     Marks of one kind only give every document the probability that fits them."""
     labels = np.array(toxic, float)
     if not len(labels) or labels.min() == labels.max():
@@ -145,7 +146,8 @@ def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
         model = ToxicityModel([""])
         model.calibration = np.array([0, 0, 0, sure])
         return model
-    learn = np.arange(len(labels)) % 3 > 0
+    weight = np.ones(len(labels)) if weights is None else np.array(weights) * len(labels) / sum(weights)
+    learn = np.where(labels, labels.cumsum(), (1 - labels).cumsum()) % 3 > 0      # two thirds of either kind
     seen = [Counter(), Counter()]
     for i in np.flatnonzero(learn):
         seen[int(labels[i])].update({*map(letters_of, words_of(texts[i]))} - {""})
@@ -166,6 +168,9 @@ def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
     x = np.insert(x, x.shape[1], 1, axis=1)
     clean, bad = (np.array([seen[k][w] for w in words], float) for k in (0, 1))
     bad = np.append(bad, [n / 4 for _, n in bent])
+    # Where the texts hold too many toxic ones, harmless uses of a word count for more: as
+    # in all documents, but never as if less than a tenth were toxic.
+    clean *= max(1, min(weight[labels == 0].mean() / weight[labels == 1].mean(), 9 * rate))
     rows = np.concatenate([np.flatnonzero(clean), np.flatnonzero(bad)])
     y = np.repeat([0.0, 1.0], [np.count_nonzero(clean), np.count_nonzero(bad)])
     counts = np.concatenate([clean[clean > 0], bad[bad > 0]])
@@ -174,7 +179,7 @@ def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
     held = np.flatnonzero(~learn)
     table = WordRows(model.margins)
     z = np.array([model.features(next(table.of([words_of(texts[i])]))) for i in held])
-    model.calibration = _newton(z, labels[held], np.ones(len(held)), False, np.full(4, 0.3), PRIOR)
+    model.calibration = _newton(z, labels[held], weight[held], False, np.full(4, 0.3), PRIOR)
     return model
 
 
@@ -187,11 +192,11 @@ def _scorer(model: bytes) -> tuple[ToxicityModel, WordRows]:
 def toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_DOCS) -> F.Column:
     """A column for ``docs (doc_id, text)`` with each text's probability of being toxic.
 
-    Learns from at most ``max_docs`` of the documents in ``labels (doc_id, toxic)``, which
-    holds 0, 1 or null (skipped).  Null and empty texts have no words and get the
+    Learns from at most ``max_docs`` documents of either kind in ``labels (doc_id, toxic)``,
+    which holds 0, 1 or null (skipped).  Null and empty texts have no words and get the
     probability that fits a document without insults."""
-    rows = labelled_texts(docs, labels.where("toxic in (0, 1)").select("doc_id", "toxic"), max_docs, MAX_CHARS)
-    model = fit([r.text for r in rows], [r.toxic for r in rows])
+    rows = labelled_texts(docs, labels.where("toxic in (0, 1)").selectExpr("doc_id", "toxic as label"), max_docs, MAX_CHARS)
+    model = fit([r.text for r in rows], [r.label for r in rows], [r.weight for r in rows])
     packed = docs.sparkSession.sparkContext.broadcast(pickle.dumps(model))
 
     @F.arrow_udf("double")

@@ -73,6 +73,19 @@ def test_toxicity(spark, docs):
     assert all(r.score < 0.5 for r in score_documents(df, labels.limit(0)).collect())
 
 
+def test_rare_labels_are_learned(spark):
+    rng = random.Random(10)
+    rows = [(i, prose(rng, "bb" if i % 400 == 7 else "aa", 40) + " nitwit blockhead nitwit" * (i % 400 == 9)) for i in range(4000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    languages = identify_languages(df, df.selectExpr("*", "if(doc_id % 400 = 7, 'bb', 'aa') as lang"), VOCABULARY, max_docs=30)
+    assert {r.doc_id for r in languages.where("lang_pred = 'bb'").collect()} == {i for i, _ in rows if i % 400 == 7}
+    scores = score_documents(df, df.selectExpr("doc_id", "int(doc_id % 400 = 9) as toxic"), max_docs=150)
+    assert {r.doc_id for r in scores.where("score >= 0.5").collect()} == {i for i, _ in rows if i % 400 == 9}
+    grades = grade_documents(df, df.selectExpr("doc_id", "int(doc_id % 400 != 7) as grade"), max_docs=30).collect()
+    low, high = ([r.tail_probability for r in grades if (r.doc_id % 400 == 7) == rare] for rare in (True, False))
+    assert max(low) < min(high) and abs(sum(high + low) / len(grades) - 0.9975) < 0.01
+
+
 def test_quality_grades(spark, docs):
     spoil = [lambda t: t.upper().replace(" ", "!! "), lambda t: t.replace(" ", " | ") + " | x", lambda t: t]
     rows = [(i, spoil[i % 3](t)) for i, t, _ in docs]
