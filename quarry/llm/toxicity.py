@@ -1,8 +1,9 @@
-"""Toxic documents, by a string-kernel support vector machine over sentences.
+"""Toxic documents, by a string-kernel support vector machine over words.
 
 Two words are alike as far as they share subsequences of three characters, which may have
 gaps.  So an insult is recognised with characters inserted, left out or set apart, and
-with endings that no training text had.
+with endings that no training text had.  Words are judged one by one: threats and insults
+made of words that are harmless alone are not recognised.
 """
 
 from __future__ import annotations
@@ -134,7 +135,7 @@ class ToxicityModel:
 def fit(texts: list[str], toxic: list[int], weights: list[float] | None = None) -> ToxicityModel:
     """Learns from whole documents marked 0 or 1.
 
-    Sentences inherit the mark of their document, and each word counts as often as it
+    Words inherit the mark of their document, and each one counts as often as it
     stands in marked documents of either kind.  Landmarks are the words that toxic
     documents have most in excess, and the commonest others.  Two thirds of the documents
     train the machine; the rest turn the margins of a document's words into a probability.
