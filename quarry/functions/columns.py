@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import Iterable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -25,6 +25,20 @@ def strict_number(c: Column | str, dtype: str, what: str) -> Column:
     ).otherwise(value)
 
 
+def where_numeric(df: DataFrame, columns: Sequence[str], dtype: str, what: str, blank: bool = False) -> DataFrame:
+    """``df``, failing the job on any row whose text in ``columns`` is no number of type ``dtype``,
+    or is blank unless ``blank`` allows it.  ``what`` names a row in the message.
+
+    The check filters the rows, so it also covers columns and rows that the job doesn't use."""
+    cells = F.array(*[F.col(f"`{c}`") for c in columns])
+    empty = lambda c: F.coalesce(F.trim(c) == "", F.lit(True))
+    wrong = lambda c: c.try_cast(dtype).isNull() & (~empty(c) if blank else F.lit(True))
+    first = F.get(F.filter(F.arrays_zip(F.array(*map(F.lit, columns)).alias("name"), cells.alias("cell")), lambda x: wrong(x.cell)), 0)
+    message = F.when(empty(first.cell), F.concat(F.lit(f"empty {what} cell in "), first["name"])).otherwise(
+        F.concat(F.lit("not a number in "), first["name"], F.lit(": '"), first.cell, F.lit("'")))
+    return df.where(F.when(F.exists(cells, wrong), F.raise_error(message).cast("boolean")).otherwise(True))
+
+
 def blank_as_zero(c: Column | str, dtype: str, what: str) -> Column:
     """Parse a number where an empty field means zero; other junk fails the job."""
     return F.coalesce(strict_number(F.nullif(_col(c), F.lit("")), dtype, what), F.lit(0).cast(dtype))

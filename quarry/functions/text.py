@@ -18,12 +18,14 @@ def _decode_numeric_references(t: Column) -> Column:
 
     def decoded(piece: Column) -> Column:
         code = F.substring_index(piece, ";", 1)
-        number = F.when(code.startswith("x"), F.conv(F.substring(code, 2, 8), 16, 10)).otherwise(code).cast("int")
+        digits = F.regexp_replace(code, "^x?0*", "")
+        number = F.when(F.length(digits) > 7, 0).when(code.startswith("x"), F.conv(digits, 16, 10).cast("int")).otherwise(
+            digits.try_cast("int"))
         valid = number.between(1, 0xD7FF) | number.between(0xE000, 0x10FFFF)
         char = F.decode(F.unhex(F.lpad(F.hex(F.when(valid, number).otherwise(0xFFFD)), 8, "0")), "UTF-32")
         return F.concat(char, F.substring(piece, F.length(code) + 2, F.length(piece)))
 
-    pieces = F.split(t, r"&#(?=(?:x[0-9a-f]{1,6}|[0-9]{1,7});)")
+    pieces = F.split(t, r"&#(?=(?:x[0-9a-f]+|[0-9]+);)")
     return F.concat(F.get(pieces, F.lit(0)), F.array_join(
         F.transform(F.slice(pieces, F.lit(2), F.size(pieces)), decoded), ""))
 

@@ -90,15 +90,15 @@ def question_answer_join(qs: DataFrame, ans: DataFrame, hot_answers: int = HOT_Q
     return joined.select(*[c for c in wanted if c in joined.columns])
 
 
-def question_answer_groups(pairs: DataFrame) -> DataFrame:
+def question_answer_groups(qs: DataFrame, ans: DataFrame) -> DataFrame:
     """Each answered question with the list of its ``(answer_id, score)``, by answer id.
 
-    The list is the result, so a very popular question yields one long row.
+    The answers are gathered by their question's id first, so each question then meets one
+    row.  The list is the result: a very popular question yields one long row.
     """
-    return pairs.groupBy("question_id", "tag").agg(
-        F.sort_array(F.collect_list(F.struct(
-            F.col("answer_id"), F.col("answer_score").alias("score")))).alias("answers")
-    ).select("question_id", "tag", "answers")
+    lists = ans.groupBy(F.col("parent_id").alias("question_id")).agg(
+        F.sort_array(F.collect_list(F.struct("answer_id", F.col("answer_score").alias("score")))).alias("answers"))
+    return qs.join(lists, "question_id").select("question_id", "tag", "answers")
 
 
 def answer_stats(ans: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -139,3 +140,33 @@ def time_usage_weighted(summary: DataFrame, weight: str = "tufnwgtp") -> DataFra
     return summary.groupBy("status", "age", "sex").agg(
         F.count(F.lit(1)).alias("respondents"), F.round(F.sum(w), 2).alias("weight"),
         *[(F.sum(F.col(c) * w) / F.sum(w)).alias(c) for c in ("primary", "working", "other")])
+
+
+def activity_participation(survey: DataFrame, weight: str = "tufnwgtp", classes=ACTIVITY_CLASSES) -> DataFrame:
+    """The standard time-use table, one row per activity column (``t`` and digits):
+    ``(activity, class, hours, participation, participant_hours)``.
+
+    ``hours`` is the mean per day over all respondents, ``participation`` the share of them
+    who do the activity at all and ``participant_hours`` the mean over those only, NULL
+    if there are none.  Respondents count once each, by their survey weight.
+
+    Two sums per activity are taken over the respondents in a single aggregate; only its
+    one row is turned into a row for each activity.
+    """
+    activities = [c for c in survey.columns if re.fullmatch(r"[tT]\d+", c)]
+    w = F.col(weight)
+    minutes = {c: F.coalesce(F.col(f"`{c}`"), F.lit(0.0)) for c in activities}
+    once = survey.select(F.col(respondent_id(survey)).alias("_id"), w, *[F.col(f"`{c}`") for c in activities]).dropDuplicates(["_id"])
+    sums = once.agg(
+        F.sum(w).alias("_all"),
+        *[F.sum(w * m).alias(f"_minutes_{c}") for c, m in minutes.items()],
+        *[F.sum(F.when(m > 0, w).otherwise(0.0)).alias(f"_doing_{c}") for c, m in minutes.items()])
+
+    def row(column: str) -> Column:
+        name, total, doing = column.lower(), F.col(f"_minutes_{column}") / 60, F.col(f"_doing_{column}")
+        kind = next((k for k, prefixes in classes if name.startswith(prefixes)), None)
+        return F.struct(F.lit(name).alias("activity"), F.lit(kind).cast("string").alias("class"),
+                        F.try_divide(total, F.col("_all")).alias("hours"), F.try_divide(doing, F.col("_all")).alias("participation"),
+                        F.try_divide(total, doing).alias("participant_hours"))
+
+    return sums.where(F.col("_all").isNotNull()).select(F.inline(F.array(*map(row, activities))))

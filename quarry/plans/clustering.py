@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.constants import LANGUAGES, LANGUAGE_SPREAD
 from quarry.operators import clustering as km
-from quarry.operators.posts import vector_count_check
+from quarry.operators import posts as ops
 from quarry.operators.stats import exact_median
 from quarry.plans.qa import POSTS_SQL_PREFIX, _vectors
 from quarry.session import ensure_checkpoint_dir, new_output_dir
@@ -28,7 +28,10 @@ def _checkpointed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _prepared(spark: SparkSession, data_dir: str):
-    vectors = _checkpointed_vectors(spark, data_dir)
+    return _seeded(_checkpointed_vectors(spark, data_dir))
+
+
+def _seeded(vectors: DataFrame):
     points = km.weighted_points(vectors).checkpoint()
     seeds = km.seed_centroids(km.sample_per_key(vectors))
     return vectors, points, seeds
@@ -86,7 +89,7 @@ def kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def _final(spark: SparkSession, data_dir: str, expected: int | None = None):
     vectors, points, seeds = _prepared(spark, data_dir)
     if expected is not None:
-        vector_count_check(vectors, expected).collect()
+        ops.vector_count_check(vectors, expected).collect()
     final, rounds = km.kmeans_fit(points, seeds)
     return vectors, points, final
 
@@ -112,7 +115,18 @@ def qa_score_clusters(spark: SparkSession, data_dir: str, expected_vectors: int
     non-empty cluster is reported with its dominant language, share, size and median
     score.  The report is written as a table and returned ordered by median, then cluster.
     """
-    _, points, final = _final(spark, data_dir, expected_vectors)
+    return _written_report(spark, *_final(spark, data_dir, expected_vectors)[1:])
+
+
+def report_of_posts(spark: SparkSession, posts: DataFrame) -> DataFrame:
+    """The report of :func:`qa_score_clusters` for postings with one row each."""
+    ensure_checkpoint_dir(spark)
+    vectors = ops.category_vectors(ops.best_answer_score(ops.questions(posts), ops.answers(posts))).checkpoint()
+    _, points, seeds = _seeded(vectors)
+    return _written_report(spark, points, km.kmeans_fit(points, seeds)[0])
+
+
+def _written_report(spark: SparkSession, points: DataFrame, final: list) -> DataFrame:
     out = new_output_dir(spark, "qa_score_clusters")
     km.cluster_report(points, final).write.parquet(out)
     return spark.read.parquet(out).orderBy("median_score", "cluster")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from quarry.functions.constants import AIRPORT_TABLE, CARRIER_TABLE
 from quarry.operators import flights as ops
-from quarry.session import table_path
+from quarry.operators import forecast, network
+from quarry.session import new_output_dir, table_path
 from quarry.sources.flights import parse_flights, read_flight_records, read_lookups
 
 
@@ -166,3 +167,24 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     flown = parse_flights(raw.where(F.col(raw.columns[20]) != ""))
     q = flown.groupBy("carrier").agg(F.percentile_approx("arr_delay", [0.5, 0.95], 10000).alias("p"))
     return q.select("carrier", F.get("p", 0).alias("p50"), F.get("p", 1).alias("p95"))
+
+
+def airport_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airports with their flights and their importance in the flight network."""
+    found = network.airport_importance(network.flown_flights(_raw(spark, data_dir)))
+    named = ops.with_names(found, _lookups(spark, data_dir), {"name": (AIRPORT_TABLE, F.col("airport_id"))})
+    return named.select("airport_id", "name", "departures", "arrivals", "importance")
+
+
+def arrival_delay_forecast(spark: SparkSession, data_dir: str, cutoff: str = "2016-10-01",
+                           model_dir: str | None = None) -> DataFrame:
+    """The expected arrival delay, at take-off, of every flight from ``cutoff`` on.
+
+    The model learns from the flights before that date only.  It is saved to ``model_dir`` (a
+    new folder) or below the shared folder, to be loaded with ``PipelineModel.load``."""
+    flights = forecast.airborne(_raw(spark, data_dir))
+    model = forecast.fit_delay_model(flights.where(F.col("fl_date") < cutoff))
+    model.save(model_dir or new_output_dir(spark, "delay_model"))
+    return forecast.forecast_delays(model, flights.where(F.col("fl_date") >= cutoff)).select(
+        F.col("unique_carrier").alias("carrier"), "fl_date", "origin_airport_id", "dest_airport_id", "crs_dep_time",
+        F.col("delay").alias("arr_delay"), "predicted")

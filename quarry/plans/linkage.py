@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarry.functions.constants import MATCH_THRESHOLD
 from quarry.operators import linkage as ops
 from quarry.operators.graph import connected_components
+from quarry.operators.match_mixture import fit_match_mixture, predict_unlabelled
 from quarry.session import new_output_dir, table_path
 from quarry.sources.linkage import parse_match_lines, read_match_lines, with_parsed_fields
 
@@ -160,7 +161,7 @@ def linkage_match_classifier(spark: SparkSession, data_dir: str, model_dir: str
     pairs = _pairs(spark, data_dir)
     train = pairs.where(F.col("id_1") % 10 != 0)
     model = fit_match_model(train)
-    model.write().overwrite().save(model_dir or new_output_dir(spark, "linkage_model"))
+    model.save(model_dir or new_output_dir(spark, "linkage_model"))
     return predict_matches(model, pairs).select("source_file", "line_no", "predicted", "probability")
 
 
@@ -175,3 +176,9 @@ reach(record_id, other) AS (
   SELECT r.record_id, l.b FROM reach r JOIN links l ON l.a = r.other)
 SELECT record_id, min(other) AS group_id FROM reach GROUP BY record_id
 """
+
+
+def linkage_match_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each pair is a true match, learned from the scores alone."""
+    pairs = _pairs(spark, data_dir).select("source_file", "line_no", "scores")
+    return predict_unlabelled(fit_match_mixture(pairs), pairs).select("source_file", "line_no", "predicted", "probability")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.constants import LANGUAGES
+from quarry.operators import languages
 from quarry.operators import posts as ops
 from quarry.session import new_output_dir, table_path
 from quarry.sources.posts import POST_COLUMNS, read_posts
@@ -95,8 +96,8 @@ SELECT question_id, tag, answer_id, answer_score FROM pairs
 
 def question_answer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each answered question with all of its answers, by answer id."""
-    _, q, a = _qa(spark, data_dir, _SCORE_COLUMNS, materialize=True)
-    return ops.question_answer_groups(ops.question_answer_join(q, a))
+    _, q, a = _qa(spark, data_dir, _SCORE_COLUMNS)
+    return ops.question_answer_groups(q, a)
 
 
 def best_answer_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -359,3 +360,42 @@ SELECT language, questions, articles,
        CAST(rank() OVER (ORDER BY articles DESC) AS INTEGER) AS article_rank
 FROM both_
 """
+
+
+def language_score_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the best-answer scores of every two languages differ, and which scores higher."""
+    _, q, a = _qa(spark, data_dir, _SCORE_COLUMNS)
+    return languages.score_comparison(ops.best_answer_score(q, a))
+
+
+LANGUAGE_SCORE_COMPARISON_SQL = POSTS_SQL_PREFIX + """
+, h AS (SELECT x, y, count(*) AS n FROM vectors GROUP BY x, y),
+sizes AS (SELECT x, count(*) AS size FROM vectors GROUP BY x),
+scores AS (SELECT DISTINCT y FROM vectors),
+upto AS (SELECT g.x, g.size, s.y, coalesce(h.n, 0) AS n,
+                sum(coalesce(h.n, 0)) OVER (PARTITION BY g.x ORDER BY s.y) AS c
+         FROM sizes g CROSS JOIN scores s LEFT JOIN h ON h.x = g.x AND h.y = s.y)
+SELECT [{langs}][a.x // 50000 + 1] AS language_a, [{langs}][b.x // 50000 + 1] AS language_b,
+       max(abs(a.c / a.size - b.c / b.size)) AS distance,
+       sum(a.n * (b.c - b.n / 2)) / max(a.size) / max(b.size) AS a_higher
+FROM upto a JOIN upto b ON a.y = b.y AND a.x < b.x GROUP BY a.x, b.x
+""".replace("{langs}", LANGUAGE_LIST_SQL)
+
+
+def language_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly share of all questions that each language draws, and its change within a year."""
+    _, q, _ = _qa(spark, data_dir, _TIME_COLUMNS)
+    return languages.language_trends(q)
+
+
+LANGUAGE_TRENDS_SQL = POSTS_SQL_PREFIX + f"""
+, asked AS (SELECT CAST(date_trunc('month', created_at) AS DATE) AS month, tag FROM q),
+grid AS (SELECT CAST(m AS DATE) AS month, language
+         FROM (SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS m FROM asked),
+              (SELECT unnest([{LANGUAGE_LIST_SQL}]) AS language)),
+shares AS (SELECT language, month, (SELECT count(*) FROM asked a WHERE a.month = g.month AND a.tag = g.language) AS questions,
+                  (SELECT count(*) FROM asked a WHERE a.month = g.month) AS total FROM grid g)
+SELECT s.language, s.month, s.questions, s.questions / nullif(s.total, 0) AS share,
+       s.questions / nullif(s.total, 0) - b.questions / nullif(b.total, 0) AS change
+FROM shares s LEFT JOIN shares b ON b.language = s.language AND b.month = s.month - INTERVAL 12 MONTH
+"""

@@ -114,3 +114,22 @@ SELECT status, age, sex, count(*) AS respondents, round(sum(tufnwgtp), 2) AS wei
        sum(other * tufnwgtp) / sum(tufnwgtp) AS other
 FROM summary GROUP BY status, age, sex
 """
+
+
+def activity_participation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per activity: weighted hours per day, the share of people who do it, and their hours."""
+    return ops.activity_participation(_survey(spark, data_dir))
+
+
+ACTIVITY_PARTICIPATION_SQL = r"""
+WITH s AS (SELECT DISTINCT ON (tucaseid) tufnwgtp AS w, COLUMNS('^t\d+$') FROM survey_responses),
+long AS (UNPIVOT s ON COLUMNS('^t\d+$') INTO NAME activity VALUE minutes)
+SELECT activity,
+       CASE WHEN regexp_matches(activity, '^t(01|03|11|1801|1803)') THEN 'primary'
+            WHEN regexp_matches(activity, '^t(05|1805)') THEN 'working'
+            WHEN regexp_matches(activity, '^t(02|04|06|07|08|09|10|12|13|14|15|16|18)') THEN 'other' END AS class,
+       coalesce(sum(w * minutes), 0) / 60 / sum(w) AS hours,
+       coalesce(sum(w) FILTER (WHERE minutes > 0), 0) / sum(w) AS participation,
+       sum(w * minutes) FILTER (WHERE minutes > 0) / 60 / sum(w) FILTER (WHERE minutes > 0) AS participant_hours
+FROM long GROUP BY activity
+"""

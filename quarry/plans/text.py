@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from quarry.functions.constants import LANGUAGES
 from quarry.operators import text as ops
-from quarry.session import table_path
+from quarry.operators.redirects import follow_redirects
+from quarry.operators.search import search_articles, write_article_index
+from quarry.session import new_output_dir, table_path
 from quarry.sources.articles import parse_articles, read_article_lines
 from quarry.sources.pages import read_pages
 
@@ -149,3 +151,63 @@ def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WORD_COUNTS_SQL = PAGES_SQL_PREFIX + "SELECT page_id, word, count FROM counts"
+
+
+# Queries searched for unless others are given.
+DEFAULT_QUERIES = ("Java", "Python Ruby Perl", "C++ and Haskell")
+
+
+def article_search(spark: SparkSession, data_dir: str, queries=DEFAULT_QUERIES, index_dir: str | None = None) -> DataFrame:
+    """The ten most relevant articles for each query.
+
+    The index is written to ``index_dir`` (a new folder) or below the shared folder; later
+    queries need only :func:`quarry.operators.search.search_articles` on that folder."""
+    folder = index_dir or new_output_dir(spark, "article_index")
+    write_article_index(_articles(spark, data_dir), folder)
+    return search_articles(spark, folder, queries)
+
+
+def _search_sql(queries) -> str:
+    values = ", ".join("('" + q.replace("'", "''") + "')" for q in queries)
+    return ARTICLES_SQL_PREFIX + f"""
+, one AS (SELECT row_number() OVER () AS id, title, text, list_filter(string_split(text, ' '), lambda x: x <> '') AS ws
+          FROM (SELECT DISTINCT title, text FROM arts)),
+size AS (SELECT count(*) AS n, avg(len(ws)) AS mean FROM one),
+terms AS (SELECT DISTINCT query, unnest(string_split(query, ' ')) AS w FROM (VALUES {values}) AS q(query)),
+found AS (SELECT query, w, id, title, text, len(ws) AS l, len(list_filter(ws, lambda x: x = w)) AS f
+          FROM terms, one WHERE w <> '' AND list_contains(ws, w)),
+held AS (SELECT w, count(DISTINCT id) AS held FROM found GROUP BY w),
+scores AS (SELECT query, title, text,
+                  round(sum(ln(1 + (n - held + 0.5) / (held + 0.5)) * 2.2 * f / (f + 0.3 + 0.9 * l / mean)), 6) AS score
+           FROM found JOIN held USING (w), size GROUP BY query, id, title, text),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY query ORDER BY score DESC, title, text) AS rank FROM scores)
+SELECT query, CAST(rank AS INTEGER) AS rank, title, score FROM ranked WHERE rank <= 10
+"""
+
+
+ARTICLE_SEARCH_SQL = _search_sql(DEFAULT_QUERIES)
+
+
+def article_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every redirect of the dump finally leads: an article, a missing title or a loop."""
+    return follow_redirects(_articles(spark, data_dir))
+
+
+ARTICLE_REDIRECTS_SQL = "WITH RECURSIVE" + ARTICLES_SQL_PREFIX.split("WITH", 1)[1] + """
+, lines AS (SELECT title, CASE WHEN starts_with(text, '#REDIRECT [[')
+                               THEN string_split(substr(text, 13), ']]')[1] END AS target FROM arts),
+titles AS (SELECT title, bool_or(target IS NULL) AS article, min(target) AS target FROM lines GROUP BY title),
+hop AS (SELECT title, target FROM titles WHERE NOT article),
+walk(title, place, hops, passed) AS (
+  SELECT title, target, 1, [title] FROM hop
+  UNION ALL
+  SELECT w.title, h.target, w.hops + 1, list_append(w.passed, w.place) FROM walk w JOIN hop h ON h.title = w.place
+  WHERE NOT list_contains(w.passed, w.place)),
+ends AS (SELECT w.title, w.place, w.hops, CASE WHEN list_contains(w.passed, w.place) THEN 'loop'
+                                            WHEN t.article THEN 'article' ELSE 'missing' END AS status
+         FROM walk w LEFT JOIN titles t ON t.title = w.place
+         WHERE list_contains(w.passed, w.place) OR t.title IS NULL OR t.article)
+SELECT h.title, h.target, e.status, CASE WHEN e.status <> 'loop' THEN e.place END AS final_title,
+       CASE WHEN e.status <> 'loop' THEN CAST(e.hops AS INTEGER) END AS hops
+FROM hop h JOIN ends e ON e.title = h.title
+"""

@@ -24,10 +24,10 @@ def read_flight_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_flight_csv(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
-    """A CSV of on-time records with 24 text fields, optionally with a header line."""
+    """A CSV of on-time records with 24 text fields, optionally with a header line.  A blank is
+    an empty text, quoted or not."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in FLIGHT_FIELDS])
-    return (spark.read.schema(schema).option("header", header)
-            .option("nullValue", "\u0000").option("emptyValue", "").csv(path))
+    return spark.read.schema(schema).option("header", header).csv(path).fillna("")
 
 
 def parse_flights(raw: DataFrame, positions: Mapping[str, int] = FLIGHT_POSITIONS) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.functions.columns import strict_number
+from quarry.functions.columns import where_numeric
 
 POSTS_SCHEMA = T.StructType([
     T.StructField("post_type", T.IntegerType()),
@@ -34,19 +34,15 @@ def read_posts_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a headerless postings CSV.
 
     Empty accepted-answer and parent ids and a missing last field become NULL.  A malformed
-    number fails the job, and so does an empty type, id or score.  The CSV format carries no
-    timestamps.
+    number fails the job, and so does an empty type, id or score, whether the job reads it or
+    not.  The CSV format carries no timestamps.
     """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in _CSV_FIELDS])
     raw = spark.read.schema(schema).option("mode", "PERMISSIVE").csv(path)
-    required = ("post_type", "id", "score")
-    empty = F.exists(F.array(*required), lambda v: F.coalesce(F.trim(v) == "", F.lit(True)))
-    complete = F.when(empty, F.raise_error(F.lit("a posting lacks its type, id or score")).cast("boolean")).otherwise(True)
-    return raw.where(complete).select(
-        strict_number("post_type", "int", "post_type").alias("post_type"),
-        strict_number("id", "bigint", "id").alias("id"),
-        strict_number(F.nullif("accepted_answer", F.lit("")), "bigint", "accepted_answer").alias("accepted_answer"),
-        strict_number(F.nullif("parent_id", F.lit("")), "bigint", "parent_id").alias("parent_id"),
-        strict_number("score", "int", "score").alias("score"),
-        F.nullif(F.col("tag"), F.lit("")).alias("tag"),
-    )
+    numbers = {"post_type": "int", "id": "bigint", "accepted_answer": "bigint", "parent_id": "bigint", "score": "int"}
+    checked = where_numeric(raw, ["post_type", "score"], "int", "posting")
+    checked = where_numeric(checked, ["id"], "bigint", "posting")
+    checked = where_numeric(checked, ["accepted_answer", "parent_id"], "bigint", "posting", blank=True)
+    return checked.select(
+        *[F.nullif(F.trim(c), F.lit("")).try_cast(dtype).alias(c) for c, dtype in numbers.items()],
+        F.nullif(F.col("tag"), F.lit("")).alias("tag"))

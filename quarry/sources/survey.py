@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.columns import where_numeric
+
 
 def typed_survey(raw: DataFrame) -> DataFrame:
     """First column as text, all others as double; names come from the input."""
@@ -19,11 +21,7 @@ def read_survey(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_survey_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A survey CSV whose header names the columns; every cell must be filled."""
+    """A survey CSV whose header names the columns.  All but the first column are numbers; any
+    cell that is blank or no number fails the job."""
     raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    first, *rest = raw.columns
-    from quarry.functions.columns import strict_number
-    return raw.select(F.col(f"`{first}`").alias(first),
-                      *[F.coalesce(strict_number(F.col(f"`{c}`"), "double", c),
-                                   F.raise_error(F.lit(f"empty survey cell in {c}"))).alias(c)
-                        for c in rest])
+    return typed_survey(where_numeric(raw, raw.columns[1:], "double", "survey"))

@@ -66,6 +66,11 @@ CASES = {
     "article_term_counts": (text.article_term_counts, text.ARTICLE_TERM_COUNTS_SQL),
     "article_language_ranking": (text.article_language_ranking, text.ARTICLE_LANGUAGE_RANKING_SQL),
     "article_language_pairs": (text.article_language_pairs, text.ARTICLE_LANGUAGE_PAIRS_SQL),
+    "article_search": (text.article_search, text.ARTICLE_SEARCH_SQL),
+    "article_redirects": (text.article_redirects, text.ARTICLE_REDIRECTS_SQL),
+    "activity_participation": (survey.activity_participation, survey.ACTIVITY_PARTICIPATION_SQL),
+    "language_score_comparison": (qa.language_score_comparison, qa.LANGUAGE_SCORE_COMPARISON_SQL),
+    "language_trends": (qa.language_trends, qa.LANGUAGE_TRENDS_SQL),
     "word_counts": (text.word_counts, text.WORD_COUNTS_SQL),
     "time_usage_weighted": (survey.time_usage_weighted, survey.TIME_USAGE_WEIGHTED_SQL),
     "posts_stream_dedup": (streams.posts_stream_dedup, streams.POSTS_STREAM_DEDUP_SQL),

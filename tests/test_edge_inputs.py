@@ -19,11 +19,11 @@ def test_an_article_without_separator_fails_every_job(spark, scratch, job):
 
 def test_character_references(spark):
     pages = ["caf&eacute; x", "caf&eacute; &#33;", "&#65;&#x42;c &#xe9;&#8364;&#128512;", "&amp;#33; &amp;lt;", "&#0; &#xd800; &#9999999; &#99999999;",
-             "&#; &#x; &#33", "a&#32;&#32;b", None, ""]
+             "&#; &#x; &#33", "a&#32;&#32;b", "&#00000065;&#x0000000042;&#x110000000000000041;&#000;", None, ""]
     df = spark.createDataFrame([*enumerate(pages)], "i int, html string")
     got = [r.t for r in df.select("i", visible_text("html").alias("t")).orderBy("i").collect()]
     assert got == ["caf&eacute; x", "caf&eacute; !", "ABc é€😀", "&#33; &lt;",
-                   "� � � &#99999999;", "&#; &#x; &#33", "a b", None, ""]
+                   "� � � �", "&#; &#x; &#33", "a b", "AB��", None, ""]
 
 
 def test_a_filter_on_page_text_reaches_the_scan(spark, sf0001):
@@ -47,5 +47,5 @@ def test_questions_without_answers_give_no_clusters(spark, scratch, job):
 def test_a_posting_without_type_id_or_score_fails(spark, scratch, line):
     with open(f"{scratch}/posts.csv", "w") as f:
         f.write("2,8,,1,5\n" + line + "\n")
-    with pytest.raises(Exception, match="lacks its type, id or score"):
+    with pytest.raises(Exception, match="empty posting cell in (post_type|id|score)"):
         read_posts_csv(spark, f"{scratch}/posts.csv").select("tag").collect()
