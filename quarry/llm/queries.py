@@ -15,8 +15,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import (bpe, decontamination, html_text, language_id, quality_classifier, quality_rules, simhash,
-                        token_files, toxicity, url_filter)
+from quarry.llm import (bpe, centroids, decontamination, html_text, language_id, phrases, quality_classifier,
+                        quality_rules, simhash, token_counts, token_files, toxicity, url_filter)
 from quarry.session import new_output_dir, table_path
 
 
@@ -122,3 +122,29 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", (F.col("quality") * (2 - F.col("toxic"))).alias("grade")))
     return graded.select("doc_id", F.coalesce(_remainder(5) == 0, F.lit(False)).alias("held_out"), "expected_grade",
                          "tail_probability", (F.col("tail_probability") >= 0.5).alias("kept"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster and distance, with its cluster's centroid and inertia."""
+    points = centroids.whole_vectors(_table(spark, data_dir, "embeddings"), "vec_id", "embedding", dims=64, scale=64)
+    found, final = centroids.cluster_vectors(points, k=16, rounds=3)
+    inertia = dict(found.groupBy("cluster").agg(F.sum("distance")).collect())   # a row for each centroid
+    digests = centroids.centroid_digests(final)
+    rows = [(c, n, sum(inertia.values()), digests[c]) for c, n in inertia.items()]
+    clusters = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.join(F.broadcast(clusters), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, cache_dir: str | None = None, limit: int = 1024) -> DataFrame:
+    """The length of each document in bytes and tokens, and whether it is over ``limit`` tokens.
+
+    Give a ``cache_dir`` to keep the counts for later runs; without one they are counted anew."""
+    counted = token_counts.count_tokens(_table(spark, data_dir, "documents"), cache_dir or new_output_dir(spark, "token_counts"),
+                                        _tokenizer("byte_bpe_50k.json"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words stand together far more often than chance."""
+    return phrases.collocations(_table(spark, data_dir, "documents"), min_count=100, top=2000)
