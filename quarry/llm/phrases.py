@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from quarry.session import new_output_dir
 
 LONGEST = 5                    # words of a phrase
-SUFFIXES_PER_TASK = 2_000_000
-SLICE_BYTES = 8 << 20          # text whose words are looked at together
+SUFFIXES_PER_TASK = 500_000
+SLICE_BYTES = 2 << 20          # text whose words are looked at together
 BITMAP = 1 << 24               # places of the bitmap of frequent words, 2 MB
 
 # Between the words of a suffix.  Nothing sorts before it: words write bytes 0 and 1 as two.

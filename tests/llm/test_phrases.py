@@ -44,7 +44,7 @@ def documents():
     return docs + [("one two three four five six seven " * 30, "long")]
 
 
-@pytest.mark.parametrize("per_task", [2_000_000, 40])
+@pytest.mark.parametrize("per_task", [500_000, 40])
 def test_collocations_match_a_plain_count(spark, documents, monkeypatch, per_task):
     monkeypatch.setattr(phrases, "SUFFIXES_PER_TASK", per_task)   # 40: groups go on from task to task
     docs = spark.createDataFrame(documents, "text string, lang string").repartition(5)
