@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +23,12 @@ from quarry.session import new_output_dir
 LONGEST = 5                    # words of a phrase
 SUFFIXES_PER_TASK = 500_000
 SLICE_BYTES = 2 << 20          # text whose words are looked at together
-BITMAP = 1 << 24               # places of the bitmap of frequent words, 2 MB
+
+# Pairs of words are first counted roughly, many pairs to a place.  There is a place for every
+# so many words of the corpus, up to a bound that keeps the counts small enough for a task.
+WORDS_PER_PLACE = 16
+MOST_PLACES = 1 << 26
+PART = 4096                    # places whose counts are added up together
 
 # Between the words of a suffix.  Nothing sorts before it: words write bytes 0 and 1 as two.
 JOINT = "\0"
@@ -84,19 +90,72 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                "times": pa.array(times, pa.int64())})
 
 
-def _suffixes(frequent: np.ndarray) -> Callable:
-    """Makes the suffixes of frequent words, each as its language and 2 to ``LONGEST`` words.
-    Equal ones in a slice are counted at once, so copied texts don't multiply them."""
+def _pairs(lang: str, words: _Words, places: int) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each word with the next one, and whether a phrase may hold both."""
+    hashes = np.array([zlib.crc32(f"{lang}{JOINT}{w}".encode()) for w in words.distinct.to_pylist()], np.uint64)[words.ids]
+    mixed = (hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:]) * np.uint64(0xD6E8FEB86659FD93)
+    return (mixed >> np.uint64(32)).astype(np.int64) % places, words.piece[:-1] == words.piece[1:]
+
+
+def _count_pairs(places: int, min_count: int) -> Callable:
+    """Counts the pairs of a task's words in ``places``, up to ``min_count``, which is all that
+    matters; parts without any are left out."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(places, np.min_scalar_type(min_count))
+        for lang, words in _slices(batches):
+            place, together = _pairs(lang, words, places)
+            found, times = np.unique(place[together], return_counts=True)
+            counts[found] = np.minimum(counts[found] + times, min_count)
+        parts = counts.reshape(-1, PART)
+        used = np.flatnonzero(parts.any(axis=1))
+        for some in np.array_split(used, len(used) // 1000 + 1):
+            yield pa.record_batch({"part": pa.array(some, pa.int64()), "counts": pa.array([parts[i].tobytes() for i in some], pa.binary())})
+
+    return count
+
+
+def _frequent_places(min_count: int) -> Callable:
+    """Adds up the counts of each part and marks the places with ``min_count`` pairs or more."""
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {}
+        for part, counts in (row for b in batches for row in zip(b.column("part").to_pylist(), b.column("counts"))):
+            more = np.frombuffer(counts.as_py(), np.min_scalar_type(min_count))
+            sums[part] = np.minimum(sums.get(part, 0) + more.astype(np.int64), min_count)
+        yield pa.record_batch({"part": pa.array([*sums], pa.int64()),
+                               "bits": pa.array([np.packbits(n >= min_count).tobytes() for n in sums.values()], pa.binary())})
+
+    return mark
+
+
+def _frequent_pairs(texts: DataFrame, n_words: int, min_count: int) -> np.ndarray:
+    """A bitmap of the places that ``min_count`` pairs or more share.  A frequent pair's place is
+    always among them; a rare pair's may be, which only means more suffixes to sort."""
+    places = max(PART, min(MOST_PLACES, 1 << (n_words // WORDS_PER_PLACE).bit_length()))
+    parts = texts.mapInArrow(_count_pairs(places, min_count), "part long, counts binary").repartition("part").mapInArrow(
+        _frequent_places(min_count), "part long, bits binary").collect()
+    bitmap = np.zeros((places // PART, PART // 8), np.uint8)
+    for part, bits in parts:
+        bitmap[part] = np.frombuffer(bits, np.uint8)
+    return bitmap.ravel()
+
+
+def _suffixes(frequent: Broadcast) -> Callable:
+    """Makes the suffixes that begin with a frequent pair, each as its language and 2 to
+    ``LONGEST`` words, up to the first rare pair.  Equal ones in a slice are counted at once,
+    so copied texts don't multiply them."""
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bitmap = frequent.value
         for lang, words in _slices(batches):
-            places = [zlib.crc32(f"{lang}{JOINT}{w}".encode()) % BITMAP for w in words.distinct.to_pylist()]
-            known = frequent[np.array(places, np.int64)][words.ids]
-            reach, columns = known, [words.ids]
+            place, together = _pairs(lang, words, 8 * len(bitmap))
+            goes_on = together & (bitmap[place >> 3] >> (7 - (place & 7)) & 1 > 0)
+            reach, columns = np.ones(len(words.ids), bool), [words.ids]
             for k in range(1, LONGEST):
-                follows = np.zeros(len(known), bool)
-                follows[:-k] = reach[:-k] & known[k:] & (words.piece[:-k] == words.piece[k:])
-                column = np.full(len(known), -1, np.int32)
+                follows = np.zeros(len(words.ids), bool)
+                follows[:-k] = reach[:-k] & goes_on[k - 1:]
+                column = np.full(len(words.ids), -1, np.int32)
                 column[follows] = words.ids[np.flatnonzero(follows) + k]
                 reach = follows
                 columns.append(column)
@@ -154,19 +213,6 @@ def _groups(min_count: int) -> Callable:
     return groups
 
 
-def _frequent_words(words: DataFrame) -> np.ndarray:
-    """A bitmap with a place for each of ``words (lang, word)``.  Its size is fixed: where many
-    words share places, more suffixes are sorted, but the counts stay the same."""
-    place = F.crc32(F.concat("lang", F.lit(JOINT), "word").cast("binary")) % BITMAP + 1
-    parts = words.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
-    bitmap = np.zeros(BITMAP, bool)
-    for part, bits in parts:
-        found = np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little")
-        bitmap[(part - 1) * len(found):part * len(found)] = found
-    return bitmap
-
-
 def count_phrases(docs: DataFrame, folder: str, min_count: int = 100) -> None:
     """Counts the phrases of 1 to ``LONGEST`` words in ``docs (text, lang)`` that occur
     ``min_count`` times or more in their language, below the new folder ``folder``.
@@ -175,8 +221,8 @@ def count_phrases(docs: DataFrame, folder: str, min_count: int = 100) -> None:
     - ``phrases (phrase, times)``: the frequent phrases, each as its language and words
       with ``JOINT`` between them.
 
-    Only suffixes of frequent words are written and dealt out, and they are dealt out by all
-    their words, so that even a very common beginning is spread over many tasks."""
+    Only suffixes that begin with a frequent pair are written and dealt out.  They are dealt
+    out by all their words, so that even a very common beginning is spread over many tasks."""
     spark = docs.sparkSession
     lang = F.coalesce("lang", F.lit("und"))
     for char, escape in ESCAPES:
@@ -184,12 +230,14 @@ def count_phrases(docs: DataFrame, folder: str, min_count: int = 100) -> None:
     texts = docs.select(lang.alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     texts.mapInArrow(_count_words, "lang string, word string, times long").groupBy("lang", "word").agg(
         F.sum("times").alias("times")).write.parquet(f"{folder}/words")
-    frequent = spark.read.parquet(f"{folder}/words").where(F.col("times") >= min_count)
-    texts.mapInArrow(_suffixes(_frequent_words(frequent)), "suffix string, times long").write.parquet(f"{folder}/suffixes")
+    words = spark.read.parquet(f"{folder}/words")
+    n_words = words.agg(F.sum("times")).first()[0] or 0
+    frequent = spark.sparkContext.broadcast(_frequent_pairs(texts, n_words, min_count))
+    texts.mapInArrow(_suffixes(frequent), "suffix string, times long").write.parquet(f"{folder}/suffixes")
     suffixes = spark.read.parquet(f"{folder}/suffixes")
     tasks = suffixes.count() // SUFFIXES_PER_TASK + 1
     longer = suffixes.repartitionByRange(tasks, "suffix").mapInArrow(_groups(min_count), "phrase string, times long")
-    single = frequent.select(F.concat("lang", F.lit(JOINT), "word").alias("phrase"), "times")
+    single = words.where(F.col("times") >= min_count).select(F.concat("lang", F.lit(JOINT), "word").alias("phrase"), "times")
     longer.groupBy("phrase").agg(F.sum("times").alias("times")).where(F.col("times") >= min_count).unionByName(
         single).write.parquet(f"{folder}/phrases")
 
