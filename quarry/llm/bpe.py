@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import re
 from array import array
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +19,15 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.texts import Memo, keep_latest, strings
+from quarry.llm.texts import MEMO_SIZE, Memo, keep_latest, strings
 
 # How byte-level models split text into words before any merging.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 SPACES = re.compile(r" \s* ")
 
+# States of the byte-by-byte walk that a worker keeps before it starts anew.
+MOST_STATES = 200_000
+
 
 def _byte_letters() -> dict[str, int]:
     """The letter that stands for each byte in a model file: printable bytes stand for
@@ -60,9 +64,16 @@ class TokenAutomaton:
             self._add_gadget(rank, pieces[a], pieces[b], pieces[a + b])
             if a in self.tokens and b in self.tokens and self._arc_at(pieces[a], pieces[b], rank):
                 self.tokens[a + b] = pieces[a + b]
-        self.longest: dict[bytes, int] = {}                            # token with the same first two bytes
-        for piece in self.tokens:
-            self.longest[piece[:2]] = max(len(piece), self.longest.get(piece[:2], 1))
+        self.sizes = {i: len(p) for p, i in self.tokens.items()}
+        self.beginnings = {b"", *(p[:k] for p in self.tokens for k in range(1, len(p)))}
+        self._forget_steps()
+
+    def _forget_steps(self) -> None:
+        """A state is what may still grow into a token, with the last token before each of its
+        bytes and at its end.  States and the steps between them are added when first used."""
+        self.states, self.last = [(b"", (-1,))], [-1]
+        self.numbers = {self.states[0]: 0}
+        self.steps = Memo(self._step, 1 << 62)
 
     def _add_gadget(self, rank: int, a: int, b: int, c: int) -> None:
         if c in self.made:
@@ -82,29 +93,38 @@ class TokenAutomaton:
                 rank, x = self.made[x], self.parts[x][1]
         return False
 
+    def _step(self, at: int) -> int:
+        """The state after one more byte, as its number times 256; ``at`` is that of the state
+        before plus the byte.
+
+        Each string has just one right tokenization, whose beginnings are right too.  So just
+        one token can end here: one with an arc from the last token before it."""
+        start, lasts = self.states[at >> 8]
+        start += bytes([at & 0xFF])
+        last = next(t for k, before in enumerate(lasts)
+                    if (t := self.tokens.get(start[k:])) is not None and (before < 0 or self.table[before, t]))
+        lasts += last,
+        k = next(k for k in range(len(start) + 1) if start[k:] in self.beginnings)
+        state = start[k:], lasts[k:]
+        if state not in self.numbers:
+            self.numbers[state] = len(self.states)
+            self.states.append(state)
+            self.last.append(last)
+        return self.numbers[state] << 8
+
     def encode(self, word: bytes) -> list[int]:
-        """The tokens of the one path that spells ``word``.
-
-        A prefix of a right tokenization is right too, and each string has just one, so a
-        position that was reached and led nowhere need not be tried again."""
-        path, ends, lengths = [], [0], [min(len(word), self.longest.get(word[:2], 1))]
-        seen = bytearray(len(word) + 1)
-        while ends[-1] < len(word):
-            at, size = ends[-1], lengths[-1]
-            while size:
-                token = None if seen[at + size] else self.tokens.get(word[at:at + size])
-                if token is not None and (not path or self.table[path[-1], token]):
-                    break
-                size -= 1
-            if size:
-                seen[at + size] = 1
-                lengths[-1] = size - 1
-                path.append(token)
-                ends.append(at + size)
-                lengths.append(min(len(word) - at - size, self.longest.get(word[at + size:at + size + 2], 1)))
-            else:
-                path.pop(), ends.pop(), lengths.pop()
-        return path
+        """The tokens of ``word``: one walk over its bytes by the table of steps, then back along
+        the tokens that ended where the next one begins."""
+        if len(self.states) > MOST_STATES:
+            self._forget_steps()
+        state, steps = 0, self.steps
+        states = [state := steps[state | byte] for byte in word]
+        path, at = [], len(word)
+        while at:
+            token = self.last[states[at - 1] >> 8]
+            path.append(token)
+            at -= self.sizes[token]
+        return path[::-1]
 
 
 class BytePairCodec:
@@ -120,8 +140,8 @@ class BytePairCodec:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.words = regex.compile(WORD_PATTERN)
         self.marks = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")")
-        self.word_ids = Memo(lambda word: array("i", self.automaton.encode(word.encode())).tobytes())
-        self.stretch_ids = Memo(lambda stretch: self._pack(" " + stretch))   # from one space to the next
+        self.word_ids = Memo(self._pack_word)
+        self.stretch_ids = Memo(self._pack_stretch, 2 * MEMO_SIZE)   # from one space to the next
         labels = self.automaton.labels | {i: t.encode() for t, i in self.special.items()}
         self.lengths = np.zeros(max(labels) + 1, np.int64)
         self.lengths[list(labels)] = [*map(len, labels.values())]
@@ -129,6 +149,13 @@ class BytePairCodec:
         self.starts[list(labels)] = np.cumsum([0, *map(len, labels.values())])[:-1]
         self.letters = np.frombuffer(b"".join(labels.values()), np.uint8)
 
+    def _pack_word(self, word: str) -> bytes:
+        return array("i", self.automaton.encode(word.encode())).tobytes()
+
+    def _pack_stretch(self, stretch: str) -> bytes:
+        plain = stretch.isascii() and stretch.isalpha()   # a single word
+        return self._pack_word(" " + stretch) if plain else self._pack(" " + stretch)
+
     def _pack(self, text: str) -> bytes:
         return b"".join(map(self.word_ids.__getitem__, self.words.findall(text)))
 
@@ -157,6 +184,18 @@ class BytePairCodec:
         return self.letters[at].tobytes().decode("utf-8", "replace")
 
 
+def _codec_of(docs: DataFrame, model_path: str) -> Callable[[], BytePairCodec]:
+    """Gives tasks the codec of a model file, which the driver reads."""
+    with open(model_path, encoding="utf-8") as f:
+        model = docs.sparkSession.sparkContext.broadcast(f.read())
+    return lambda: keep_latest(BytePairCodec, model.value)
+
+
+def _lists(ids: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, ids)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*ids, np.empty(0, np.int32)])))
+
+
 def encode(docs: DataFrame, model_path: str) -> DataFrame:
     """``(doc_id, ids)``: the token ids of every text of ``docs (doc_id, text)``.
 
@@ -164,15 +203,11 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
     Special tokens written out in a text become their ids.  A null or empty text has no
     ids.  Rows are handled one by one, so repeated rows and ids are kept as they are;
     other columns are left out."""
-    with open(model_path, encoding="utf-8") as f:
-        model = docs.sparkSession.sparkContext.broadcast(f.read())
+    codec = _codec_of(docs, model_path)
 
     @F.arrow_udf("array<int>")
     def ids_of(texts: pa.Array) -> pa.Array:
-        own = keep_latest(BytePairCodec, model.value)
-        ids = [*map(own.encode, strings(texts))]
-        ends = np.cumsum([0, *map(len, ids)])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*ids, np.empty(0, np.int32)])))
+        return _lists([*map(codec().encode, strings(texts))])
 
     return docs.select("doc_id", ids_of("text").alias("ids"))
 
@@ -180,12 +215,26 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
 def decode(tokens: DataFrame, model_path: str) -> DataFrame:
     """``tokens (doc_id, ids)`` with a column ``decoded``: the text that the ids stand for.
     Bytes that are no UTF-8 become U+FFFD; null ids give an empty text."""
-    with open(model_path, encoding="utf-8") as f:
-        model = tokens.sparkSession.sparkContext.broadcast(f.read())
+    codec = _codec_of(tokens, model_path)
 
     @F.arrow_udf("string")
     def text_of(ids: pa.Array) -> pa.Array:
-        own = keep_latest(BytePairCodec, model.value)
+        own = codec()
         return pa.array([own.decode(i.values.to_numpy() if i.is_valid else np.empty(0, np.int32)) for i in ids], pa.string())
 
     return tokens.select("doc_id", "ids", text_of("ids").alias("decoded"))
+
+
+def round_trip(docs: DataFrame, model_path: str) -> DataFrame:
+    """``(doc_id, ids, decoded)``: what :func:`encode` and then :func:`decode` give, with each text
+    encoded once.  Chained, Spark may run the encoding again for each column that needs it."""
+    codec = _codec_of(docs, model_path)
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def both(texts: pa.Array) -> pa.Array:
+        own = codec()
+        ids = [*map(own.encode, strings(texts))]
+        return pa.StructArray.from_arrays([_lists(ids), pa.array(map(own.decode, ids), pa.string())], ["ids", "decoded"])
+
+    # A generator runs once for each row, whatever is selected from it.
+    return docs.select("doc_id", F.inline(F.array(both("text"))))

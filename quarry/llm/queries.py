@@ -36,8 +36,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document in byte-level BPE tokens and back: counts and digests of both."""
-    model = _tokenizer("byte_bpe_50k.json")
-    texts = bpe.decode(bpe.encode(_table(spark, data_dir, "documents"), model), model)
+    texts = bpe.round_trip(_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
     return texts.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -48,3 +48,18 @@ def test_merges_of_equal_tokens_go_from_left_to_right():
 
 def test_no_rows(spark):
     assert bpe.encode(spark.createDataFrame([], "doc_id long, text string"), MODEL).collect() == []
+
+
+def test_round_trip_is_encode_then_decode(spark, texts):
+    df = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").repartition(3)
+    apart = bpe.decode(bpe.encode(df, MODEL), MODEL).orderBy("doc_id").collect()
+    assert bpe.round_trip(df, MODEL).orderBy("doc_id").collect() == apart
+
+
+def test_the_walk_starts_anew_when_it_has_many_states(monkeypatch):
+    codec = bpe.BytePairCodec(open(MODEL, encoding="utf-8").read())
+    words = [w.encode() for w in (" tokenization", " encoding", "ization", " unbelievable", "éè", " tokenization")]
+    whole = [codec.automaton.encode(w) for w in words]
+    monkeypatch.setattr(bpe, "MOST_STATES", 5)
+    assert [codec.automaton.encode(w) for w in words] == whole
+    assert len(codec.automaton.states) <= 5 + len(words[-1])
