@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.texts import MEMO_SIZE, Memo, keep_latest, strings
+from quarry.llm.texts import Memo, keep_latest, strings
 
 # How byte-level models split text into words before any merging.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -141,7 +141,7 @@ class BytePairCodec:
         self.words = regex.compile(WORD_PATTERN)
         self.marks = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.word_ids = Memo(self._pack_word)
-        self.stretch_ids = Memo(self._pack_stretch, 2 * MEMO_SIZE)   # from one space to the next
+        self.stretch_ids = Memo(self._pack_stretch)   # from one space to the next
         labels = self.automaton.labels | {i: t.encode() for t, i in self.special.items()}
         self.lengths = np.zeros(max(labels) + 1, np.int64)
         self.lengths[list(labels)] = [*map(len, labels.values())]
