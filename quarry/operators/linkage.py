@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.columns import nan_to_null
 from quarry.functions.constants import MATCH_SCORE_NAMES, MATCH_SCORE_POSITIONS, MATCH_THRESHOLD
+from quarry.session import ensure_checkpoint_dir
 
 
 def score_at(i: int, scores: str = "scores") -> Column:
@@ -79,3 +80,31 @@ def threshold_sweep(scored: DataFrame, thresholds: Sequence[float]) -> DataFrame
             for t in thresholds]
     return scored.groupBy("matched").agg(F.array(*cols).alias("_s")).select(
         F.inline("_s"), "matched").select("threshold", "matched", "pairs")
+
+
+def one_to_one_links(scored: DataFrame, threshold: float) -> DataFrame:
+    """At most one partner for each record of ``scored (id_1, id_2, score)``:
+    ``(record_a, record_b, score)`` with the smaller id first.
+
+    Pairs of two records scoring ``threshold`` or more are ranked by score, then by ids.  A
+    pair is kept if no better one that was kept holds either record.
+
+    In every round, pairs that are the best left for both of their records are kept, and all
+    others of these records go.  That gives the same pairs as going down the ranking, in as many
+    rounds as the longest run of pairs that each wait for a better one.
+    """
+    ensure_checkpoint_dir(scored.sparkSession)
+    a, b = F.least("id_1", "id_2").alias("record_a"), F.greatest("id_1", "id_2").alias("record_b")
+    left = scored.where((F.col("score") >= threshold) & (F.col("id_1") != F.col("id_2"))).groupBy(a, b).agg(
+        F.round(F.max("score"), 6).alias("score")).checkpoint()
+    kept = left.limit(0)
+    while not left.isEmpty():
+        rank = F.struct((-F.col("score")).alias("minus"), "record_a", "record_b").alias("rank")
+        wishes = left.select(F.explode(F.array("record_a", "record_b")).alias("record"), rank)
+        best = wishes.groupBy("record").agg(F.min("rank").alias("rank")).groupBy("rank").count().where("count = 2")
+        chosen = best.select("rank.record_a", "rank.record_b", (-F.col("rank.minus")).alias("score")).checkpoint()
+        taken = chosen.select(F.explode(F.array("record_a", "record_b")).alias("record"))
+        left = left.join(taken, left["record_a"] == taken["record"], "left_anti").join(
+            taken, F.col("record_b") == taken["record"], "left_anti").checkpoint()
+        kept = kept.unionByName(chosen)
+    return kept

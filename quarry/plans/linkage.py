@@ -178,6 +178,11 @@ SELECT record_id, min(other) AS group_id FROM reach GROUP BY record_id
 """
 
 
+def linkage_one_to_one(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best-scoring partner of each record, where a record has only one true match."""
+    return ops.one_to_one_links(_scored(spark, data_dir), MATCH_THRESHOLD)
+
+
 def linkage_match_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each pair is a true match, learned from the scores alone."""
     pairs = _pairs(spark, data_dir).select("source_file", "line_no", "scores")
