@@ -29,7 +29,7 @@ SPACES = re.compile(r" \s* ")
 MOST_STATES = 200_000
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The letter that stands for each byte in a model file: printable bytes stand for
     themselves, the others are numbered from U+0100."""
     own = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -132,7 +132,7 @@ class BytePairCodec:
 
     def __init__(self, model: str):
         spec = json.loads(model)
-        letters = _byte_letters()
+        letters = byte_letters()
         spell = lambda piece: bytes(letters[c] for c in piece)
         merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
         self.automaton = TokenAutomaton({spell(p): i for p, i in spec["model"]["vocab"].items()},

@@ -8,21 +8,26 @@ at once and needs no branch for each id.
 
 from __future__ import annotations
 
+import json
 import re
 import zlib
 from array import array
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quarry.llm.texts import keep_latest, strings
+from quarry.llm.bpe import byte_letters
+from quarry.llm.texts import keep_latest, strings, utf8
 
 # Bytes of each of the four ranks that a control byte stands for (2 bits each, less one).
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8) + 1
-DOCS_PER_FILE = 200_000
+IDS_PER_FILE = 20_000_000      # what one task sorts and writes: 40 or 80 MB
 
 
 def pack(ranks: np.ndarray) -> tuple[bytes, bytes]:
@@ -43,77 +48,78 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
     return ranks.view("<u4").ravel()
 
 
-# A word of Latin letters, ASCII signs, or both: no token reaches from the word into the signs.
-# An apostrophe can begin an ending such as 's, and < a special token.
-WORD_AND_SIGNS = re.compile(r"([A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u012F\u0131-\u024F]*)([!-&(-/:;=-@\[-`{-~]*)")
-KNOWN_STRETCHES = 200_000
+# Characters that Python and the tokenizers library lower-case or take for spaces in
+# different ways.  Texts with any of them take the library's way.
+UNLIKE = re.compile("[\x1C-\x1F\u0130\u03A3]")
 
 
-class _Encoder:
-    """Whole texts by a tokenizer that treats what stands between spaces on its own.
+class WordEncoder:
+    """Whole texts by a BPE tokenizer that drops white space and marks the ends of words.
 
-    The stretches between spaces repeat within a corpus, so each one's tokens are remembered.
-    The new words and signs of a text are normalized in one call and go straight to the
-    tokenizer's model; what holds anything else takes the tokenizer's whole way."""
+    A word's end is written as a space, which no word holds.  Merging a word's last letter with
+    that space comes before all other merges, so plain byte-pair merging gives the same ids."""
 
     def __init__(self, model: str):
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.no_truncation(), self.tokenizer.no_padding()
-        self.model = self.tokenizer.model
-        self.words: dict[str, bytes] = {"": b""}
-        self.stretches: dict[str, bytes] = {}
-
-    def _ids(self, text: str) -> bytes:
-        return array("i", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-    def _learn_words(self, words: list[str]) -> None:
-        text = self.tokenizer.normalizer.normalize_str(" ".join(words))
-        pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(text)
-        if len(pieces) == len(words):
-            self.words.update((w, array("i", [t.id for t in self.model.tokenize(p)]).tobytes())
-                              for w, (p, _) in zip(words, pieces))
-        else:   # some word is split further
-            self.words.update((w, self._ids(w)) for w in words)
-
-    def _learn(self, stretches: set[str]) -> None:
-        split = {s: m.groups() for s in stretches if (m := WORD_AND_SIGNS.fullmatch(s))}
-        self._learn_words([*{w for ws in split.values() for w in ws}.difference(self.words)])
-        self.stretches.update((s, self.words[word] + self.words[signs]) for s, (word, signs) in split.items())
-        self.stretches.update((s, self._ids(s)) for s in stretches.difference(split))
-
-    def encode(self, text: str) -> bytes:
-        stretches = text.replace("\n", " ").split(" ")
-        new = set(stretches).difference(self.stretches)
-        if len(self.stretches) + len(new) > KNOWN_STRETCHES:
-            self.words, self.stretches = {"": b""}, {}
-            new = set(stretches)
-        if new:
-            self._learn(new)
-        return b"".join(map(self.stretches.__getitem__, stretches))
-
-
-def token_ids(docs: DataFrame, model_path: str, end_id: int) -> DataFrame:
-    """``(doc_id, ids)``: every text of ``docs (doc_id, text)`` in tokens, then ``end_id``.
-
-    ``model_path`` names a tokenizer's JSON file, read by the driver.  The tokenizer must
-    drop white space, so that no token reaches over a space or line end.  A null or empty
+        spec = json.loads(model)
+        self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.special = [t["content"] for t in spec["added_tokens"]]
+        letters, end = byte_letters(), spec["model"]["end_of_word_suffix"]
+        ranks = {bytes(letters[c] for c in p.removesuffix(end)) + b" " * p.endswith(end): i
+                 for p, i in spec["model"]["vocab"].items() if p not in self.special}
+        self.merging = tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> list[int]:
+        if not UNLIKE.search(text) and is_normalized("NFC", text) and not any(s in text for s in self.special):
+            words = " ".join([*self.words.findall(text.lower()), ""])
+            if words.isprintable():     # else it may hold letters newer than Python's Unicode tables
+                return self.merging.encode_ordinary(words)
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def id_type(model: str, end_id: int) -> str:
+    """The array type code that holds every id of a tokenizer: 2 bytes each, or 4 where there are more."""
+    spec = json.loads(model)
+    ids = [end_id, *spec["model"]["vocab"].values(), *(t["id"] for t in spec["added_tokens"])]
+    return "H" if max(ids) < 1 << 16 else "I"
+
+
+def token_ids(docs: DataFrame, model: str, end_id: int) -> DataFrame:
+    """``(doc_id, ids)``: every text of ``docs (doc_id, text)`` in tokens, then ``end_id``, as the
+    bytes of an array of :func:`id_type`.
+
+    ``model`` is a tokenizer's JSON; see :class:`WordEncoder` for its kind.  A null or empty
     text is ``end_id`` alone."""
-    with open(model_path, encoding="utf-8") as f:
-        model = docs.sparkSession.sparkContext.broadcast(f.read())
-    end = np.array([end_id], "<i4").tobytes()
+    sent, kind = docs.sparkSession.sparkContext.broadcast(model), id_type(model, end_id)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        own = keep_latest(_Encoder, model.value)
-        ids = [own.encode(t) + end for t in strings(texts)]
-        ends = np.cumsum([0, *map(len, ids)]) // 4
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+        own = keep_latest(WordEncoder, sent.value)
+        return pa.array((array(kind, own.encode(t) + [end_id]).tobytes() for t in strings(texts)), pa.binary())
 
     return docs.select("doc_id", encode("text").alias("ids"))
 
 
+def id_counts(tokens: DataFrame, kind: str) -> DataFrame:
+    """``(id, n)``: how often each id stands in ``tokens (ids)``, arrays of type ``kind``.  Every
+    task adds its own up first."""
+
+    def count(batches):
+        total = np.zeros(0, np.int64)
+        for batch in batches:
+            for ids in utf8(batch.column(0)):
+                own = np.bincount(np.frombuffer(ids, kind), minlength=len(total))
+                own[:len(total)] += total
+                total = own
+        ids = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total[ids])], ["id", "n"])
+
+    return tokens.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+
+
 def write_token_files(docs: DataFrame, folder: str, model_path: str, end_id: int,
-                      docs_per_file: int = DOCS_PER_FILE) -> None:
+                      ids_per_file: int = IDS_PER_FILE) -> None:
     """Writes the tokens of ``docs (doc_id, text)`` below the new folder ``folder``.
 
     - ``ranks``: which id has which rank, the most frequent first (ties: smaller id).
@@ -125,10 +131,13 @@ def write_token_files(docs: DataFrame, folder: str, model_path: str, end_id: int
     over the whole corpus.  The ranks are as many as the vocabulary has ids, so they fit
     into every task.  No documents give files without rows."""
     spark = docs.sparkSession
-    token_ids(docs, model_path, end_id).write.parquet(f"{folder}/ids")
+    with open(model_path, encoding="utf-8") as f:
+        model = f.read()
+    kind = id_type(model, end_id)
+    token_ids(docs, model, end_id).write.parquet(f"{folder}/ids")
     ids = spark.read.parquet(f"{folder}/ids")
-    counts = ids.select(F.explode("ids").alias("id")).groupBy("id").count().collect()
-    order = [r.id for r in sorted(counts, key=lambda r: (-r["count"], r.id))]
+    counts = sorted(id_counts(ids, kind).collect(), key=lambda r: (-r.n, r.id))
+    order = [r.id for r in counts]
     spark.createDataFrame([*enumerate(order)], "rank int, id int").coalesce(1).write.parquet(f"{folder}/ranks")
     rank_of = np.zeros(max(order, default=0) + 1, np.uint32)
     rank_of[order] = np.arange(len(order))
@@ -136,13 +145,14 @@ def write_token_files(docs: DataFrame, folder: str, model_path: str, end_id: int
 
     @F.arrow_udf("control:binary, data:binary")
     def packed(ids: pa.Array) -> pa.Array:
-        rows = [pack(ranks.value[i.values.to_numpy()]) for i in ids]
+        rows = [pack(ranks.value[np.frombuffer(i, kind)]) for i in utf8(ids)]
         return pa.StructArray.from_arrays([pa.array([r[k] for r in rows], pa.binary()) for k in (0, 1)], ["control", "data"])
 
-    files = max(1, -(-ids.count() // docs_per_file))
-    (ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), packed("ids").alias("packed"))
+    files = max(1, -(-sum(r.n for r in counts) // ids_per_file))
+    # Sorted first: finding the ranges of doc_id reads all that comes before.
+    (ids.repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id", "ids")
+     .select("doc_id", (F.octet_length("ids") / array(kind).itemsize).cast("long").alias("n_tokens"), packed("ids").alias("packed"))
      .select("doc_id", "n_tokens", "packed.*")
-     .repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id", "n_tokens", "data")
      .write.parquet(f"{folder}/tokens"))
 
 
