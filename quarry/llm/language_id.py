@@ -21,11 +21,12 @@ from quarry.llm.texts import WordRows, keep_latest, labelled_texts, strings
 
 UNKNOWN = "und"
 MAX_DOCS = 2500         # labelled documents to learn from in each language
-MAX_CHARS = 20_000      # and how long they may be
+MAX_CHARS = 20_000      # of longer ones, passages of this length in all are learned from
+PASSAGES = 10
 MAX_WORDS = 20_000      # distinct words to learn from in each language, the most frequent ones
 ROUNDS = 4
-LONGEST = 16            # bytes; longer pieces are left out of the vocabulary
-CUT = 48                # letters; longer words are scored in parts of this length
+LEARN_LETTERS = 48      # how much of a longer word is learned from; words are scored whole
+PART_LETTERS = 50_000   # letters, with padding, that are scored at once
 
 
 def letter_runs(text: str) -> list[str]:
@@ -39,7 +40,7 @@ def read_pieces(path: str) -> list[bytes]:
     single bytes, so that every word can be cut."""
     with open(path, "rb") as f:
         pieces = {base64.b64decode(line.split()[0]) for line in f if line.strip()}
-    return sorted({p for p in pieces if len(p) <= LONGEST} | {bytes([b]) for b in range(256)})
+    return sorted(pieces | {bytes([b]) for b in range(256)})
 
 
 class UnigramModel:
@@ -121,11 +122,13 @@ class UnigramModel:
     def word_rows(self, words: list[str]) -> np.ndarray:
         """The log-probability of each word in every language, and the number of its letters."""
         out = np.zeros((len(words), len(self.languages) + 1), np.float32)
-        for lo in range(0, len(words), 2000):
-            part = words[lo:lo + 2000]
+        order = np.argsort([-len(w) for w in words], kind="stable")     # words of like length together
+        while len(order):
+            now, order = np.split(order, [max(1, PART_LETTERS // len(words[order[0]]))])
+            part = [words[i] for i in now]
             arcs, sizes, longest = self.arcs(part)
             total = self.forward(arcs, len(part), longest)[np.arange(len(part)), sizes]
-            out[lo:lo + 2000] = np.insert(total, total.shape[1], [*map(len, part)], axis=1)
+            out[now] = np.insert(total, total.shape[1], [*map(len, part)], axis=1)
         return out
 
     def best(self, rows: np.ndarray) -> tuple[str, float]:
@@ -142,7 +145,7 @@ def fit(texts: list[str], languages: list[str], pieces: list[bytes]) -> UnigramM
     alphabetical order."""
     model = UnigramModel(pieces, sorted(set(languages)))
     for k, language in enumerate(model.languages):
-        seen = Counter(w[:CUT] for t, l in zip(texts, languages) if l == language
+        seen = Counter(w[:LEARN_LETTERS] for t, l in zip(texts, languages) if l == language
                        for w in letter_runs(t))
         words = sorted(seen, key=lambda w: (-seen[w], w))[:MAX_WORDS]
         if words:
@@ -160,10 +163,9 @@ class TokenRows(WordRows):
     def sums(self, tokens: list[str]) -> np.ndarray:
         words, owner = [], []
         for k, token in enumerate(tokens):
-            for word in letter_runs(token):
-                parts = [word[i:i + CUT] for i in range(0, len(word), CUT)]
-                words += parts
-                owner += [k] * len(parts)
+            own = letter_runs(token)
+            words += own
+            owner += [k] * len(own)
         out = np.zeros((len(tokens), self.width), np.float32)
         np.add.at(out, np.array(owner, np.int64), next(self.words.of([words])))
         return out
@@ -174,16 +176,27 @@ def _scorer(model: bytes) -> tuple[UnigramModel, TokenRows]:
     return own, TokenRows(own)
 
 
+def passages(text: str, chars: int) -> F.Column:
+    """A column of texts in which those of over ``chars`` characters are replaced by passages
+    from all over them, from the beginning to the end, which have that length together."""
+    size = chars // PASSAGES - 1
+    parts = [F.substring(text, (F.lit(1) + F.floor((F.length(text) - size) * (i / (PASSAGES - 1)))).cast("int"), F.lit(size))
+             for i in range(PASSAGES)]
+    return F.when(F.length(text) <= chars, F.col(text)).otherwise(F.concat_ws(" ", *parts))
+
+
 def identify_languages(docs: DataFrame, labelled: DataFrame, vocabulary_path: str,
                        max_docs: int = MAX_DOCS) -> DataFrame:
     """``(doc_id, lang_pred, score)`` for every row of ``docs (doc_id, text)``.
 
     Learns from at most ``max_docs`` rows of ``labelled (doc_id, text, lang)`` for each known
-    ``lang``, and takes all languages to be equally likely beforehand; ``vocabulary_path`` names a rank file of byte-level pieces.  ``score`` is the
+    ``lang`` (of long texts, from passages), and takes all languages to be equally likely
+    beforehand; ``vocabulary_path`` names a rank file of byte-level pieces.  ``score`` is the
     predicted language's share of the probability of the whole text.  A text that is null
     or has no letter gets the language ``und`` and score 0, and so does every text if
     nothing is labelled.  Other columns are ignored, repeated rows each get their own."""
-    known = labelled.where(F.col("lang").isNotNull())
+    known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select(
+        "doc_id", "lang", passages("text", MAX_CHARS).alias("text"))
     rows = labelled_texts(known, known.select("doc_id", F.col("lang").alias("label")), max_docs, MAX_CHARS)
     model = fit([r.text for r in rows], [r.label for r in rows], read_pieces(vocabulary_path))
     packed = docs.sparkSession.sparkContext.broadcast(pickle.dumps(model))

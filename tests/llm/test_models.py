@@ -4,6 +4,7 @@ are made up for the tests."""
 import os
 import random
 
+import numpy as np
 import pytest
 
 from quarry.llm.language_id import fit, identify_languages, letter_runs, read_pieces
@@ -49,6 +50,36 @@ def test_languages_with_long_words_in_another_script(docs):
     assert model.best(model.word_rows([long_word]))[0] == "cc"
 
 
+def test_word_scores_sum_all_segmentations(docs):
+    pieces = read_pieces(VOCABULARY)
+    model = fit([t for _, t, _ in docs], [l for _, _, l in docs], pieces)
+    chance = dict(zip(pieces, model.p))
+
+    def total(word):        # by every possible first piece
+        if not word:
+            return np.ones(2)
+        return sum((chance[word[:n]] * total(word[n:]) for n in range(1, len(word) + 1) if word[:n] in chance), np.zeros(2))
+
+    words = ["kato", "mirane", "wen", "a", "größe", "unglich"]
+    rows = model.word_rows(words)
+    np.testing.assert_allclose(rows[:, :2], [np.log(total(b" " + w.encode())) for w in words], rtol=1e-5)
+    assert rows[:, 2].tolist() == [*map(len, words)]
+    # A long word is scored whole, also beside short ones: each part alone leaves out what crosses the cut.
+    long_word = "katomirane" * 30
+    whole, begin, end = model.word_rows([long_word, long_word[:48], long_word[48:]])
+    np.testing.assert_allclose(model.word_rows(["ka", long_word, "schu"])[1], whole)
+    assert whole[2] == 300 and (whole[:2] != (begin + end)[:2]).all()
+
+
+def test_languages_with_long_texts_only(spark):
+    rng = random.Random(11)
+    rows = [(i, prose(rng, "bb", 4000) if i % 5 == 0 else prose(rng, "aa", 40), "bb" if i % 5 == 0 else "aa") for i in range(60)]
+    assert min(len(t) for _, t, language in rows if language == "bb") > 20_000
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r.doc_id: r.lang_pred for r in identify_languages(df, df.where("doc_id % 3 = 0"), VOCABULARY).collect()}
+    assert got == {i: language for i, _, language in rows}
+
+
 def test_toxicity(spark, docs):
     rng = random.Random(9)
     insults = ["blockhead", "nitwit", "dimwit", "numbskull"]
