document_token_counts: count byte-level tokens with tiktoken

Symptom: Counting tokens took 690 CPU seconds per GB of documents, 635 of them in Python workers.
Evidence: One stage, which encodes the distinct texts, had 329 of about 350 task seconds on 0.51 GB; on one core the tokenizers library took 691 s a GB and tiktoken 140, with equal counts.
Fix: Models that merge purely by rank are now counted with tiktoken; other models, texts with special tokens and very long runs of white space still go to the tokenizers library.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 651 -> 310 s, shuffle 0.71 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 49 -> 16 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 5379 -> 1568 s, shuffle 7.18 -> 7.18 GB, spill 0.00 -> 0.00 GB, read 12.20 -> 12.20 GB, longest task 35 -> 13 s, peak JVM execution memory of a task 237 -> 237 MB; with hot keys, at 0.6 GB of input CPU 326 -> 189 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import hashlib
+import json
+import re
+from functools import cached_property
 
 import pyarrow as pa
+import tiktoken
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from quarry.llm.bpe import WORD_PATTERN, TokenAutomaton, byte_letters
 from quarry.llm.texts import keep_latest, strings
 
 CACHE_SCHEMA = "content binary, tokenizer string, n_tokens long"
@@ -18,14 +23,61 @@ CACHE_SCHEMA = "content binary, tokenizer string, n_tokens long"
 BROADCAST_CONTENTS = 1_000_000
 
 
+# tiktoken's search for words fails on a million white-space characters in a row, so texts of
+# half that length with a long gap are left to the tokenizers library.
+LONG_TEXT, LONG_GAP = 500_000, re.compile(r"\s{1000}")
+
+BYTES = [bytes([b]) for b in range(256)]
+
+
+def _merges(spec: dict) -> list[tuple[bytes, bytes]]:
+    """The merges of a byte-level BPE model, in order."""
+    letters = byte_letters()
+    pairs = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
+    return [(bytes(letters[c] for c in a), bytes(letters[c] for c in b)) for a, b in pairs]
+
+
+def merges_by_rank(model: str) -> bool:
+    """Whether a tokenizer's JSON describes plain byte-level BPE, where always joining the
+    neighbours that make the earliest token gives the right tokens.
+
+    Each token must then have one merge, and encoding must reach it.  Training ensures that;
+    merges that were edited may not."""
+    spec = json.loads(model)
+    own, words = spec["model"], spec["pre_tokenizer"] or {}
+    options = [v for k, v in own.items() if k not in ("type", "vocab", "merges")]
+    if (own.get("type") != "BPE" or any(options) or spec["normalizer"] or words.get("type") != "ByteLevel"
+            or words["add_prefix_space"] or not words.get("use_regex", True) or not byte_letters().keys() <= own["vocab"].keys()):
+        return False
+    merges = _merges(spec)
+    made = {a + b for a, b in merges}
+    pieces = {p: i for i, p in enumerate({*BYTES, *made}.union(*merges))}
+    return len(made) == len(merges) == len(TokenAutomaton(pieces, merges).tokens) - len(BYTES)
+
+
 class _Counter:
-    """Counts the tokens of whole texts, without begin, end, truncation or padding."""
+    """Counts the tokens of whole texts, without begin, end, truncation or padding.
+
+    Where a model merges by rank, tiktoken finds the same tokens in a fraction of the time.
+    The tokenizers library takes all other models, and texts with special tokens."""
+
+    def __init__(self, model: str, by_rank: bool):
+        self.model, self.merging = model, None
+        if by_rank:
+            spec = json.loads(model)
+            self.special = [t["content"] for t in spec["added_tokens"]]
+            ranks = {token: i for i, token in enumerate([*BYTES, *(a + b for a, b in _merges(spec))])}
+            self.merging = tiktoken.Encoding("bytes", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
-    def __init__(self, model: str):
-        self.tokenizer = Tokenizer.from_str(model)
-        self.tokenizer.no_truncation(), self.tokenizer.no_padding()
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self.model)
+        tokenizer.no_truncation(), tokenizer.no_padding()
+        return tokenizer
 
     def count(self, text: str) -> int:
+        if self.merging and not any(s in text for s in self.special) and (len(text) < LONG_TEXT or not LONG_GAP.search(text)):
+            return len(self.merging.encode_ordinary(text))
         return len(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0])
 
 
@@ -56,10 +108,11 @@ def count_tokens(docs: DataFrame, cache_dir: str, model_path: str) -> DataFrame:
     with open(model_path, encoding="utf-8") as f:
         text = f.read()
     model, tokenizer = spark.sparkContext.broadcast(text), hashlib.sha256(text.encode()).hexdigest()
+    by_rank = merges_by_rank(text)
 
     @F.arrow_udf("long")
     def n_tokens(texts: pa.Array) -> pa.Array:
-        own = keep_latest(_Counter, model.value)
+        own = keep_latest(_Counter, model.value, by_rank)
         return pa.array(map(own.count, strings(texts)), pa.int64())
 
     filled = F.coalesce("text", F.lit(""))
