tag_answer_profile: sum the posts up once

Symptom: The report wrote 108 MB and read 250 MB of shuffle data for 33 MB of posts.
Evidence: The posts were reduced to their latest exports twice, 47 MB of shuffle each time: once for the median and again for the numbers of questions and answers.
Fix: Questions keep their place in the join when they have no answer, and are summed up per language and best score in one step; every figure then comes from those few rows. The operator takes only the joined questions now.
Effect: at 1 GB of input CPU 331 -> 256 s, shuffle 1.16 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.14 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 1148 -> 716 s, shuffle 7.20 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 1.70 -> 0.85 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 301 -> 237 s, shuffle 1.17 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.14 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 353 -> 353 MB.

@@ -15,6 +15,7 @@ from quarry.functions.columns import lookup
 from quarry.functions.constants import LANGUAGES, LANGUAGE_SPREAD
 from quarry.operators.joins import hot_keys, join_unique_with_hot_keys
 from quarry.operators.stats import exact_median
+from quarry.session import ensure_checkpoint_dir
 from quarry.sources.posts import POST_COLUMNS
 
 
@@ -115,10 +116,11 @@ def answer_stats(ans: DataFrame) -> DataFrame:
     return ans.groupBy("parent_id").agg(*aggs)
 
 
-def best_answer_score(qs: DataFrame, ans: DataFrame) -> DataFrame:
-    """Per answered question: ``question_id, tag, best_score, answers``."""
+def best_answer_score(qs: DataFrame, ans: DataFrame, unanswered: bool = False) -> DataFrame:
+    """Per answered question: ``question_id, tag, best_score, answers``.  With ``unanswered``
+    the other questions are kept too, without a score or a number of answers."""
     st = answer_stats(ans)
-    joined = qs.join(st, F.col("question_id") == F.col("parent_id"), "inner")
+    joined = qs.join(st, F.col("question_id") == F.col("parent_id"), "left" if unanswered else "inner")
     wanted = ("question_id", "tag", "best_score", "answers", "question_created_at", "first_answer_at")
     return joined.select(*[c for c in wanted if c in joined.columns])
 
@@ -246,18 +248,19 @@ def answer_score_histogram(qs: DataFrame, ans: DataFrame, languages: Sequence[st
             .groupBy("tag", "band").agg(F.sum("n").cast("long").alias("answers")))
 
 
-def tag_answer_profile(qs: DataFrame, best: DataFrame, languages: Sequence[str] = LANGUAGES) -> DataFrame:
-    """Per language: questions, answered, answers, answer rate and median best score."""
-    asked = listed(qs, languages).groupBy("tag").agg(F.count(F.lit(1)).alias("questions"))
-    b = listed(best, languages)
-    answered = b.groupBy("tag").agg(F.count(F.lit(1)).alias("answered"), F.sum("answers").cast("long").alias("answers"))
-    med = exact_median(b, ["tag"], "best_score", "median_best")
-    return (asked.join(answered, "tag", "left").join(med, "tag", "left")
-            .select("tag", "questions",
-                    F.coalesce("answered", F.lit(0)).cast("long").alias("answered"),
-                    F.coalesce("answers", F.lit(0)).cast("long").alias("answers"),
-                    (F.coalesce("answered", F.lit(0)) / F.col("questions")).alias("answer_rate"),
-                    F.col("median_best").cast("long").alias("median_best")))
+def tag_answer_profile(best: DataFrame, languages: Sequence[str] = LANGUAGES) -> DataFrame:
+    """Per language: questions, answered, answers, answer rate and median best score.
+
+    ``best`` is :func:`best_answer_score` of all questions, ``unanswered`` ones too.  They are
+    summed up per best score once, and all figures come from these few rows."""
+    ensure_checkpoint_dir(best.sparkSession)
+    scores = listed(best, languages).groupBy("tag", "best_score").agg(
+        F.count(F.lit(1)).alias("questions"), F.count("answers").alias("answered"),
+        F.coalesce(F.sum("answers"), F.lit(0)).alias("answers")).checkpoint()
+    totals = scores.groupBy("tag").agg(*[F.sum(c).alias(c) for c in ("questions", "answered", "answers")])
+    med = exact_median(scores, ["tag"], "best_score", "median_best", weight="answered")
+    return totals.join(med, "tag", "left").select(
+        "tag", "questions", "answered", "answers", (F.col("answered") / F.col("questions")).alias("answer_rate"), "median_best")
 
 
 def first_answer_delay(best: DataFrame, languages: Sequence[str] = LANGUAGES) -> DataFrame:

@@ -238,7 +238,7 @@ FROM pairs WHERE tag IN ({LANGUAGE_LIST_SQL}) GROUP BY 1, 2
 def tag_answer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per language: questions, answered, answers, answer rate and median best score."""
     _, q, a = _qa(spark, data_dir, _SCORE_COLUMNS)
-    return ops.tag_answer_profile(q, ops.best_answer_score(q, a))
+    return ops.tag_answer_profile(ops.best_answer_score(q, a, unanswered=True))
 
 
 TAG_ANSWER_PROFILE_SQL = POSTS_SQL_PREFIX + f"""

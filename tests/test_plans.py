@@ -99,3 +99,21 @@ def test_orphans_with_hot_missing_parents(spark, sf0001):
     a = sorted(tuple(r) for r in po.orphan_answers(cur).collect())
     b = sorted(tuple(r) for r in po.orphan_answers(cur.checkpoint()).collect())
     assert a == b and a
+
+
+def test_tag_profile_reads_the_posts_once(spark, sf0001):
+    """What is left to do after the posts are summed up starts from the sums."""
+    p = _plan(qa.tag_answer_profile(spark, sf0001))
+    assert "FileScan" not in p and "Scan ExistingRDD" in p
+
+
+def test_tag_profile_of_odd_rows(spark):
+    """Languages without answers, answers without a score, other tags and lone answers."""
+    from quarry.operators import posts as po
+    q = spark.createDataFrame([(1, "Java"), (2, "Java"), (3, "Java"), (4, "PHP"), (5, None), (6, "java"), (7, "Perl")],
+                              "question_id long, tag string")
+    a = spark.createDataFrame([(10, 1, 4), (11, 1, 7), (12, 2, -2), (13, 2, None), (14, 5, 1), (15, 6, 1), (16, 99, 9), (17, 7, None)],
+                              "answer_id long, parent_id long, answer_score int")
+    got = po.tag_answer_profile(po.best_answer_score(q, a, unanswered=True), ["Java", "PHP", "Perl"])
+    assert sorted(tuple(r) for r in got.collect()) == [
+        ("Java", 3, 2, 4, 2 / 3, 2), ("PHP", 1, 0, 0, 0.0, None), ("Perl", 1, 1, 1, 1.0, None)]
