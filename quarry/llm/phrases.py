@@ -99,7 +99,10 @@ def _pairs(lang: str, words: _Words, places: int) -> tuple[np.ndarray, np.ndarra
 
 def _count_pairs(places: int, min_count: int) -> Callable:
     """Counts the pairs of a task's words in ``places``, up to ``min_count``, which is all that
-    matters; parts without any are left out."""
+    matters; parts without any are left out.
+
+    A larger corpus has more places, of which one task fills no more than before.  The counts
+    are compressed, so that the empty ones between take little room."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(places, np.min_scalar_type(min_count))
@@ -110,18 +113,20 @@ def _count_pairs(places: int, min_count: int) -> Callable:
         parts = counts.reshape(-1, PART)
         used = np.flatnonzero(parts.any(axis=1))
         for some in np.array_split(used, len(used) // 1000 + 1):
-            yield pa.record_batch({"part": pa.array(some, pa.int64()), "counts": pa.array([parts[i].tobytes() for i in some], pa.binary())})
+            packed = [pa.compress(parts[i].tobytes(), "zstd", asbytes=True) for i in some]
+            yield pa.record_batch({"part": pa.array(some, pa.int64()), "counts": pa.array(packed, pa.binary())})
 
     return count
 
 
 def _frequent_places(min_count: int) -> Callable:
     """Adds up the counts of each part and marks the places with ``min_count`` pairs or more."""
+    kind = np.min_scalar_type(min_count)
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = {}
         for part, counts in (row for b in batches for row in zip(b.column("part").to_pylist(), b.column("counts"))):
-            more = np.frombuffer(counts.as_py(), np.min_scalar_type(min_count))
+            more = np.frombuffer(pa.decompress(counts.as_py(), PART * kind.itemsize, "zstd"), kind)
             sums[part] = np.minimum(sums.get(part, 0) + more.astype(np.int64), min_count)
         yield pa.record_batch({"part": pa.array([*sums], pa.int64()),
                                "bits": pa.array([np.packbits(n >= min_count).tobytes() for n in sums.values()], pa.binary())})

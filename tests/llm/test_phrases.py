@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from quarry.llm import phrases
@@ -64,3 +65,17 @@ def test_long_texts_are_taken_in_slices(spark, documents, monkeypatch):
 def test_no_frequent_phrases(spark, docs):
     table = spark.createDataFrame(docs, "text string, lang string")
     assert phrases.collocations(table).collect() == []
+
+
+def test_counts_of_a_task_hardly_grow_with_the_places():
+    rng = random.Random(6)
+    text = " ".join(str(rng.randrange(1000)) for _ in range(100_000))
+    batch = pa.record_batch({"lang": ["en"], "text": [text]})
+    size = lambda places: sum(b.column("counts").nbytes for b in phrases._count_pairs(places, 100)(iter([batch])))
+    assert size(1 << 23) < 3 * size(1 << 20)
+
+
+def test_phrases_more_frequent_than_a_byte_holds(spark):
+    docs = [("left right " * 400, "en"), ("right left. " * 250, "en")]
+    table = spark.createDataFrame(docs, "text string, lang string").repartition(2)
+    assert sorted(map(tuple, phrases.collocations(table, 300, 50).collect())) == plain(docs, 300, 50)
